@@ -1,0 +1,61 @@
+"""The fields that the reports read from each line, and what they do with unusable lines."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.csv_fields import export_field, named_field
+from tillroll.functions.text import trimmed
+from tillroll.operators.cleaning import data_lines
+
+_BY_POSITION = ("client_id", "amount", "use_chip", "merchant_city", "merchant_state", "mcc")
+_BY_NAME = ("amount", "merchant_city")
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """One row per line that is no header, with its fields as verbatim text.
+
+    A field is null if the line ends before it. `named_amount` and `named_merchant_city` are found
+    through the file's header instead of by position, and are null if empty; `has_named_fields`
+    tells whether the line is not blank and its header names both.
+    """
+    fields, names = F.col("fields"), F.col("column_names")
+    has_named_fields = trimmed(F.col("line_text")) != ""
+    for name in _BY_NAME:
+        has_named_fields &= F.array_contains(names, name)
+    return data_lines(lines).select(
+        "file_name",
+        "line_no",
+        *[export_field(fields, name).alias(name) for name in _BY_POSITION],
+        *[
+            F.nullif(named_field(fields, names, name), F.lit("")).alias(f"named_{name}")
+            for name in _BY_NAME
+        ],
+        has_named_fields.alias("has_named_fields"),
+    )
+
+
+@dataclass(frozen=True)
+class ReportInput:
+    """Everything a report is computed from.
+
+    `records` come from `parse_records`. With `strict` set, a line that a report cannot use fails
+    the run instead of being skipped.
+    """
+
+    records: DataFrame
+    categories: DataFrame
+    states: DataFrame
+    strict: bool = False
+
+    def reaching(self, field: str) -> DataFrame:
+        """The records of lines that are long enough to have `field`."""
+        return self.require(self.records, F.col(field).isNotNull(), f"the line ends before {field}")
+
+    def require(self, records: DataFrame, condition: Column, problem: str) -> DataFrame:
+        """The `records` that meet `condition`. In strict mode all must."""
+        if self.strict:
+            message = F.format_string(f"%s, line %d: {problem}", "file_name", "line_no")
+            condition = F.when(condition, True).otherwise(F.raise_error(message))
+        return records.where(condition)
