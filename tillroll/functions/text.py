@@ -24,6 +24,11 @@ def trimmed(text: Column) -> Column:
     return F.when(bare, text).otherwise(strip_padding(text))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether `text` holds nothing but padding."""
+    return (text < "!") & (strip_padding(text) == "")
+
+
 def place_key(text: Column) -> Column:
     """A city, state or country as reports group it: trimmed, upper case, null as empty."""
     return F.coalesce(F.upper(trimmed(text)), F.lit(""))

@@ -1,5 +1,7 @@
 """Client segments, by k-means on each client's mix of merchant categories."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +52,8 @@ def cluster_clients(shares: DataFrame, k: int, restarts: int) -> DataFrame:
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9g}")
 
-    best = min(side_by_side(shares.sparkSession, fit, range(restarts)), key=badness)
+    starts = [partial(fit, seed) for seed in range(restarts)]
+    best = min(side_by_side(shares.sparkSession, starts), key=badness)
     return best.transform(vectors).drop("features")
 
 

@@ -8,11 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
-    """The result of `job` for each of `inputs`. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
+def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """The results of `jobs`, in order. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         runs = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in inputs
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [run.result() for run in runs]

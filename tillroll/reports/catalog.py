@@ -7,18 +7,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.dimensions import domestic, international
 from tillroll.operators.spend import overall_spend
 from tillroll.reports import top_categories, totals
-from tillroll.reports.records import ReportInput
+from tillroll.reports.tallies import Tally
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Report:
-    """One report.
+    """One report. Its steps, of which the last three are optional:
+
+    - `tally` says what to count in the pass over the lines.
+    - `figures` turns the counted tally into figures per key.
+    - `scope` keeps those that the state table puts inside the report.
+    - `present` turns the figures and the category table into the report's rows.
+    - `overall` turns the figures into one row for all keys together.
+
+    Its layout:
 
-    - `tally` makes the one pass over the records.
-    - `present` turns the tally and the category table into the report's rows, if it differs.
-    - `overall` turns the tally into one row of overall figures, if the report has any.
     - `columns` go into the file, the key first; rows are sorted by `measure`, highest first.
     - `header` names the columns in the file's first line, if there is one.
     - `replaces` tells whether a run may replace earlier output.
@@ -27,11 +33,13 @@ class Report:
 
     name: str
     purpose: str
-    tally: Callable[[ReportInput], DataFrame]
-    columns: tuple[str, ...]
-    measure: str
+    tally: Callable[[], Tally]
+    figures: Callable[[DataFrame], DataFrame]
+    scope: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     present: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     overall: Callable[[DataFrame], DataFrame] | None = None
+    columns: tuple[str, ...]
+    measure: str
     header: tuple[str, ...] | None = None
     replaces: bool = False
     preview_rows: int | None = 20
@@ -41,65 +49,76 @@ class Report:
         return [F.desc_nulls_last(self.measure), F.asc_nulls_last(self.columns[0])]
 
 
-def _category_report(place: str, purpose: str, tally: Callable[[ReportInput], DataFrame]) -> Report:
+def _category_report(place: str, **steps) -> Report:
     return Report(
-        f"top_categories_by_{place}",
-        purpose,
-        tally,
-        columns=(place, "categories"),
-        measure="transaction_count",
+        name=f"top_categories_by_{place}",
+        purpose=f"The three most frequent categories per {place}.",
         present=partial(top_categories.top_category_lines, place=place),
         overall=partial(top_categories.overall_categories, place=place),
+        columns=(place, "categories"),
+        measure="transaction_count",
+        **steps,
     )
 
 
 AMOUNT_BY_CLIENT = Report(
-    "amount_by_client",
-    "Total spend per client.",
-    totals.amount_by_client,
+    name="amount_by_client",
+    purpose="Total spend per client.",
+    tally=partial(totals.strict_amounts, "client_id", last_field="amount"),
+    figures=totals.amount_totals,
     columns=("client_id", "total_amount"),
     measure="total_amount",
 )
 AMOUNT_BY_CITY = Report(
-    "amount_by_city",
-    "Total spend per city as spelled.",
-    totals.amount_by_city,
+    name="amount_by_city",
+    purpose="Total spend per city as spelled.",
+    tally=partial(totals.strict_amounts, "merchant_city", last_field="merchant_city"),
+    figures=totals.amount_totals,
     columns=("merchant_city", "total_amount"),
     measure="total_amount",
 )
 AMOUNT_BY_CITY_CSV = Report(
-    "amount_by_city_csv",
-    "Total spend per city, with columns found by header name; replaces earlier output.",
-    totals.amount_by_named_city,
+    name="amount_by_city_csv",
+    purpose="Total spend per city, with columns found by header name; replaces earlier output.",
+    tally=totals.named_amounts,
+    figures=totals.named_totals,
     columns=("merchant_city", "total_amount"),
     measure="total_amount",
     header=("merchant_city", "TotalAmount"),
     replaces=True,
 )
 CHIP_USAGE_COUNT = Report(
-    "chip_usage_count",
-    "Transactions per way of using the card.",
-    totals.chip_usage_count,
+    name="chip_usage_count",
+    purpose="Transactions per way of using the card.",
+    tally=totals.card_uses,
+    figures=totals.chip_usage_count,
     columns=("transaction_type", "transaction_count"),
     measure="transaction_count",
     preview_rows=None,
 )
 CITY_STATISTICS = Report(
-    "city_statistics",
-    "Count, total and average ticket per city.",
-    totals.city_statistics,
+    name="city_statistics",
+    purpose="Count, total and average ticket per city.",
+    tally=totals.lenient_amounts,
+    figures=totals.city_statistics,
+    overall=overall_spend,
     columns=("city", "transaction_count", "total_amount", "average_amount"),
     measure="transaction_count",
-    overall=overall_spend,
 )
 TOP_CATEGORIES_BY_CITY = _category_report(
-    "city", "The three most frequent categories per city.", top_categories.counts_by_city
+    "city", tally=top_categories.city_codes, figures=top_categories.counts_by_city
 )
 TOP_CATEGORIES_BY_STATE = _category_report(
-    "state", "The three most frequent categories per US state.", top_categories.counts_by_state
+    "state",
+    tally=top_categories.location_codes,
+    figures=top_categories.counts_by_location,
+    scope=domestic,
 )
 TOP_CATEGORIES_BY_COUNTRY = _category_report(
-    "country", "The three most frequent categories per country.", top_categories.counts_by_country
+    "country",
+    tally=top_categories.location_codes,
+    figures=top_categories.counts_by_location,
+    scope=international,
 )
 
 REPORTS = (

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.scratch import new_folder
 from tillroll.reports import catalog, run
-from tillroll.reports.records import ReportInput, parse_records
 from tillroll.sources.tables import Tables
 
 
@@ -61,6 +60,6 @@ def _run(report: catalog.Report, spark: SparkSession, data_dir: str, output: str
     return run.run_report(report, _source(spark, data_dir), output or new_folder(spark)).rows
 
 
-def _source(spark: SparkSession, data_dir: str) -> ReportInput:
+def _source(spark: SparkSession, data_dir: str) -> run.ReportInput:
     tables = Tables(spark, data_dir)
-    return ReportInput(parse_records(tables.lines), tables.categories, tables.states)
+    return run.ReportInput(tables.lines, tables.categories, tables.states)

@@ -1,85 +1,102 @@
 """Running one report, or all of them in a way that can be restarted."""
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.concurrency import side_by_side
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import measured
 from tillroll.reports.catalog import REPORTS, Report
-from tillroll.reports.records import ReportInput
+from tillroll.reports.tallies import take_tallies
 from tillroll.storage import files
 from tillroll.storage.csv_report import is_complete, read_report, write_report
 
 
+@dataclass(frozen=True)
+class ReportInput:
+    """Everything a report is computed from.
+
+    With `strict` set, a line that a report cannot use fails the run instead of being skipped.
+    """
+
+    lines: DataFrame
+    categories: DataFrame
+    states: DataFrame
+    strict: bool = False
+
+
 @dataclass(frozen=True)
 class ReportResult:
-    """A computed report. Writing or showing it does not read the input again."""
+    """A computed report. Writing or showing it does not go over large input again."""
 
     report: Report
     rows: DataFrame
-    tally: DataFrame
+    figures: DataFrame
 
-    def write(self, folder: str, replace_earlier: bool = False) -> None:
+    def write(self, folder: str, replace: bool = False) -> None:
         """Write the report file into `folder`."""
         report = self.report
         titles = report.header or report.columns
         columns = [F.col(c).alias(title) for c, title in zip(report.columns, titles, strict=True)]
-        write_report(
-            self.rows, folder, report.order(), columns, bool(report.header), replace_earlier
-        )
+        write_report(self.rows, folder, report.order(), columns, bool(report.header), replace)
 
     def show(self) -> None:
         """Print the first rows and the overall figures."""
         shown = self.report.preview_rows or self.rows.count()
         self.rows.orderBy(*self.report.order()).show(shown, truncate=False)
         if self.report.overall:
-            self.report.overall(self.tally).show(truncate=False)
-
-
-def compute_report(report: Report, source: ReportInput) -> ReportResult:
-    """Compute `report` in one pass over the records."""
-    rows = tally = materialize(report.tally(source))
-    if report.present:
-        rows = materialize(report.present(tally, source.categories))
-    return ReportResult(report, rows, tally)
+            self.report.overall(self.figures).show(truncate=False)
 
 
 def run_report(report: Report, source: ReportInput, folder: str) -> ReportResult:
     """Compute `report` and write it to `folder`, which must be new unless the report replaces."""
-    check_output(source.records.sparkSession, report, folder)
-    result = compute_report(report, source)
+    if not report.replaces and files.exists(source.lines.sparkSession, folder):
+        raise FileExistsError(f"{folder} already exists")
+    [tally] = take_tallies(source.lines, [report.tally()], source.strict)
+    result = _finish(report, tally, source)
     result.write(folder, report.replaces)
     return result
 
 
-def check_output(spark: SparkSession, report: Report, folder: str) -> None:
-    """Fail before any work is done if `report` may not be written to `folder`."""
-    if not report.replaces and files.exists(spark, folder):
-        raise FileExistsError(f"{folder} already exists")
-
-
 def run_all_reports(source: ReportInput, root: str) -> DataFrame:
     """Write every report that is not yet complete to `root/<name>`, and list all with `row_count`.
 
-    The lines are split once for all reports, which then run side by side. After a stop, the same
-    call keeps the complete reports and writes the rest; new input needs a new `root`.
+    The lines are read once for all reports. After a stop, the same call keeps the complete
+    reports and writes the rest; new input needs a new `root`.
     """
-    spark = source.records.sparkSession
-    pending = [report for report in REPORTS if not is_complete(spark, f"{root}/{report.name}")]
-    if len(pending) > 1:
-        source = replace(source, records=materialize(source.records))
+    spark = source.lines.sparkSession
 
-    def finish(report: Report) -> None:
-        compute_report(report, source).write(f"{root}/{report.name}", replace_earlier=True)
+    def write(report: Report, tally: DataFrame) -> None:
+        _finish(report, tally, source).write(f"{root}/{report.name}", replace=True)
 
-    side_by_side(spark, finish, pending)
-    return reduce(DataFrame.unionByName, [_row_count(spark, report, root) for report in REPORTS])
+    if pending := [report for report in REPORTS if not is_complete(spark, f"{root}/{report.name}")]:
+        tallies = take_tallies(source.lines, [report.tally() for report in pending], source.strict)
+        side_by_side(spark, [partial(write, *work) for work in zip(pending, tallies, strict=True)])
+    return _row_counts(spark, root)
 
 
-def _row_count(spark: SparkSession, report: Report, root: str) -> DataFrame:
-    schema = ", ".join(f"{name} string" for name in report.header or report.columns)
-    written = read_report(spark, f"{root}/{report.name}", schema, bool(report.header))
-    return written.agg(F.lit(report.name).alias("report"), F.count("*").alias("row_count"))
+def _finish(report: Report, tally: DataFrame, source: ReportInput) -> ReportResult:
+    figures = report.figures(tally)
+    if report.scope:
+        figures = report.scope(figures, source.states)
+    if report.present:
+        figures = measured(figures)
+        rows = materialize(report.present(figures, source.categories))
+    else:
+        rows = figures = materialize(figures)
+    return ReportResult(report, rows, figures)
+
+
+def _row_counts(spark: SparkSession, root: str) -> DataFrame:
+    def written_rows(report: Report) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in report.header or report.columns)
+        written = read_report(spark, f"{root}/{report.name}", schema, bool(report.header))
+        return written.select(F.lit(report.name).alias("report"), F.lit(1).alias("row_count"))
+
+    names = spark.tvf.explode(F.lit([report.name for report in REPORTS])).toDF("report")
+    no_rows = names.withColumn("row_count", F.lit(0))
+    rows = reduce(DataFrame.unionByName, map(written_rows, REPORTS), no_rows)
+    return rows.groupBy("report").agg(F.sum("row_count").alias("row_count"))

@@ -1,28 +1,35 @@
 """The reports on the most frequent merchant categories of each city, state or country."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import rank_label
-from tillroll.operators.cleaning import having, normalised
-from tillroll.operators.dimensions import described, domestic, international
-from tillroll.operators.ranking import category_ranks, count_by
-from tillroll.reports.records import ReportInput
+from tillroll.functions.text import code_key, is_given, location_key, place_key
+from tillroll.operators.cleaning import having
+from tillroll.operators.dimensions import described
+from tillroll.operators.ranking import category_ranks
+from tillroll.reports.tallies import Tally, line_count, reaches
 
 
-def counts_by_city(source: ReportInput) -> DataFrame:
-    """Lines per `city` and `mcc`. Empty text and placeholders count as cities and codes."""
-    return count_by(normalised(source.reaching("mcc")), "city", F.col("any_mcc").alias("mcc"))
+def city_codes() -> Tally:
+    """Lines per raw city and code."""
+    return Tally(("merchant_city", "mcc"), line_count(), checks=reaches("mcc"))
+
+
+def location_codes() -> Tally:
+    """Lines per raw state or country and code. Short lines are skipped even in a strict run."""
+    return Tally(("merchant_state", "mcc"), line_count())
 
 
-def counts_by_state(source: ReportInput) -> DataFrame:
-    """Lines per US `state` and `mcc`. Lines that lack either are skipped in either mode."""
-    return domestic(_counts_by_location(source), source.states)
+def counts_by_city(tally: DataFrame) -> DataFrame:
+    """Lines per `city` and `mcc`. Empty text and placeholders count as cities and codes."""
+    return _counts_by(tally, place_key(F.col("merchant_city")).alias("city"))
 
 
-def counts_by_country(source: ReportInput) -> DataFrame:
-    """Like `counts_by_state`, for every other location as `country`."""
-    return international(_counts_by_location(source), source.states)
+def counts_by_location(tally: DataFrame) -> DataFrame:
+    """Lines per `location` and `mcc`, without those that lack a code."""
+    counts = _counts_by(tally, location_key(F.col("merchant_state")).alias("location"))
+    return counts.where(is_given(F.col("mcc")))
 
 
 def top_category_lines(
@@ -50,5 +57,9 @@ def overall_categories(counts: DataFrame, place: str) -> DataFrame:
     )
 
 
-def _counts_by_location(source: ReportInput) -> DataFrame:
-    return count_by(having(normalised(source.records), "mcc"), "location", "mcc")
+def _counts_by(tally: DataFrame, place: Column) -> DataFrame:
+    return (
+        having(tally, "mcc")
+        .groupBy(place, code_key(F.col("mcc")).alias("mcc"))
+        .agg(F.sum("line_count").alias("transaction_count"))
+    )

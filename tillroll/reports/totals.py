@@ -1,56 +1,113 @@
-"""The reports that total or count the lines of an export."""
+"""The reports that total or count the lines of an export: each one's tally and its rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import rounding_slivers, strict_cents, unrounded_total_dollars
+from tillroll.functions.csv_fields import named_field
+from tillroll.functions.money import (
+    lenient_cents,
+    rounding_slivers,
+    strict_cents,
+    total_dollars,
+    unrounded_total_dollars,
+)
 from tillroll.functions.payment import transaction_type
-from tillroll.operators.cleaning import priced
-from tillroll.operators.ranking import count_by
-from tillroll.operators.spend import spend_by, with_average
-from tillroll.plans.evaluation import with_column_once
-from tillroll.reports.records import ReportInput
+from tillroll.functions.text import is_blank, place_key
+from tillroll.operators.cleaning import having
+from tillroll.operators.spend import merged_measures, with_average
+from tillroll.reports.tallies import Tally, line_count, reaches
 
 
-def amount_by_client(source: ReportInput) -> DataFrame:
-    """Total spend per client, with the id exactly as written."""
-    return _amount_by(source, source.reaching("amount"), "client_id")
+def strict_amounts(key: str, last_field: str) -> Tally:
+    """Strictly read amounts per `key`, added up with all their decimals and only then rounded."""
+    amount, cents = F.col("amount"), F.col("strict_cents")
+    return Tally(
+        keys=(key,),
+        readings={"strict_cents": strict_cents(amount), "slivers": rounding_slivers(amount)},
+        measures={"strict_total": unrounded_total_dollars(cents, F.col("slivers"))},
+        checks=reaches(last_field) | {"malformed amount": cents.isNotNull() | amount.isNull()},
+    )
 
 
-def amount_by_city(source: ReportInput) -> DataFrame:
-    """Total spend per city, with each spelling counted apart."""
-    return _amount_by(source, source.reaching("merchant_city"), "merchant_city")
+def amount_totals(tally: DataFrame) -> DataFrame:
+    """The `total_amount` per key of `strict_amounts`, with the key exactly as written."""
+    return tally.dropna().withColumnRenamed("strict_total", "total_amount")
 
 
-def amount_by_named_city(source: ReportInput) -> DataFrame:
-    """Like `amount_by_city`, but for exports whose columns may come in any order.
+def named_amounts() -> Tally:
+    """Like `strict_amounts` per city, for exports whose columns may come in any order.
 
-    Lines without a city form a group of their own, and a city without any amount has no total.
+    Blank lines are not used, nor are files whose header lacks either column.
     """
-    records = source.records.where("has_named_fields").withColumns(
-        {"amount": F.col("named_amount"), "merchant_city": F.col("named_merchant_city")}
+    names = F.col("column_names")
+    is_used = (
+        F.array_contains(names, "amount")
+        & F.array_contains(names, "merchant_city")
+        & ~is_blank(F.col("line_text"))
+    )
+
+    def value(name: str) -> Column:
+        return F.when(is_used, F.nullif(named_field(F.col("fields"), names, name), F.lit("")))
+
+    amount, cents = F.col("named_amount"), F.col("named_cents")
+    is_readable = cents.isNotNull() | amount.isNull()
+    return Tally(
+        keys=("named_city",),
+        readings={
+            "is_named": is_used,
+            "named_city": value("merchant_city"),
+            "named_amount": value("amount"),
+            "named_cents": strict_cents(amount),
+            "named_slivers": rounding_slivers(amount),
+        },
+        measures={
+            "named_lines": F.count_if(F.col("is_named") & is_readable),
+            "named_total": unrounded_total_dollars(cents, F.col("named_slivers")),
+        },
+        checks={"malformed value in the column amount": is_readable},
     )
-    return _amount_by(source, records, "merchant_city")
 
 
-def chip_usage_count(source: ReportInput) -> DataFrame:
-    """The number of lines per way of using the card, whatever their amounts."""
-    kind = transaction_type(F.col("use_chip")).alias("transaction_type")
-    return count_by(source.reaching("use_chip"), kind)
+def named_totals(tally: DataFrame) -> DataFrame:
+    """The `total_amount` per city of `named_amounts`.
 
+    Lines without a city form a group of their own, and a city without any amount has no total.
+    """
+    return tally.where(F.col("named_lines") > 0).select(
+        F.col("named_city").alias("merchant_city"), F.col("named_total").alias("total_amount")
+    )
 
-def city_statistics(source: ReportInput) -> DataFrame:
-    """Count, total and average ticket per city. Unreadable amounts are skipped in either mode."""
-    return with_average(spend_by(priced(source.reaching("merchant_city")), "city"))
 
+def card_uses() -> Tally:
+    """Lines per raw `use_chip`, whatever their amounts."""
+    return Tally(("use_chip",), line_count(), checks=reaches("use_chip"))
 
-def _amount_by(source: ReportInput, records: DataFrame, key: str) -> DataFrame:
-    """Strictly read amounts, added up with all their decimals and only then rounded."""
-    amount, cents = F.col("amount"), F.col("cents")
-    parsed = with_column_once(records, "cents", strict_cents(amount))
-    readable = source.require(parsed, cents.isNotNull() | amount.isNull(), "malformed amount")
+
+def chip_usage_count(tally: DataFrame) -> DataFrame:
+    """The number of lines per way of using the card, from `card_uses`."""
     return (
-        readable.withColumn("slivers", rounding_slivers(amount))
-        .groupBy(key)
-        .agg(unrounded_total_dollars(cents, F.col("slivers")).alias("total_amount"))
+        having(tally, "use_chip")
+        .groupBy(transaction_type(F.col("use_chip")).alias("transaction_type"))
+        .agg(F.sum("line_count").alias("transaction_count"))
+    )
+
+
+def lenient_amounts() -> Tally:
+    """Leniently read amounts per raw city. Unreadable ones are skipped even in a strict run."""
+    cents = F.col("cents")
+    return Tally(
+        keys=("merchant_city",),
+        readings={"cents": lenient_cents(F.col("amount"))},
+        measures={"transaction_count": F.count(cents), "total_amount": total_dollars(cents)},
+        checks=reaches("merchant_city"),
+    )
+
+
+def city_statistics(tally: DataFrame) -> DataFrame:
+    """Count, total and average ticket per city, from `lenient_amounts`."""
+    cities = (
+        having(tally, "merchant_city", "total_amount")
+        .groupBy(place_key(F.col("merchant_city")).alias("city"))
+        .agg(*merged_measures())
     )
+    return with_average(cities)

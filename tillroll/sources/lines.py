@@ -1,39 +1,44 @@
 """CSV exports as one row per line.
 
-Jobs that read exports take a frame of *lines* with the columns `file_name`, `line_no` (from 1),
-`line_text`, `is_header` (the line equals line 1 of its file) and `column_names` (the fields of
-that line 1, null if there is none).
+Jobs that read exports take a frame of *lines* with the columns `file_name`, `line_text`,
+`is_header` (the line equals line 1 of its file) and `column_names` (the fields of that line 1,
+null if there is none). *Numbered* lines also have a `line_no`, counted from 1.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import split_fields, unquoted
 from tillroll.plans.joins import lookup
-from tillroll.plans.scratch import materialize
+from tillroll.plans.scratch import materialize, new_folder
 from tillroll.plans.sizing import measured
 
+_WHOLE_FILE = "1024g"
+
 
 def stored_lines(table: DataFrame) -> DataFrame:
-    """Lines from a table of `file_name`, `line_no` and `line_text`."""
-    headers = table.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line_text").alias("header")
-    )
-    return _with_headers(table, measured(headers))
+    """Numbered lines from a table of `file_name`, `line_no` and `line_text`."""
+    return _with_headers(table, measured(table.where(F.col("line_no") == 1)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines from the text files at `path`, which may be a file, a folder or a pattern.
 
-    Large files are read in parallel blocks. A first pass notes the length and first line of
-    every block, from which the second numbers the lines without shuffling any of them.
+    Apart from a look at the start of each file, the input is read once, in parallel blocks.
     """
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
+    return _with_headers(_text(spark, path).drop("block_start"), _first_lines(spark, path))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, with line numbers.
+
+    These cost one more pass, which notes the length of every block. No line is shuffled.
+    """
+    text = _text(spark, path).withColumn("position", F.monotonically_increasing_id())
     earlier = (
         Window.partitionBy("file_name")
         .orderBy("block_start")
@@ -41,13 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = materialize(
         text.groupBy("file_name", "block_start")
-        .agg(
-            F.count("*").alias("block_lines"),
-            F.min("position").alias("first_position"),
-            F.min_by(F.when(F.col("block_start") == 0, F.col("line_text")), "position").alias(
-                "header"
-            ),
-        )
+        .agg(F.count("*").alias("block_lines"), F.min("position").alias("first_position"))
         .withColumn("lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)))
     )
 
@@ -56,19 +55,45 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line_no = F.when(
         offset.between(0, F.col("block_lines") - 1), F.col("lines_before") + offset + 1
     ).otherwise(F.raise_error(resplit))
-    numbered = lookup(text, blocks.drop("header"), ["file_name", "block_start"]).select(
+    numbered = lookup(text, blocks, ["file_name", "block_start"]).select(
         "file_name", line_no.alias("line_no"), "line_text"
     )
-    headers = blocks.where(F.col("block_start") == 0).select("file_name", "header")
-    return _with_headers(numbered, headers)
+    return _with_headers(numbered, _first_lines(spark, path))
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    named = headers.withColumn("column_names", F.transform(split_fields(F.col("header")), unquoted))
-    return lookup(lines, named, ["file_name"]).select(
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Line 1 of every file. Each file gets a task of its own, which stops at its first batch."""
+    file_by_file = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("fs."):
+            file_by_file.conf.set(key, value)
+    file_by_file.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE)
+    file_by_file.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
+    file_by_file.conf.unset("spark.sql.files.maxPartitionNum")
+
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(0, 1) for batch in islice(batches, 1))
+
+    text, folder = _text(file_by_file, path), new_folder(spark)
+    text.mapInArrow(first_row, text.schema).write.parquet(folder)
+    return spark.read.schema(text.schema).parquet(folder).where(F.col("block_start") == 0)
+
+
+def _with_headers(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    headers = first_lines.select(
         "file_name",
-        "line_no",
-        "line_text",
-        F.col("line_text").eqNullSafe(F.col("header")).alias("is_header"),
-        "column_names",
+        text.alias("header"),
+        F.transform(split_fields(text), unquoted).alias("column_names"),
+    )
+    return lookup(lines, headers, ["file_name"]).select(
+        *lines.columns, text.eqNullSafe(F.col("header")).alias("is_header"), "column_names"
     )
