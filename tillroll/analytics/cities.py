@@ -7,7 +7,7 @@ from tillroll.functions.labels import statistics_label
 from tillroll.functions.money import TOTAL
 from tillroll.functions.text import ONLINE
 from tillroll.functions.times import month_of
-from tillroll.operators.cleaning import having, normalised, once_each, priced
+from tillroll.operators.cleaning import having, normalised, priced
 from tillroll.operators.components import connected_components
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.ordered import with_previous
@@ -84,12 +84,16 @@ def city_name_clusters(transactions: DataFrame) -> DataFrame:
 def city_moves(transactions: DataFrame) -> DataFrame:
     """How often (`weight`) a card used in city `source` was next used in another city `target`.
 
-    Each transaction counts once, and purchases online or without a city are passed over.
+    Purchases online or without a city are passed over. Copies of a transaction follow each other
+    in one city and so add no move; it is enough to tell them apart by where they were read.
     """
-    rows = normalised(having(transactions, "card_id", "txn_time"))
-    visits = once_each(rows.where(~F.col("city").isin("", ONLINE)), "card_id", "txn_time", "city")
+    visits = (
+        normalised(having(transactions, "card_id", "txn_time"))
+        .where(~F.col("city").isin("", ONLINE))
+        .select("card_id", "txn_time", "txn_id", F.spark_partition_id().alias("copy"), "city")
+    )
     return (
-        with_previous(visits, ["card_id"], ["txn_time", "txn_id"], "city")
+        with_previous(visits, ["card_id"], ["txn_time", "txn_id", "copy"], "city")
         .where(F.col("previous_city") != F.col("city"))
         .groupBy(F.col("previous_city").alias("source"), F.col("city").alias("target"))
         .agg(F.count("*").alias("weight"))

@@ -61,10 +61,11 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
     common timeline, so a card that pays one merchant the same amount every day costs one ordered
     scan instead of all pairs.
     """
-    pairing = ["card_id", "merchant_id", "size"]
+    pairing = ["card_id", "merchant_id", "as_refund"]
     details = [*pairing, "txn_time", "cents"]
-    rows = priced(transactions).withColumn("size", F.abs(F.col("cents").cast("decimal(19,0)")))
-    is_refund = F.col("cents") < 0
+    cents = F.col("cents")
+    is_refund = cents < 0
+    rows = priced(transactions).withColumn("as_refund", F.when(is_refund, cents).otherwise(-cents))
     can_match = F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull()
     can_match &= F.col("txn_time").isNotNull()
 
@@ -83,7 +84,7 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
         .unionByName(refunds.where(~can_match), allowMissingColumns=True)
         .select(
             "txn_id",
-            dollars(F.col("cents")).alias("amount"),
+            dollars(cents).alias("amount"),
             F.col("previous_purchase.txn_id").alias("purchase_txn_id"),
             F.col("previous_purchase.txn_time").alias("purchase_time"),
         )

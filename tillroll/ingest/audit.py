@@ -11,7 +11,7 @@ from tillroll.functions.csv_fields import (
     unquoted,
 )
 from tillroll.functions.money import DECIMAL_NUMBER, strict_cents
-from tillroll.functions.text import trimmed
+from tillroll.functions.text import is_blank, trimmed
 from tillroll.operators.cleaning import data_lines, with_cents, with_fields
 from tillroll.plans.evaluation import with_column_once
 
@@ -28,10 +28,11 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     rows = with_cents(
         data_lines(lines).withColumn("amount", export_field(F.col("fields"), "amount"))
     )
+    has_separator = amount.contains(",") | amount.contains(" ")
     reason = (
-        F.when(_is_short(), F.when(_is_blank(), BLANK).otherwise(SHORT))
+        F.when(_is_short(), F.when(is_blank(F.col("line_text")), BLANK).otherwise(SHORT))
         .when(F.col("cents").isNull(), BAD_AMOUNT)
-        .when(strict_cents(amount).isNull(), LOOSE_AMOUNT)
+        .when(has_separator & strict_cents(amount).isNull(), LOOSE_AMOUNT)
     )
     return with_column_once(rows, "reason", reason)
 
@@ -58,7 +59,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.unhex(F.sha2(text, 256)),
             is_header,
             F.when(is_header, F.size(fields)).alias("header_width"),
-            (~is_header & _is_blank()).alias("is_blank"),
+            (~is_header & is_blank(text)).alias("is_blank"),
             _is_short().alias("is_short"),
             has_quoted_comma(text, fields).alias("has_quoted_comma"),
         )
@@ -126,9 +127,5 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return counts.select("column_name", inferred.alias("inferred_type"), *counts.columns[1:])
 
 
-def _is_blank() -> Column:
-    return trimmed(F.col("line_text")) == ""
-
-
 def _is_short() -> Column:
     return F.size("fields") < len(EXPORT_FIELDS)

@@ -8,7 +8,7 @@ from tillroll.functions.money import dollars
 from tillroll.functions.text import trimmed
 from tillroll.ingest.audit import LOOSE_AMOUNT, judged_lines
 from tillroll.plans.joins import lookup
-from tillroll.plans.sizing import measured
+from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Table
 
 _PARSERS = {"txn_id": as_id, "txn_time": as_time, "client_id": as_id}
@@ -16,26 +16,26 @@ _TEXTS = ("use_chip", "merchant_city", "merchant_state", "mcc")
 
 
 class LoadedExports:
-    """Typed transactions, the lines set aside, and a receipt for each loaded file.
+    """Typed transactions, the lines set aside, and receipts for what earlier loads took in.
 
     The three are partitions of one table, so a load splits each line once and commits all three
-    or none.
+    or none. Each load carries the receipts forward, so the next need look at no other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, partition_by=["section"])
 
     def load(self, lines: DataFrame) -> None:
-        """Add the lines that no receipt covers: those of new files, and any appended to old ones."""
-        if self._table.exists():
-            receipts = self._section("receipts").groupBy("file_name")
-            loaded = measured(receipts.agg(F.max("line_no").alias("loaded_up_to")))
-            is_new = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
-            lines = lookup(lines, loaded, ["file_name"]).where(is_new)
-        new_receipts = lines.groupBy("file_name").agg(
-            F.max("line_no").alias("line_no"), F.lit("receipts").alias("section")
-        )
-        self._table.append(_sorted_out(lines).unionByName(new_receipts, allowMissingColumns=True))
+        """Add the numbered `lines` that are new: those of new files, and any appended to old ones."""
+        if not self._table.exists():
+            self._table.append(_sorted_out(lines))
+            return
+        by_file = self._table.last_write().groupBy("file_name")
+        loaded = materialize(by_file.agg(F.max("line_no").alias("loaded_up_to")))
+        is_new = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
+        new = _sorted_out(lookup(lines, loaded, ["file_name"]).where(is_new))
+        receipts = loaded.toDF("file_name", "line_no").withColumn("section", F.lit("receipts"))
+        self._table.append(new.unionByName(receipts, allowMissingColumns=True))
 
     def transactions(self) -> DataFrame:
         """The complete lines with a readable amount. Unreadable ids and times are null."""

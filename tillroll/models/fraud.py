@@ -1,22 +1,31 @@
-"""Fraud scores from a logistic regression on what is known at the time of purchase."""
+"""Fraud scores from a logistic regression on what is known at the time of purchase.
 
-from datetime import date
+Every signal takes only a few values, so the model is trained on the counts of their combinations,
+which grow far more slowly than the transactions. It is then applied as a plain expression.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from datetime import date, timedelta
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.payment import transaction_type
-from tillroll.functions.text import ONLINE, trimmed
-from tillroll.functions.times import midnight
-from tillroll.models.training import in_fixed_order
-from tillroll.operators.cleaning import having, normalised, once_each, with_cents
-from tillroll.operators.ordered import with_previous
+from tillroll.functions.text import ONLINE, is_blank
+from tillroll.functions.times import midnight, slot_of
+from tillroll.models.training import in_fixed_order, sparse_vector
+from tillroll.operators.cleaning import having, normalised, with_cents
+from tillroll.operators.sessions import occupied_slots
+from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import measured
+
+_HOUR = timedelta(hours=1)
 
-_FEATURE_SLOTS = 2**12
+# Feature 0 is the size of the purchase. After it, each signal is hashed into a range of its own.
+_FEATURES_PER_SIGNAL = 512
+# Shrinks the weights of rare values; it matters less the more verdicts there are.
+_PENALTY = 3.0
 # Sums over partitions differ in their last digits from run to run; scores should not.
 _SCORE_DECIMALS = 6
 
@@ -24,56 +33,75 @@ _SCORE_DECIMALS = 6
 def fraud_scores(transactions: DataFrame, labels: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the labelled transactions before `cutoff` and score all from `cutoff` on.
 
-    Each transaction counts once. Later labels are attached as `is_fraud` only after scoring.
+    Each transaction counts once. Later labels are only passed through, as `is_fraud`.
     """
     signals = _signals()
-    rows = _with_previous_use(transactions).select(
-        "txn_id", "txn_time", *[signal.alias(name) for name, signal in signals.items()]
+    features = [
+        (1 + at * _FEATURES_PER_SIGNAL + F.pmod(F.hash(value), _FEATURES_PER_SIGNAL)).alias(name)
+        for at, (name, value) in enumerate(signals.items())
+    ]
+    size = F.coalesce(F.floor(2 * F.log1p(F.abs(F.col("cents") / 100))) / 2, F.lit(0))
+    is_later = F.col("txn_time") >= midnight(cutoff)
+    rows = materialize(
+        normalised(with_cents(_with_earlier_use(having(transactions, "txn_time"))))
+        .select("txn_id", is_later.alias("is_later"), size.alias("size"), *features)
+        .dropDuplicates(["txn_id"])
+        .join(labels, "txn_id", "left")
+        .where(F.col("is_later") | F.col("is_fraud").isNotNull())
     )
-    is_early = F.col("txn_time") < midnight(cutoff)
-    label = (F.col("is_fraud") == 1).cast("double")
-    training = materialize(rows.where(is_early).join(labels, "txn_id").withColumn("label", label))
-    count, fraud_rate = training.agg(F.count("*"), F.avg("label")).first()
+    score = _learned_score(rows.where(~F.col("is_later")), list(signals))
+    return rows.where("is_later").select("txn_id", "is_fraud", score.alias("fraud_score"))
 
-    later = rows.where(~is_early)
-    if fraud_rate in (None, 0.0, 1.0):
-        # Without both kinds of verdict there is nothing to tell apart.
-        scored = later.withColumn("fraud_score", F.lit(fraud_rate or 0.0))
-    else:
-        hasher = FeatureHasher(
-            inputCols=list(signals), outputCol="features", numFeatures=_FEATURE_SLOTS
-        )
-        learner = LogisticRegression(regParam=1 / count, standardization=False, maxIter=40, tol=1e-4)
-        model = learner.fit(hasher.transform(in_fixed_order(training, "txn_id")))
-        score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-        scored = model.transform(hasher.transform(later)).withColumn("fraud_score", score)
-    return scored.join(labels, "txn_id", "left").select("txn_id", "is_fraud", "fraud_score")
-
-
-def _with_previous_use(transactions: DataFrame) -> DataFrame:
-    """One row per dated transaction, with when and where its card was used before."""
-    rows = once_each(
-        normalised(with_cents(having(transactions, "txn_time"))),
-        *["txn_time", "card_id", "cents", "location", "mcc"],
-        (F.col("city") == ONLINE).alias("is_online"),
-        transaction_type(F.col("use_chip")).alias("transaction_type"),
-        (trimmed(F.col("error_text")) != "").alias("has_error"),
-    )
-    use = F.when(F.col("card_id").isNotNull(), F.struct("txn_time", "location"))
-    card = {"has_card": F.col("card_id").isNotNull(), "card": F.coalesce("card_id", F.lit(0))}
-    uses = rows.withColumns({**card, "use": use})
-    return with_previous(uses, ["card", "has_card"], ["txn_time", "txn_id"], "use")
+
+def _with_earlier_use(transactions: DataFrame) -> DataFrame:
+    """Add the card's `first` use in the same hour of the clock, if that hour has several."""
+    hours = occupied_slots(having(transactions, "card_id"), "card_id", "txn_time", _HOUR)
+    busy = measured(hours.where(F.col("last") > F.col("first")).drop("last"))
+    slotted = transactions.withColumn("slot", slot_of(F.col("txn_time"), _HOUR))
+    return lookup(slotted, busy, ["card_id", "slot"])
 
 
 def _signals() -> dict[str, Column]:
-    """Text and truth values become one feature per value; numbers are features as they are."""
-    seconds_idle = (F.col("txn_time") - F.col("previous_use.txn_time")).cast("long")
+    seconds_since_first = (F.col("txn_time") - F.col("first")).cast("long")
     return {
-        "size": F.log1p(F.abs(F.col("cents") / 100)),
-        "sign": F.coalesce(F.sign("cents").cast("string"), F.lit("unreadable")),
-        "hour": F.hour("txn_time").cast("string"),
-        "idle": F.floor(F.log1p(seconds_idle)).cast("string"),
-        "has_moved": F.col("location") != F.col("previous_use.location"),
+        "sign": F.sign("cents"),
+        "hour": F.hour("txn_time"),
+        "haste": F.ceil(F.log1p(F.coalesce(seconds_since_first, F.lit(0)))),
         "names_country": F.length("location") > 2,
-        **{name: F.col(name) for name in ("mcc", "is_online", "transaction_type", "has_error")},
+        "category": F.col("mcc"),
+        "is_online": F.col("city") == ONLINE,
+        "transaction_type": transaction_type(F.col("use_chip")),
+        "has_error": ~is_blank(F.col("error_text")),
     }
+
+
+def _learned_score(reviewed: DataFrame, signals: list[str]) -> Column:
+    label = (F.col("is_fraud") == 1).cast("double").alias("label")
+    cases = materialize(reviewed.groupBy("size", *signals, label).count())
+    case_count, verdicts, frauds = cases.agg(
+        F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label"))
+    ).first()
+    if not frauds or frauds == verdicts:
+        # Without both kinds of verdict there is nothing to tell apart.
+        return F.lit(1.0 if frauds else 0.0)
+
+    vector = sparse_vector(
+        1 + len(signals) * _FEATURES_PER_SIGNAL,
+        F.array(F.lit(0), *signals),
+        F.array("size", *[F.lit(1.0)] * len(signals)),
+    )
+    learner = LogisticRegression(
+        weightCol="count", regParam=_PENALTY / verdicts, standardization=False, maxIter=40, tol=1e-4
+    )
+    training = in_fixed_order(cases, case_count, *cases.columns).withColumn("features", vector)
+    return _probability(learner.fit(training), signals)
+
+
+def _probability(model: LogisticRegressionModel, signals: list[str]) -> Column:
+    # As text the weights reach the JVM in one call, where they are folded into a constant.
+    text = " ".join(map(str, model.coefficients.toArray()))
+    weights = F.split(F.lit(text), " ").cast("array<double>")
+    log_odds = model.intercept + weights[0] * F.col("size")
+    for name in signals:
+        log_odds += weights[F.col(name)]
+    return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS)

@@ -3,12 +3,10 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.models.training import in_fixed_order
+from tillroll.models.training import in_fixed_order, sparse_vector
 from tillroll.operators.cleaning import having, normalised
 from tillroll.operators.ranking import count_by, leaders
 from tillroll.plans.concurrency import side_by_side
@@ -42,12 +40,14 @@ def cluster_clients(shares: DataFrame, k: int, restarts: int) -> DataFrame:
 
     k-means can settle on a poor split, so the best of several starts is kept.
     """
-    vectors = in_fixed_order(materialize(_vectors(shares)), "client_id")
-    if vectors.isEmpty():
+    vectors = materialize(_vectors(shares))
+    count = vectors.count()
+    if not count:
         return vectors.select("client_id", "transaction_count", F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, initSteps=3, maxIter=30, predictionCol="segment").fit(vectors)
+        learner = KMeans(k=k, seed=seed, initSteps=3, maxIter=30, predictionCol="segment")
+        return learner.fit(in_fixed_order(vectors, count, "client_id"))
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9g}")
@@ -72,12 +72,5 @@ def _vectors(shares: DataFrame) -> DataFrame:
         .groupBy(*client, F.coalesce(F.col("place") - 1, shared).alias("index"))
         .agg(F.sum("share").alias("share"))
         .groupBy(*client)
-        .agg(_sparse_vector(size, entries["index"], entries["share"]).alias("features"))
+        .agg(sparse_vector(size, entries["index"], entries["share"]).alias("features"))
     )
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no cast to its vector type, but reads it from JSON, which avoids Python."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector

@@ -1,9 +1,26 @@
 """Shared steps for training with Spark ML."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+# Learners make dozens of passes, in each of which a task should have more to do than to start.
+_ROWS_PER_TASK = 25_000
+_MAX_TASKS = 8192
 
-def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
-    """Lay out training rows by their unique `key`, so a model depends on them and nothing else."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+def in_fixed_order(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Lay out `count` training rows by their unique `key`, so a model depends on nothing else."""
+    tasks = min(count // _ROWS_PER_TASK + 1, _MAX_TASKS)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A feature vector from rising `indices` and their `values`.
+
+    Spark has no cast to its vector type, but reads it from JSON, which avoids Python.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector

@@ -6,10 +6,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.joins import lookup
+from tillroll.plans.evaluation import with_column_once
+from tillroll.plans.joins import repeated_lookup
 from tillroll.plans.scratch import materialize
 
 _HALF_BITS = 32
+_PASSES_PER_WRITE = 5
 
 
 def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: int, max_passes: int) -> DataFrame:
@@ -21,19 +23,21 @@ def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: int, max_passes:
     """
     histogram = materialize(rows.groupBy(key, column).agg(F.count("*").alias("copies")))
     value = F.col(column)
-    judged = histogram.withColumn("is_kept", F.lit(True))
-    for _ in range(max_passes):
-        limits = materialize(
-            judged.where("is_kept")
-            .groupBy(key)
-            .agg(*_moments(value, F.col("copies")))
-            .select(key, _narrowed(sigmas).alias("limits"))
-        )
-        is_kept = value.between(F.col("limits.low"), F.col("limits.high"))
-        judged = lookup(histogram, limits, [key]).withColumn("is_kept", is_kept).drop("limits")
-        if limits.where("limits.narrowed").isEmpty():
-            break
-    return judged
+    moments, narrowed = _moments(value, F.col("copies")), _narrowed(sigmas)
+    is_kept = value.between(F.col("limits.low"), F.col("limits.high"))
+
+    def limits_of(kept: DataFrame) -> DataFrame:
+        return with_column_once(kept.groupBy(key).agg(*moments), "limits", narrowed)[key, "limits"]
+
+    limits = materialize(limits_of(histogram))
+    joined_to = repeated_lookup(histogram, limits, [key], "inner")
+    for passes_done in range(1, max_passes):
+        if passes_done % _PASSES_PER_WRITE == 0:
+            limits = materialize(limits)
+            if limits.where("limits.narrowed").isEmpty():
+                break
+        limits = limits_of(joined_to(limits).where(is_kept))
+    return joined_to(limits).withColumn("is_kept", is_kept).drop("limits")
 
 
 def _moments(value: Column, copies: Column) -> list[Column]:

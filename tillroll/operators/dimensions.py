@@ -10,17 +10,17 @@ from tillroll.plans.joins import lookup
 def described(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add a `description` of `mcc` that is never null."""
     description = F.coalesce("description", fallback_description(F.col("mcc")))
-    return lookup(rows, categories, ["mcc"]).withColumn("description", description)
+    return lookup(rows, _listed(categories), ["mcc"]).withColumn("description", description)
 
 
 def with_known_code(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows whose `mcc` is listed. The empty code never is."""
-    return lookup(rows, _listed_codes(categories), ["mcc"], "left_semi")
+    return lookup(rows, _listed(categories), ["mcc"], "left_semi")
 
 
 def with_unknown_code(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows that `with_known_code` leaves out."""
-    return lookup(rows, _listed_codes(categories), ["mcc"], "left_anti")
+    return lookup(rows, _listed(categories), ["mcc"], "left_anti")
 
 
 def domestic(rows: DataFrame, states: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def with_is_domestic(rows: DataFrame, states: DataFrame) -> DataFrame:
     return flagged.withColumn("is_domestic", F.when(F.col("location").isNotNull(), listed))
 
 
-def _listed_codes(categories: DataFrame) -> DataFrame:
-    return categories.select("mcc").where(F.col("mcc") != "")
+def _listed(categories: DataFrame) -> DataFrame:
+    return categories.where(F.col("mcc") != "")
 
 
 def _locations(states: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ A plain window puts a whole group into one task. Here the rows are cut into even
 the sort order, so a large group spans many slices. Each slice is scanned by itself, and what it
 must know of the other slices comes from a summary with at most two rows per slice.
 
-`keys` must not be null, and `order` names columns that sort ascending and tell the rows of a
-group apart.
+`keys` must not be null, and `order` names columns that sort ascending. Rows of a group that tie
+in `order` must be interchangeable.
 """
 
 from collections.abc import Mapping, Sequence

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.joins import SALT, Salting, lookup
+from tillroll.plans.joins import lookup, repeated_lookup
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import BROADCAST_LIMIT, fits
 
 # An extra node that holds the score about to be spread evenly over all real nodes.
 _POOL = ""
@@ -12,16 +13,20 @@ _STEPS_PER_WRITE = 7
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `score` and `in_weight` of every `node` of the edges (`source`, `target`, `weight`).
+    """The `in_weight` and `score` of every `node` of the edges (`source`, `target`, `weight`).
 
-    Node names are non-empty text. Scores start even and add up to 1; a node without outgoing
-    edges hands its score to all nodes alike. That, and the damping, are edges to and from a pool
-    node, so an iteration is one join and one sum and needs no global figure. The edges of hubs
-    are salted.
+    Node names are non-empty text, and no pair comes twice. Scores start even and add up to 1; a
+    node without outgoing edges hands its score to all nodes alike. That, and the damping, are
+    edges to and from a pool node, so an iteration is one join and one sum and needs no global
+    figure.
     """
-    links = materialize(_links(materialize(edges), damping))
-    salting = Salting(links, ["node"])
-    salted = materialize(salting.scatter(links.drop("in_weight")))
+    edges = materialize(edges)
+    nodes = materialize(_nodes(edges))
+    links = materialize(_links(edges, nodes, damping))
+    if fits(nodes, BROADCAST_LIMIT):
+        # No target has more links than there are nodes, and the sums then need no shuffle.
+        links = links.repartition("target")
+    joined_to = repeated_lookup(links, nodes, ["node"], "inner")
 
     # With everything in the pool, one extra step gives the even start.
     scores = links.sparkSession.range(1).select(
@@ -29,27 +34,27 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     for step in range(1, iterations + 2):
         scores = (
-            salted.join(salting.replicate(scores).hint("shuffle_hash"), ["node", SALT])
+            joined_to(scores)
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )
         if step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores)
+    return nodes.join(scores, "node").select("node", "in_weight", "score")
 
-    nodes = links.where(F.col("in_weight").isNotNull())
-    return nodes.select(F.col("target").alias("node"), "in_weight").join(scores, "node")
 
-
-def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that each `node` passes to each `target` in one iteration."""
-    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
-    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
-    nodes = materialize(
-        leaving.unionByName(arriving, allowMissingColumns=True)
+def _nodes(edges: DataFrame) -> DataFrame:
+    weight, none = F.col("weight").cast("long"), F.lit(0).cast("long")
+    ends = F.stack(F.lit(2), *["source", weight, none], *["target", none, weight])
+    return (
+        edges.select(ends.alias("node", "out_weight", "in_weight"))
         .groupBy("node")
-        .agg(*[F.coalesce(F.sum(w), F.lit(0)).alias(w) for w in ("out_weight", "in_weight")])
+        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
     )
 
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `node` passes to each `target` in one iteration."""
     followed = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
@@ -57,9 +62,8 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
         F.lit(_POOL).alias("node"),
         F.col("node").alias("target"),
         F.lit(1 / max(nodes.count(), 1)).alias("share"),
-        "in_weight",
     )
-    to_nodes = followed.unionByName(from_pool, allowMissingColumns=True)
+    to_nodes = followed.unionByName(from_pool)
 
     # Of what a node receives, the part that it will not pass along edges is booked to the pool
     # in the same iteration.
@@ -71,4 +75,4 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
         .agg(F.sum(F.col("share") * F.col("spilled")).alias("share"))
         .withColumn("target", F.lit(_POOL))
     )
-    return to_nodes.unionByName(to_pool, allowMissingColumns=True)
+    return to_nodes.unionByName(to_pool)

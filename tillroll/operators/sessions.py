@@ -1,34 +1,40 @@
-"""Sessions: runs of events in which each follows the one before within a gap."""
+"""Sessions: runs of events in which each follows the one before within a gap.
+
+Time is cut into slots as wide as the gap. Events in one slot always share a session, so sessions
+are chained from slots instead of events. However busy a key is, its events are added up before
+the shuffle, and its window holds no more rows than the calendar has slots.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import slot_of
 from tillroll.plans.joins import lookup
-from tillroll.plans.sizing import measured
 
 
-def in_sessions(
-    events: DataFrame, key: str, time: str, gap: timedelta, min_size: int = 1
+def occupied_slots(
+    events: DataFrame, key: str, time: str, gap: timedelta, *measures: Column
 ) -> DataFrame:
-    """The events of sessions with at least `min_size` events, each with its `session_start`.
-
-    Events in the same slot of width `gap` always share a session, so sessions are chained from
-    slots. However busy a key is, its window holds no more rows than the calendar has slots.
-    """
-    slotted = events.withColumn("_slot", slot_of(F.col(time), gap))
-    slots = slotted.groupBy(key, "_slot").agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("size")
+    """Per `key` and `slot` with any events: the `first` and `last` time, and `measures`."""
+    return events.groupBy(key, slot_of(F.col(time), gap).alias("slot")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), *measures
     )
-    in_order = Window.partitionBy(key).orderBy("_slot")
+
+
+def with_session_start(slots: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Add to `occupied_slots` the time at which the session of each began."""
+    in_order = Window.partitionBy(key).orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_order) <= F.lit(gap)
-    start = F.max(F.when(continues, None).otherwise(F.col("first"))).over(in_order)
-    session_slots = (
-        slots.withColumn("session_start", start)
-        .withColumn("size", F.sum("size").over(Window.partitionBy(key, "session_start")))
-        .where(F.col("size") >= min_size)
-        .select(key, "_slot", "session_start")
-    )
-    return lookup(slotted, measured(session_slots), [key, "_slot"], "inner").drop("_slot")
+    opening = F.when(continues, None).otherwise(F.col("first"))
+    return slots.withColumn("session_start", F.max(opening).over(in_order))
+
+
+def events_in(
+    slots: DataFrame, events: DataFrame, key: str, time: str, gap: timedelta
+) -> DataFrame:
+    """The `events` that fall into the stored `slots`, each with its `session_start`."""
+    slotted = events.withColumn("slot", slot_of(F.col(time), gap))
+    starts = slots.select(key, "slot", "session_start")
+    return lookup(slotted, starts, [key, "slot"], "inner").drop("slot")

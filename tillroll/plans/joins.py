@@ -1,6 +1,6 @@
 """Joins in which one key may hold any share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.scratch import materialize
 from tillroll.plans.sizing import BROADCAST_LIMIT, fits
 
-SALT = "_salt"
+_SALT = "_salt"
 _BUCKETS = 2**16
 
 
@@ -19,13 +19,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     both sides are shuffled, with the hot keys of `rows` salted. `how` is `left`, `inner`,
     `left_semi` or `left_anti`, and the key columns must have the same types on both sides.
     """
-    if fits(table, BROADCAST_LIMIT):
-        return rows.join(F.broadcast(table), list(on), how)
-    salting = Salting(rows, on)
-    return salting.scatter(rows).join(salting.replicate(table), [*on, SALT], how).drop(SALT)
+    return repeated_lookup(rows, table, on, how)(table)
 
 
-class Salting:
+def repeated_lookup(
+    rows: DataFrame, like: DataFrame, on: Sequence[str], how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """`lookup` as a function of the table, for iterations that change its values but not its keys.
+
+    The size is checked once, on `like`, which no later table may outgrow.
+    """
+    if fits(like, BROADCAST_LIMIT):
+        return lambda table: rows.join(F.broadcast(table), list(on), how)
+    salting = _Salting(rows, on)
+    scattered = salting.scatter(rows)
+    return lambda table: scattered.join(salting.replicate(table), [*on, _SALT], how).drop(_SALT)
+
+
+class _Salting:
     """Into how many parts each join key of some rows must be split to load all tasks evenly.
 
     Keys are counted in a fixed number of hash buckets, so the counts are cheap to shuffle and
@@ -43,12 +54,12 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. Identical rows are spread out too."""
         salt = F.pmod(F.spark_partition_id(), F.col("_parts"))
-        return self._with_parts(rows).withColumn(SALT, salt).drop("_parts")
+        return self._with_parts(rows).withColumn(_SALT, salt).drop("_parts")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
         salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(table).withColumn(SALT, salts).drop("_parts")
+        return self._with_parts(table).withColumn(_SALT, salts).drop("_parts")
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         return (

@@ -1,5 +1,7 @@
 """Size checks that decide between the quick way for small data and the way for any size."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tillroll.plans.scratch import materialize
@@ -20,8 +22,12 @@ def stored_bytes(rows: DataFrame) -> int:
 
 def fits(rows: DataFrame, limit: str) -> bool:
     """Whether `rows` are within the number of bytes that the session setting `limit` allows."""
-    allowed = rows.sparkSession.conf.get(limit, str(_DEFAULT_LIMITS[limit]))
-    return stored_bytes(rows) <= int(allowed)
+    return stored_bytes(rows) <= _allowed_bytes(rows, limit)
+
+
+def parts_needed(rows: DataFrame, limit: str) -> int:
+    """Into how many even parts `rows` must be cut for each to fit `limit`."""
+    return max(math.ceil(stored_bytes(rows) / _allowed_bytes(rows, limit)), 1)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -31,3 +37,7 @@ def measured(summary: DataFrame) -> DataFrame:
     small input is known to be small and stays lazy.
     """
     return summary if fits(summary, BROADCAST_LIMIT) else materialize(summary)
+
+
+def _allowed_bytes(rows: DataFrame, limit: str) -> int:
+    return int(rows.sparkSession.conf.get(limit, str(_DEFAULT_LIMITS[limit])))

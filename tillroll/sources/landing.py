@@ -1,5 +1,7 @@
 """Streams of files that land in a folder, and replays of stored tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,7 @@ from tillroll.plans.scratch import new_folder
 from tillroll.sources.tables import SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
-
-_ARRIVAL_ORDER = {
-    "card_transactions": ("posted_at", "txn_id"),
-    "transaction_lines": ("file_name", "line_no"),
-    "transaction_corrections": ("change_id",),
-}
+_COPIED_FILES_PER_BATCH = 4
 
 
 def landed_rows(
@@ -35,11 +32,16 @@ def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of at least `batches` batches, for backfills.
 
     The table's own files are the deliveries. Only a table with too few files is first copied
-    into more, in the order in which its rows arrived.
+    into more, split by split and without a shuffle.
     """
     rows, folder = tables.read(table), tables.path(table)
+    if len(rows.inputFiles()) < batches:
+        folder = new_folder(tables.spark)
+        rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = tables.spark.read.schema(rows.schema).parquet(folder)
     file_count = len(rows.inputFiles())
-    if file_count < batches:
-        folder, file_count = new_folder(tables.spark), batches
-        rows.repartitionByRange(batches, *_ARRIVAL_ORDER[table]).write.parquet(folder)
-    return landed_rows(tables.spark, folder, table, min(file_count // batches, FILES_PER_BATCH))
+    per_batch = math.ceil(file_count / batches)
+    if per_batch * (batches - 1) >= file_count:
+        per_batch = max(per_batch - 1, 1)
+    return landed_rows(tables.spark, folder, table, min(per_batch, FILES_PER_BATCH))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.plans.sizing import SINGLE_FILE_LIMIT, fits
+from tillroll.plans.sizing import SINGLE_FILE_LIMIT, parts_needed
 from tillroll.storage import files
 
 # Standard CSV that keeps padding, quotes and line breaks exactly as they are.
@@ -47,14 +47,13 @@ def write_report(
     is fully written, and whatever else the folder holds is left alone.
     """
     spark = rows.sparkSession
-    if fits(rows, SINGLE_FILE_LIMIT):
-        ordered = rows.coalesce(1).sortWithinPartitions(*order)
-    else:
-        ordered = rows.orderBy(*order)
+    parts = max(parts_needed(rows, SINGLE_FILE_LIMIT), len(_parts(spark, folder)))
+    ranges = rows.repartitionByRange(parts, *order) if parts > 1 else rows.coalesce(1)
     draft = files.sibling(spark, folder, f"_draft-{uuid.uuid4().hex}")
     try:
         (
-            ordered.select(*columns)
+            ranges.sortWithinPartitions(*order)
+            .select(*columns)
             .write.options(header=header, **VERBATIM_CSV)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .csv(draft)

@@ -96,6 +96,10 @@ class Table:
         current = self._latest_patch_rows().where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
         return rows.join(patched, same_key, "left_anti").unionByName(current)
 
+    def last_write(self) -> DataFrame:
+        """The rows of the latest `append` or `replace`, without a look at the earlier ones."""
+        return self._scan(self._commit.folders[-1:], self._schema())
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content."""
         if not self.holds(batch):
@@ -130,11 +134,24 @@ class Table:
             if len(self._commit.patches) > MAX_PATCHES:
                 self._fold_patches()
 
+    def compact(self) -> None:
+        """Rewrite the table into few, large files. Tables that streams append to need it in time."""
+        self.replace(self.read().hint("rebalance", *self._commit.partition_by))
+
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped writes have left behind.
+
+        The table never removes these, since it cannot know when their last reader has finished.
+        """
+        used = {*self._commit.folders, *self._commit.patches}
+        present = files.names(self.spark, f"{self.path}/data")
+        return self._paths([folder for folder in present if folder not in used])
+
     def _fold_patches(self) -> None:
         """Keep reads cheap, rewriting the whole table only when much of it has changed."""
         unpatched = self._scan(self._commit.folders, self._schema())
         if 4 * stored_bytes(self._patch_rows()) > stored_bytes(unpatched):
-            self.replace(self.read())
+            self.compact()
         else:
             self._publish(None, patches=[self._write(self._latest_patch_rows())])
 

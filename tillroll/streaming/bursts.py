@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.times import month_of, slot_of, slot_start
+from tillroll.functions.times import slot_of
 from tillroll.operators.cleaning import having, once_each
-from tillroll.operators.sessions import in_sessions
-from tillroll.plans.joins import lookup
+from tillroll.operators.sessions import events_in, occupied_slots, with_session_start
 from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import start
 
-_HOUR = timedelta(hours=1)
-_USE = ("card_id", "txn_time", "merchant_id")
+# Past uses are partitioned into periods of this length.
+_PERIOD = timedelta(weeks=8)
 
 
 def card_bursts(
@@ -28,79 +27,79 @@ def card_bursts(
     """Keep a table of the runs of `min_size` or more uses of a card, at most `gap` apart.
 
     Each transaction counts once. A late one can complete, extend or join earlier sessions at any
-    time, so all uses are kept in the table `uses` inside `output`. A batch rebuilds only the
-    sessions that its own rows belong to.
+    time, so all uses are kept in the table `uses` inside `output`. A batch looks only at its own
+    cards in the periods that it can affect, and rewrites only the bursts that it changes.
     """
     spark = transactions.sparkSession
     bursts = Table(spark, output, key=["card_id", "first_time"])
-    uses = Table(spark, f"{output}/uses", partition_by=["month"])
+    uses = Table(spark, f"{output}/uses", partition_by=["period"])
+    time = F.col("txn_time")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        new = materialize(once_each(rows, *_USE))
-        nearby = new.withColumn("is_new", F.lit(True))
-        if uses.exists():
-            hours = _hours_to_reopen(new, bursts.read(), gap * max(min_size - 1, 1))
-            nearby = (
-                nearby.unionByName(_uses_during(uses.read(), hours), allowMissingColumns=True)
-                .groupBy(*new.columns)
-                .agg(F.some("is_new").alias("is_new"))
-            )
-            nearby = materialize(nearby)
-        members = materialize(in_sessions(nearby, "card_id", "txn_time", gap, min_size))
+        uses.append(rows.withColumn("batch", F.lit(batch.number)), batch)
+        new = nearby = uses.last_write()
+        if bursts.exists():
+            periods = _periods_to_reopen(new, bursts.read(), gap * max(min_size - 1, 1))
+            nearby = uses.read().where(F.col("period").isin(periods))
+
+        is_new = F.col("batch") == batch.number
+        measures = (
+            F.count("*").alias("rows"),
+            F.some(is_new).alias("has_new"),
+            F.min(F.when(~is_new, time)).alias("first_before"),
+        )
+        slots = occupied_slots(nearby, "card_id", "txn_time", gap, *measures)
+        slots = slots.join(new.select("card_id").distinct(), "card_id", "left_semi")
+        changed = materialize(_of_changed_sessions(slots, gap, min_size))
+
         # A stored burst that starts inside a session has become part of it.
-        absorbed = members.where(F.col("txn_time") > F.col("session_start")).select(
-            "card_id", F.col("txn_time").alias("first_time")
+        absorbed = changed.where(F.col("first_before") > F.col("session_start"))
+        bursts.upsert(
+            _bursts(events_in(changed, nearby, "card_id", "txn_time", gap), min_size),
+            batch,
+            deleted=absorbed.withColumnRenamed("first_before", "first_time"),
         )
-        bursts.upsert(_changed_bursts(members), batch, deleted=absorbed.distinct())
-        by_month = new.withColumn("month", month_of(F.col("txn_time")))
-        uses.append(by_month.hint("rebalance", "month"), batch)
 
-    used = having(transactions, "card_id", "txn_time").select("txn_id", *_USE)
+    used = having(transactions, "card_id", "txn_time").select(
+        "txn_id", "card_id", "txn_time", "merchant_id", slot_of(time, _PERIOD).alias("period")
+    )
     return start(used, output, apply, every=every)
 
 
-def _hours(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(slot_of(first, _HOUR), slot_of(last, _HOUR))).alias("hour")
-
+def _periods_to_reopen(new: DataFrame, bursts: DataFrame, reach: timedelta) -> set[int]:
+    """Periods that wholly cover every earlier session which a new use can touch.
 
-def _hours_to_reopen(new: DataFrame, bursts: DataFrame, reach: timedelta) -> DataFrame:
-    """Per card, hours that cover every earlier session which a new use can touch.
-
-    A session too small to be a burst lies wholly within `reach` of a use that touches it. A burst
-    may be of any length, but its extent is stored.
+    A session too small to be a burst lies within `reach` of a use that touches it. A burst may be
+    of any length, but its extent is stored.
     """
     time = F.col("txn_time")
-    near = new.select("card_id", _hours(time - F.lit(reach), time + F.lit(reach))).distinct()
-    extent = ["card_id", "first_time", "last_time"]
-    burst_hours = _hours(F.col("first_time"), F.col("last_time"))
-    touched = (
-        bursts.select(*extent, burst_hours)
-        .join(near, ["card_id", "hour"], "left_semi")
-        .select(*extent)
-        .distinct()
-    )
-    return materialize(near.union(touched.select("card_id", burst_hours)).distinct())
+    near = set().union(*_spans(new, time - F.lit(reach), time + F.lit(reach)))
+    extents = _spans(bursts, F.col("first_time"), F.col("last_time"))
+    return near.union(*[extent for extent in extents if not near.isdisjoint(extent)])
 
 
-def _uses_during(uses: DataFrame, hours: DataFrame) -> DataFrame:
-    month = month_of(slot_start(F.col("hour"), _HOUR)).cast("string")
-    months = hours.agg(F.collect_set(month)).first()[0]
-    stored = uses.where(F.col("month").cast("string").isin(months)).withColumn(
-        "hour", slot_of(F.col("txn_time"), _HOUR)
-    )
-    return lookup(stored, hours, ["card_id", "hour"], "left_semi").select("txn_id", *_USE)
+def _spans(rows: DataFrame, first: Column, last: Column) -> list[range]:
+    """The different runs of periods that `rows` reach over; the calendar bounds their number."""
+    ends = rows.select(slot_of(first, _PERIOD), slot_of(last, _PERIOD)).distinct().collect()
+    return [range(low, high + 1) for low, high in ends]
+
+
+def _of_changed_sessions(slots: DataFrame, gap: timedelta, min_size: int) -> DataFrame:
+    """The slots of sessions that have a new use and, copies included, enough rows for a burst."""
+    session = Window.partitionBy("card_id", "session_start")
+    is_wanted = F.some("has_new").over(session) & (F.sum("rows").over(session) >= min_size)
+    chained = with_session_start(slots, "card_id", gap).withColumn("is_wanted", is_wanted)
+    return chained.where("is_wanted").select("card_id", "slot", "session_start", "first_before")
 
 
-def _changed_bursts(members: DataFrame) -> DataFrame:
-    """Only sessions with a new use: the others are stored already, and may be cut off here."""
+def _bursts(members: DataFrame, min_size: int) -> DataFrame:
     return (
-        members.groupBy("card_id", F.col("session_start").alias("first_time"))
+        once_each(members, "card_id", "session_start", "txn_time", "merchant_id")
+        .groupBy("card_id", F.col("session_start").alias("first_time"))
         .agg(
             F.max("txn_time").alias("last_time"),
             F.count("*").alias("transaction_count"),
             F.count_distinct("merchant_id").alias("merchant_count"),
-            F.some("is_new").alias("is_changed"),
         )
-        .where("is_changed")
-        .drop("is_changed")
+        .where(F.col("transaction_count") >= min_size)
     )

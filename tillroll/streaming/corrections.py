@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import lenient_cents
+from tillroll.functions.money import lenient_cents, or_zero, total_dollars
 from tillroll.functions.text import place_key
 from tillroll.ingest.corrections import Ledger
 from tillroll.operators.cleaning import having
@@ -26,19 +26,13 @@ def corrected_city_totals(
     spark = transactions.sparkSession
     ledger = Ledger(spark, f"{output}/ledger")
     ledger.create(transactions.select(*_contribution()))
-    totals = Table(spark, output, key=["city"])
-    totals.replace(_city_totals(ledger.current()), Batch("transactions"))
+    totals = Table(spark, output)
+    totals.replace(spend_by(having(ledger.current(), "cents"), "city"), Batch("transactions"))
 
     def apply(changes: DataFrame, batch: Batch) -> None:
         effects = ledger.effects(changes)
-        old, new = (
-            _city_totals(effects.select(f"{side}.*").where(~F.col("is_void")))
-            for side in ("before", "after")
-        )
-        taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name != "city"})
-        cities = added_to_stored(new.unionByName(taken_back), totals, "city")
-        is_left = F.col("transaction_count") > 0
-        totals.upsert(cities.where(is_left), batch, deleted=cities.where(~is_left))
+        cities = added_to_stored(_city_changes(effects), totals, "city")
+        totals.replace(cities.where(F.col("transaction_count") > 0), batch)
         ledger.apply(effects)
 
     changes = corrections.select(*_contribution(), "changed_at", "change_id", "change_type")
@@ -53,5 +47,19 @@ def _contribution() -> list[Column]:
     ]
 
 
-def _city_totals(entries: DataFrame) -> DataFrame:
-    return spend_by(having(entries, "cents"), "city")
+def _city_changes(effects: DataFrame) -> DataFrame:
+    """Per city, what the entries after the changes add less what those before had added."""
+    sides = F.stack(F.lit(2), *[F.lit(True), "after"], *[F.lit(False), "before"])
+    is_after, cents = F.col("is_after"), F.col("entry.cents")
+    booked, taken_back = F.when(is_after, cents), F.when(~is_after, cents)
+    return (
+        effects.select(sides.alias("is_after", "entry"))
+        .where(~F.col("entry.is_void"))
+        .groupBy("entry.city")
+        .agg(
+            (F.count(booked) - F.count(taken_back)).alias("transaction_count"),
+            (or_zero(total_dollars(booked)) - or_zero(total_dollars(taken_back))).alias(
+                "total_amount"
+            ),
+        )
+    )

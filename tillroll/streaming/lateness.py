@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import or_zero, total_dollars
 from tillroll.functions.times import day_of, month_of
-from tillroll.operators.cleaning import having, with_cents
+from tillroll.operators.cleaning import having, once_each, with_cents
+from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import measured
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import added_to_stored, start
 
@@ -25,7 +27,7 @@ def daily_close(
     The late rows themselves are appended to the table `late` inside `output`.
     """
     spark = transactions.sparkSession
-    totals = Table(spark, output, key=["txn_date"])
+    totals = Table(spark, output)
     late_rows = Table(spark, f"{output}/{LATE_FOLDER}")
     delay = F.date_diff(day_of(F.col("posted_at")), day_of(F.col("txn_time")))
     is_late = F.coalesce(delay > grace_days, F.lit(False))
@@ -39,7 +41,7 @@ def daily_close(
             F.count(late).alias("late_count"),
             or_zero(total_dollars(late)).alias("late_amount"),
         )
-        totals.upsert(added_to_stored(days, totals, "txn_date"), batch)
+        totals.replace(added_to_stored(days, totals, "txn_date"), batch)
 
     return start(having(with_cents(transactions), "txn_time", "cents"), output, apply, every=every)
 
@@ -64,15 +66,14 @@ def ingest_once(
     }
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        fresh = rows.distinct().withColumns(marks)
         if table.exists():
-            fresh = materialize(fresh)
-            stored = table.read().where(_could_be_among(fresh)).select("txn_id")
-            seen = stored.join(fresh.select("txn_id"), "txn_id", "left_semi")
-            fresh = fresh.join(seen, "txn_id", "left_anti")
-        table.append(fresh.hint("rebalance", "posted_month"), batch)
+            ids = materialize(once_each(rows, "posted_month"))
+            stored = table.read().where(_could_be_among(ids)).select("txn_id")
+            seen = measured(stored.join(ids, "txn_id", "left_semi"))
+            rows = lookup(rows, seen, ["txn_id"], "left_anti")
+        table.append(rows.distinct(), batch)
 
-    return start(transactions, output, apply, every=every)
+    return start(transactions.withColumns(marks), output, apply, every=every)
 
 
 def _could_be_among(rows: DataFrame) -> Column:

@@ -65,10 +65,6 @@ def upsert_changes(
 
 
 def added_to_stored(changes: DataFrame, table: Table, key: str) -> DataFrame:
-    """The new totals of the keys in `changes`: every other column plus what `table` has for it."""
-    rows = changes.withColumn("is_changed", F.lit(True))
-    if table.exists():
-        rows = rows.unionByName(table.read(), allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in changes.columns if name != key]
-    totals = rows.groupBy(key).agg(*sums, F.some("is_changed").alias("is_changed"))
-    return totals.where("is_changed").drop("is_changed")
+    """The totals per `key` in `table`, with every other column of `changes` added to them."""
+    rows = changes.unionByName(table.read()) if table.exists() else changes
+    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.columns if name != key])
