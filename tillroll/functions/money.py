@@ -22,6 +22,8 @@ _USUAL_FORM = r"^\$-?[0-9]{1,15}\.[0-9]{2}\z"
 
 # Zeros that a decimal cast refuses (0E50) or spends minutes on (1E-99999999).
 _AWKWARD_ZERO = r"^(?:[+-]?[0.]++[eE].*|[^eE]{1,90000}+[eE]-0*+[0-9]{6,})\z"
+# Numbers so large that the cast fails the job instead of giving null (1E2147483647).
+_AWKWARD_GIANT = r"^[^eE]++[eE]\+?0*+[0-9]{6,}\z"
 
 _FINEST_SCALE = 20
 _SLIVERS_PER_CENT = 10 ** (_FINEST_SCALE - 2)
@@ -106,7 +108,7 @@ def _strict_number(amount: Column) -> Column:
 def _number(text: Column) -> Column:
     """Trimmed `text` in a form that is safe to cast, or empty if it is no decimal number."""
     number = F.regexp_extract(strip_padding(text), DECIMAL_NUMBER, 0)
-    return F.regexp_replace(number, _AWKWARD_ZERO, "0")
+    return F.regexp_replace(F.regexp_replace(number, _AWKWARD_ZERO, "0"), _AWKWARD_GIANT, "")
 
 
 def _cents(amount: Column, number: Column) -> Column:
