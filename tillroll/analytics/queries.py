@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import categories, cities, clients, estimates, geography, quality, tickets
+from tillroll.analytics import (
+    categories,
+    cities,
+    clients,
+    estimates,
+    geography,
+    merchants,
+    quality,
+    tickets,
+)
 from tillroll.sources.tables import Tables
 
 
@@ -189,6 +198,16 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.match_refunds(Tables(spark, data_dir).transactions)
 
 
+def merchant_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that report several category codes, with the usual one."""
+    return merchants.merchant_code_conflicts(Tables(spark, data_dir).transactions)
+
+
+def terminal_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each terminal message comes with each way of using the card."""
+    return merchants.terminal_error_rates(Tables(spark, data_dir).transactions)
+
+
 def approx_distinct_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients, merchants and categories per state or country."""
     return estimates.approx_distinct_by_location(Tables(spark, data_dir).transactions)

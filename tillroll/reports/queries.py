@@ -1,13 +1,13 @@
 """The reports over the exports stored in a data folder.
 
-Each writes its report file to `output`, by default a new folder in the shared scratch space,
-and returns the report's rows.
+Each report writes its file to `output`, by default a new folder in the shared scratch space,
+and returns its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.scratch import new_folder
-from tillroll.reports import catalog, run
+from tillroll.reports import catalog, reconciliation, run
 from tillroll.sources.tables import Tables
 
 
@@ -56,6 +56,11 @@ def run_all_reports(spark: SparkSession, data_dir: str, output: str = "") -> Dat
     return run.run_all_reports(_source(spark, data_dir), output or new_folder(spark))
 
 
+def reconcile_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the total per city and the city statistics differ, city by city."""
+    return reconciliation.reconcile_city_totals(Tables(spark, data_dir).lines)
+
+
 def _run(report: catalog.Report, spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return run.run_report(report, _source(spark, data_dir), output or new_folder(spark)).rows
 
