@@ -14,10 +14,13 @@ def crosscheck_sql(query: Callable) -> str | None:
     """One self-contained statement for `query`, or None if its result is not fixed."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_relations(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_relations(statement: str) -> str:
+    """`statement` together with the parsed relations that it may read."""
     shared = files("tillroll.sources") / "sql"
     relations = ",\n".join(
         f"{name} AS (\n{(shared / f'{name}.sql').read_text('utf-8')})" for name in _RELATIONS
     )
-    return f"WITH {relations}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"WITH {relations}\nSELECT * FROM (\n{statement})"

@@ -74,3 +74,6 @@ def builtin_categories(spark: SparkSession) -> DataFrame:
 def builtin_states(spark: SparkSession) -> DataFrame:
     """`US_STATES` as a table of `state_code`."""
     return spark.tvf.explode(F.lit(US_STATES)).toDF("state_code")
+
+
+BUILTIN_TABLES = {"mcc_dim": builtin_categories, "us_states": builtin_states}

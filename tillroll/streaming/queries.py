@@ -1,78 +1,68 @@
 """Backfills: each replays a table of a data folder through a streaming job to its end.
 
 The job's tables and checkpoint go to a new folder in the shared scratch space. The result is the
-job's table after the last batch.
+job's table after the last batch. `tillroll stream` runs the same jobs on a landing folder, where
+they can be stopped and resumed.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.scratch import new_folder
 from tillroll.sources.landing import replay
 from tillroll.sources.tables import Tables
 from tillroll.storage.table import Table
-from tillroll.streaming import bursts, corrections, lateness, totals
+from tillroll.streaming import catalog
 
 
 def stream_amount_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's count and total."""
-    return _drain(totals.amount_by_client, _transactions(spark, data_dir))
+    return _backfill(catalog.AMOUNT_BY_CLIENT, spark, data_dir)
 
 
 def stream_city_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and average ticket per city, from the CSV lines."""
-    return _drain(totals.city_statistics, replay(Tables(spark, data_dir), "transaction_lines"))
+    return _backfill(catalog.CITY_STATISTICS, spark, data_dir)
 
 
 def stream_chip_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per day of purchase and way of using the card."""
-    return _drain(totals.chip_usage, _transactions(spark, data_dir))
+    return _backfill(catalog.CHIP_USAGE, spark, data_dir)
 
 
 def stream_top_categories_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each US state's three most frequent categories."""
-    tables = Tables(spark, data_dir)
-    inputs = _transactions(spark, data_dir), tables.categories, tables.states
-    return _drain(totals.top_categories_by_state, *inputs)
+    return _backfill(catalog.TOP_CATEGORIES_BY_STATE, spark, data_dir)
 
 
 def stream_weekly_location_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding seven-day spend per state or country."""
-    return _drain(totals.weekly_location_spend, _transactions(spark, data_dir))
+    return _backfill(catalog.WEEKLY_LOCATION_SPEND, spark, data_dir)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's closed total, with late postings apart."""
-    return _drain(lateness.daily_close, _transactions(spark, data_dir))
+    return _backfill(catalog.DAILY_CLOSE, spark, data_dir)
 
 
 def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction once, marked if it was posted late."""
-    ingested = _drain(lateness.ingest_once, _transactions(spark, data_dir))
-    return ingested.select(
+    return _backfill(catalog.INGEST_ONCE, spark, data_dir).select(
         "txn_id", "txn_time", "client_id", "amount", "merchant_city", "mcc", "is_late"
     )
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more uses of a card, each within ten minutes of the one before."""
-    return _drain(bursts.card_bursts, _transactions(spark, data_dir))
+    return _backfill(catalog.CARD_BURSTS, spark, data_dir)
 
 
 def stream_corrected_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total per city after all corrections."""
-    tables = Tables(spark, data_dir)
-    changes = replay(tables, "transaction_corrections")
-    return _drain(corrections.corrected_city_totals, changes, tables.transactions)
-
-
-def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Tables(spark, data_dir), "card_transactions")
+    return _backfill(catalog.CORRECTED_CITY_TOTALS, spark, data_dir)
 
 
-def _drain(job: Callable[..., StreamingQuery], stream: DataFrame, *tables: DataFrame) -> DataFrame:
-    output = new_folder(stream.sparkSession)
-    job(stream, *tables, output).awaitTermination()
-    return Table(stream.sparkSession, output).read()
+def _backfill(job: catalog.StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    tables, output = Tables(spark, data_dir), new_folder(spark)
+    query = job.start(replay(tables, job.arrivals), *map(tables.read, job.tables), output)
+    query.awaitTermination()
+    return Table(spark, output).read()
