@@ -28,7 +28,7 @@ MISSING = [None, "", "NULL", "N/A"]
 ERRORS = [None, None, "", "PIN mismatch", "Limit reached, PIN mismatch,", "retry 1; retry 2"]
 IDS = [None, 0, -5, 1, 1, 1, 1, 2, 3, 2**62]
 
-# Around the ends of months, the cutoffs of the jobs and an hour that daylight saving skips.
+# Ends of months, the cutoffs of the jobs, an hour that daylight saving skips, and absurd years.
 TIMES = [
     datetime(2023, 12, 31, 23, 40),
     datetime(2024, 2, 29, 23, 40),
@@ -37,6 +37,8 @@ TIMES = [
     datetime(2024, 11, 30, 23, 40),
     datetime(2024, 12, 3, 23, 40),
     datetime(1969, 12, 31, 23, 40),
+    datetime(1000, 1, 1),
+    datetime(9999, 1, 1),
 ]
 DELAYS = [timedelta(hours=hours) for hours in (-1, 0, 0, 0, 72, 72.01, 96, 900)]
 

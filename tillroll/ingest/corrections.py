@@ -34,32 +34,34 @@ class Ledger:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply `changes`: rows with the ledger's own columns and those that identify a change."""
-        self.apply(self.effects(changes))
+        self.apply(materialize(self.effects(changes).select("after")))
 
     def effects(self, changes: DataFrame) -> DataFrame:
         """The entry `before` (null if new) and `after` each change that would take effect.
 
-        Both sides of the joins have one row per transaction, so no key is hot.
+        Both sides of the joins have one row per transaction, so no key is hot. For `after` alone,
+        only the ids and the last changes are read from the ledger.
         """
         newest_first = [F.desc("changed_at"), F.desc("change_id")]
         winners = materialize(top_k(changes, ["txn_id"], newest_first, 1))
         entries = self._table.read()
+        this_change = F.struct("changed_at", "change_id")
         touched = entries.join(winners.select("txn_id"), "txn_id", "left_semi").select(
-            "txn_id", F.struct(*entries.columns).alias("before")
+            "txn_id",
+            F.struct(*entries.columns).alias("before"),
+            this_change.alias("last_change"),
+            (F.col("origin") != "inserted").alias("was_delivered"),
         )
-        is_newer = F.struct("changed_at", "change_id") > F.struct(
-            "before.changed_at", "before.change_id"
-        )
-        origin = F.when(F.col("before.origin") != "inserted", "replaced").otherwise("inserted")
-        return materialize(
+        origin = F.when(F.col("was_delivered"), "replaced").otherwise("inserted")
+        return (
             winners.join(touched, "txn_id", "left")
-            .where(is_newer)
+            .where(F.coalesce(this_change > F.col("last_change"), F.lit(True)))
             .withColumns({"is_void": F.col("change_type") == "void", "origin": origin})
             .select("before", F.struct(*entries.columns).alias("after"))
         )
 
     def apply(self, effects: DataFrame) -> None:
-        """Commit the result of `effects`. Only the changed entries are written."""
+        """Commit stored `effects`. Only the changed entries are written."""
         if not effects.isEmpty():
             self._table.upsert(effects.select("after.*"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import shuffle_width
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: Fraction, max_size: int) -> DataFrame:
@@ -21,9 +22,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: Fraction, max_size: int)
     and `support`. Equal baskets are merged first. A basket extends only the sets already known
     to be frequent, by frequent items, and these are counted before any shuffle.
     """
-    weighted = materialize(
-        baskets.groupBy(F.sort_array("items").alias("rest")).agg(F.count("*").alias("weight"))
-    )
+    merged = baskets.groupBy(F.sort_array("items").alias("rest")).agg(F.count("*").alias("weight"))
+    # A basket is few bytes but much work, so its size must not decide the number of tasks.
+    weighted = materialize(merged.repartition(shuffle_width(baskets)))
     total = weighted.agg(F.sum("weight")).first()[0] or 1
     needed = math.ceil(total * min_support)
 

@@ -7,72 +7,63 @@ from tillroll.plans.joins import lookup, repeated_lookup
 from tillroll.plans.scratch import materialize
 from tillroll.plans.sizing import BROADCAST_LIMIT, fits
 
-# An extra node that holds the score about to be spread evenly over all real nodes.
-_POOL = ""
+# The id of an extra node that holds the score about to be spread evenly over all real nodes.
+_POOL = -1
 _STEPS_PER_WRITE = 7
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `in_weight` and `score` of every `node` of the edges (`source`, `target`, `weight`).
 
-    Node names are non-empty text, and no pair comes twice. Scores start even and add up to 1; a
-    node without outgoing edges hands its score to all nodes alike. That, and the damping, are
-    edges to and from a pool node, so an iteration is one join and one sum and needs no global
-    figure.
+    No pair may come twice. Scores start even and add up to 1; a node without outgoing edges hands
+    its score to all nodes alike. That, and the damping, are links to and from a pool node, so an
+    iteration is one join and one sum and needs no global figure.
     """
     edges = materialize(edges)
     nodes = materialize(_nodes(edges))
     links = materialize(_links(edges, nodes, damping))
     if fits(nodes, BROADCAST_LIMIT):
-        # No target has more links than there are nodes, and the sums then need no shuffle.
-        links = links.repartition("target")
-    joined_to = repeated_lookup(links, nodes, ["node"], "inner")
+        # No receiver has more links than there are nodes, and the sums then need no shuffle.
+        links = links.repartition("receiver")
+    joined_to = repeated_lookup(links, nodes, ["id"], "inner")
 
     # With everything in the pool, one extra step gives the even start.
-    scores = links.sparkSession.range(1).select(
-        F.lit(_POOL).alias("node"), F.lit(1.0).alias("score")
-    )
+    scores = links.sparkSession.range(_POOL, _POOL + 1, 1, 1).withColumn("score", F.lit(1.0))
+    received = F.sum(F.col("score") * F.col("share")).alias("score")
     for step in range(1, iterations + 2):
-        scores = (
-            joined_to(scores)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        )
+        scores = joined_to(scores).groupBy(F.col("receiver").alias("id")).agg(received)
         if step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores)
-    return nodes.join(scores, "node").select("node", "in_weight", "score")
+    return nodes.join(scores, "id").select("node", "in_weight", "score")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    weight, none = F.col("weight").cast("long"), F.lit(0).cast("long")
-    ends = F.stack(F.lit(2), *["source", weight, none], *["target", none, weight])
+    """Every node with its weights and an integer `id`, which is cheaper to join on than a name."""
+    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
+    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
     return (
-        edges.select(ends.alias("node", "out_weight", "in_weight"))
+        leaving.unionByName(arriving, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
+        .agg(*[F.coalesce(F.sum(w), F.lit(0)).alias(w) for w in ("out_weight", "in_weight")])
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that each `node` passes to each `target` in one iteration."""
-    followed = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    from_pool = nodes.select(
-        F.lit(_POOL).alias("node"),
-        F.col("node").alias("target"),
-        F.lit(1 / max(nodes.count(), 1)).alias("share"),
+    """The `share` of its score that each node `id` passes to each `receiver` in one iteration."""
+    pool = F.lit(_POOL).cast("long")
+    followed = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
+        "id", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
-    to_nodes = followed.unionByName(from_pool)
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    from_pool = nodes.select(pool, "node", even_share).toDF(*followed.columns)
 
     # Of what a node receives, the part that it will not pass along edges is booked to the pool
     # in the same iteration.
     spilled = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
-    spills = nodes.select(F.col("node").alias("target"), spilled.alias("spilled"))
-    to_pool = (
-        lookup(to_nodes, spills, ["target"])
-        .groupBy("node")
-        .agg(F.sum(F.col("share") * F.col("spilled")).alias("share"))
-        .withColumn("target", F.lit(_POOL))
+    receivers = nodes.select("node", "id", spilled).toDF("target", "receiver", "spilled")
+    to_nodes = lookup(followed.unionByName(from_pool), receivers, ["target"])
+    to_pool = to_nodes.groupBy("id", pool.alias("receiver")).agg(
+        F.sum(F.col("share") * F.col("spilled")).alias("share")
     )
-    return to_nodes.unionByName(to_pool)
+    return to_nodes.select(*to_pool.columns).unionByName(to_pool)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import materialize
-from tillroll.plans.sizing import BROADCAST_LIMIT, fits
+from tillroll.plans.sizing import BROADCAST_LIMIT, fits, shuffle_width
 
 _SALT = "_salt"
 _BUCKETS = 2**16
@@ -45,10 +45,9 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._bucket = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         load = materialize(rows.groupBy(self._bucket.alias("_bucket")).count())
         total = load.agg(F.sum("count")).first()[0] or 1
-        parts = F.ceil(F.col("count") / total * tasks)
+        parts = F.ceil(F.col("count") / total * shuffle_width(rows))
         self._parts = load.select("_bucket", parts.alias("_parts")).where(F.col("_parts") > 1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import is_local
 from tillroll.storage.files import hadoop_path
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -36,11 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and go on from a written copy.
 
     That cuts the lineage, and unlike a checkpoint the copy has a known size and can be read
-    column by column.
+    column by column. It is removed at the end of the `scratch_scope`, or else of the process.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    if _made_in_scope.get() is None:
+        system, path = hadoop_path(spark, folder)
+        system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -33,10 +33,16 @@ def parts_needed(rows: DataFrame, limit: str) -> int:
 def measured(summary: DataFrame) -> DataFrame:
     """`summary` in a form whose size can be judged.
 
-    A summary of large input counts as large until it is written, so it is written. One of
-    small input is known to be small and stays lazy.
+    One of small input is known to be small and stays lazy. One of large input counts as large
+    until it is written, so it is written, into few files: thousands of nearly empty ones would
+    make it look large again.
     """
-    return summary if fits(summary, BROADCAST_LIMIT) else materialize(summary)
+    return summary if fits(summary, BROADCAST_LIMIT) else materialize(summary.hint("rebalance"))
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _allowed_bytes(rows: DataFrame, limit: str) -> int:

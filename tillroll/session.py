@@ -21,6 +21,14 @@ def job_session(name: str) -> SparkSession:
     """The running session, or a new one. Settings of the cluster win over `DEFAULTS`."""
     if running := SparkSession.getActiveSession():
         return running
-    given = SparkContext.getOrCreate(SparkConf().setAppName(name)).getConf()
-    unset = {key: value for key, value in DEFAULTS.items() if not given.contains(key)}
+    context = SparkContext.getOrCreate(SparkConf().setAppName(name))
+    defaults = dict(DEFAULTS)
+    if is_local(context.master):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if not context.getConf().contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether Spark runs inside one process."""
+    return master.partition("[")[0] == "local"

@@ -44,4 +44,4 @@ def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
     per_batch = math.ceil(file_count / batches)
     if per_batch * (batches - 1) >= file_count:
         per_batch = max(per_batch - 1, 1)
-    return landed_rows(tables.spark, folder, table, min(per_batch, FILES_PER_BATCH))
+    return landed_rows(tables.spark, folder, table, per_batch)

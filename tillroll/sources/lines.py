@@ -83,7 +83,7 @@ def _first_lines(spark: SparkSession, path: str) -> DataFrame:
         return (batch.slice(0, 1) for batch in islice(batches, 1))
 
     text, folder = _text(file_by_file, path), new_folder(spark)
-    text.mapInArrow(first_row, text.schema).write.parquet(folder)
+    text.mapInArrow(first_row, text.schema).hint("rebalance").write.parquet(folder)
     return spark.read.schema(text.schema).parquet(folder).where(F.col("block_start") == 0)
 
 

@@ -9,6 +9,7 @@ from tillroll.functions.text import place_key
 from tillroll.ingest.corrections import Ledger
 from tillroll.operators.cleaning import having
 from tillroll.operators.spend import spend_by
+from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import added_to_stored, start
 
@@ -30,7 +31,7 @@ def corrected_city_totals(
     totals.replace(spend_by(having(ledger.current(), "cents"), "city"), Batch("transactions"))
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        effects = ledger.effects(changes)
+        effects = materialize(ledger.effects(changes))
         cities = added_to_stored(_city_changes(effects), totals, "city")
         totals.replace(cities.where(F.col("transaction_count") > 0), batch)
         ledger.apply(effects)
