@@ -75,11 +75,21 @@ def test_compacting_keeps_rows_and_batches_and_frees_the_old_folders(spark, rows
     table = Table(spark, path, partition_by=["name"])
     for number in range(3):
         table.append(rows(("a", number), ("b", number)), Batch("feed", number))
+    earlier_rows, earlier_folders = table.read().collect(), table.folders
     assert main(["table", "compact", path]) == main(["table", "unused", path]) == 0
 
-    compacted = Table(spark, path)
-    assert_rows(compacted.read(), table.read().collect())
-    assert len(compacted.read().inputFiles()) == 2
-    assert compacted.holds(Batch("feed", 2))
-    assert capsys.readouterr().out.split() == table.folders
-    assert all(Path(folder).is_dir() for folder in table.folders)
+    assert_rows(table.read(), earlier_rows)
+    assert len(table.read().inputFiles()) == 2
+    assert table.holds(Batch("feed", 2))
+    assert capsys.readouterr().out.split() == earlier_folders
+    assert all(Path(folder).is_dir() for folder in earlier_folders)
+
+
+def test_neither_another_writers_commit_nor_a_running_write_counts_as_unused(spark, rows, path):
+    watcher = Table(spark, path)
+    watcher.replace(rows(("a", 1)))
+    first = watcher.folders
+    Table(spark, path).replace(rows(("a", 2)))
+    Path(path, "data", "write=v3-running").mkdir()
+    assert watcher.unused_folders() == first
+    assert_rows(watcher.read(), [("a", 2)])

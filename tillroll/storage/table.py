@@ -61,20 +61,18 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        if version := self._latest_version():
-            self._commit = _Commit(**json.loads(files.read_text(spark, self._note(version))))
-        else:
-            self._commit = _Commit(list(key), list(partition_by), file_format, dict(options or {}))
+        self._commit = _Commit(list(key), list(partition_by), file_format, dict(options or {}))
 
     @property
     def version(self) -> int:
         """How many writes have been committed."""
-        return self._commit.version
+        return self._latest().version
 
     @property
     def folders(self) -> list[str]:
-        """Where the current files are, for tools that read them directly."""
-        return self._paths(self._commit.folders + self._commit.patches)
+        """Where the current files are. After `compact`, they are plain files for any tool."""
+        commit = self._latest()
+        return self._paths(commit.folders + commit.patches)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -82,12 +80,12 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether `batch` has been committed already."""
-        return batch is not None and batch.number <= self._commit.batches.get(batch.source, -1)
+        held = self._latest().batches
+        return batch is not None and batch.number <= held.get(batch.source, -1)
 
     def read(self) -> DataFrame:
         """The committed rows. Later writes do not change the returned frame."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
+        self._require()
         rows = self._scan(self._commit.folders, self._schema())
         if not self._commit.patches:
             return rows
@@ -98,6 +96,7 @@ class Table:
 
     def last_write(self) -> DataFrame:
         """The rows of the latest `append` or `replace`, without a look at the earlier ones."""
+        self._require()
         return self._scan(self._commit.folders[-1:], self._schema())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -129,23 +128,25 @@ class Table:
             if deleted is not None:
                 gone = deleted.select(*self._commit.key, F.lit(True).alias(_DELETED))
                 patch = patch.unionByName(gone, allowMissingColumns=True)
-            written = self._write(patch.withColumn(_VERSION, F.lit(self.version + 1).cast("long")))
+            version = F.lit(self._commit.version + 1).cast("long")
+            written = self._write(patch.withColumn(_VERSION, version))
             self._publish(batch, patches=[*self._commit.patches, written])
             if len(self._commit.patches) > MAX_PATCHES:
                 self._fold_patches()
 
     def compact(self) -> None:
-        """Rewrite the table into few, large files. Tables that streams append to need it in time."""
+        """Rewrite the table into few, large files, with all upserts worked in."""
         self.replace(self.read().hint("rebalance", *self._commit.partition_by))
 
     def unused_folders(self) -> list[str]:
-        """What earlier versions and stopped writes have left behind.
+        """What earlier versions and stopped writes have left behind, but no write in progress.
 
         The table never removes these, since it cannot know when their last reader has finished.
         """
-        used = {*self._commit.folders, *self._commit.patches}
         present = files.names(self.spark, f"{self.path}/data")
-        return self._paths([folder for folder in present if folder not in used])
+        self._require()
+        needed = (*self._commit.folders, *self._commit.patches, self._next_prefix())
+        return self._paths([folder for folder in present if not folder.startswith(needed)])
 
     def _fold_patches(self) -> None:
         """Keep reads cheap, rewriting the whole table only when much of it has changed."""
@@ -181,9 +182,12 @@ class Table:
             .select(*schema.names)
         )
 
-    def _write(self, rows: DataFrame) -> str:
+    def _next_prefix(self) -> str:
         # Named like a partition, so that one scan can cover several partitioned writes.
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        return f"write=v{self._commit.version + 1}-"
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._next_prefix() + uuid.uuid4().hex
         (
             rows.write.format(self._commit.file_format)
             .options(**self._commit.options)
@@ -193,8 +197,9 @@ class Table:
         return folder
 
     def _publish(self, batch: Batch | None, **changes) -> None:
-        batches = self._commit.batches | (dict([batch]) if batch else {})
-        commit = replace(self._commit, version=self.version + 1, batches=batches, **changes)
+        earlier = self._commit
+        batches = earlier.batches | (dict([batch]) if batch else {})
+        commit = replace(earlier, version=earlier.version + 1, batches=batches, **changes)
         draft = f"{self.path}/_commits/draft-{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(asdict(commit)))
         files.rename(self.spark, draft, self._note(commit.version))
@@ -203,15 +208,21 @@ class Table:
     def _note(self, version: int) -> str:
         return f"{self.path}/_commits/{version:012d}.json"
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found in a few probes, however many there are."""
-        version, step = 0, 1
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+
+    def _latest(self) -> _Commit:
+        """Catch up with other writers. Versions have no gaps, so a few probes find the last."""
+        version, step = self._commit.version, 1
         while step:
             if files.exists(self.spark, self._note(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return version
+        if version > self._commit.version:
+            self._commit = _Commit(**json.loads(files.read_text(self.spark, self._note(version))))
+        return self._commit
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
