@@ -35,15 +35,14 @@ def predict_missing_mcc(transactions: DataFrame, cutoff: date) -> DataFrame:
     is_training = is_early & F.col("mcc").isNotNull()
     counts = materialize(count_by(once_each(rows.where(is_training), *clues, "mcc"), *clues, "mcc"))
 
-    others = once_each(rows.where(~is_training), *clues, F.col("mcc").alias("actual_mcc"))
-    others = others.withColumn("predicted_mcc", _commonest(counts).scalar())
+    others = rows.where(~is_training).withColumn("predicted_mcc", _commonest(counts).scalar())
     for evidence in reversed(_EVIDENCE):
         others = (
             lookup(others, measured(_commonest(counts, *evidence)), evidence)
             .withColumn("predicted_mcc", F.coalesce("guess", "predicted_mcc"))
             .drop("guess")
         )
-    return others.select("txn_id", "actual_mcc", "predicted_mcc")
+    return once_each(others, F.col("mcc").alias("actual_mcc"), "predicted_mcc")
 
 
 def _commonest(counts: DataFrame, *evidence: str) -> DataFrame:

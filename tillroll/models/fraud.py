@@ -23,6 +23,7 @@ from tillroll.plans.sizing import measured
 _HOUR = timedelta(hours=1)
 
 # Feature 0 is the size of the purchase. After it, each signal is hashed into a range of its own.
+_SIGNALS = ("sign", "hour", "is_abroad", "is_online", "mcc", "way_of_use", "has_error", "haste")
 _FEATURES_PER_SIGNAL = 512
 # Shrinks the weights of rare values; it matters less the more verdicts there are.
 _PENALTY = 3.0
@@ -35,49 +36,56 @@ def fraud_scores(transactions: DataFrame, labels: DataFrame, cutoff: date) -> Da
 
     Each transaction counts once. Later labels are only passed through, as `is_fraud`.
     """
-    signals = _signals()
-    features = [
-        (1 + at * _FEATURES_PER_SIGNAL + F.pmod(F.hash(value), _FEATURES_PER_SIGNAL)).alias(name)
-        for at, (name, value) in enumerate(signals.items())
-    ]
-    size = F.coalesce(F.floor(2 * F.log1p(F.abs(F.col("cents") / 100))) / 2, F.lit(0))
-    is_later = F.col("txn_time") >= midnight(cutoff)
+    dated = having(transactions, "txn_time")
     rows = materialize(
-        normalised(with_cents(_with_earlier_use(having(transactions, "txn_time"))))
-        .select("txn_id", is_later.alias("is_later"), size.alias("size"), *features)
+        _with_haste(_own_features(dated), dated)
+        .withColumn("is_later", F.col("txn_time") >= midnight(cutoff))
+        .select("txn_id", "is_later", "size", *_SIGNALS)
         .dropDuplicates(["txn_id"])
         .join(labels, "txn_id", "left")
         .where(F.col("is_later") | F.col("is_fraud").isNotNull())
     )
-    score = _learned_score(rows.where(~F.col("is_later")), list(signals))
+    score = _learned_score(rows.where(~F.col("is_later")))
     return rows.where("is_later").select("txn_id", "is_fraud", score.alias("fraud_score"))
 
 
-def _with_earlier_use(transactions: DataFrame) -> DataFrame:
-    """Add the card's `first` use in the same hour of the clock, if that hour has several."""
-    hours = occupied_slots(having(transactions, "card_id"), "card_id", "txn_time", _HOUR)
-    busy = measured(hours.where(F.col("last") > F.col("first")).drop("last"))
-    slotted = transactions.withColumn("slot", slot_of(F.col("txn_time"), _HOUR))
-    return lookup(slotted, busy, ["card_id", "slot"])
+def _feature(signal: str, value: Column) -> Column:
+    """The number of the feature that stands for this `value` of a signal."""
+    first = 1 + _SIGNALS.index(signal) * _FEATURES_PER_SIGNAL
+    return (first + F.pmod(F.hash(value), _FEATURES_PER_SIGNAL)).alias(signal)
+
+
+def _own_features(transactions: DataFrame) -> DataFrame:
+    """What a row says about itself. From here on no text is carried along."""
+    size = F.floor(2 * F.log1p(F.abs(F.col("cents") / 100))) / 2
+    return normalised(with_cents(transactions)).select(
+        "txn_id",
+        "txn_time",
+        "card_id",
+        F.coalesce(size, F.lit(0)).alias("size"),
+        _feature("sign", F.sign("cents")),
+        _feature("hour", F.hour("txn_time")),
+        _feature("is_abroad", F.length("location") > 2),
+        _feature("is_online", F.col("city") == ONLINE),
+        _feature("mcc", F.col("mcc")),
+        _feature("way_of_use", transaction_type(F.col("use_chip"))),
+        _feature("has_error", ~is_blank(F.col("error_text"))),
+    )
 
 
-def _signals() -> dict[str, Column]:
-    seconds_since_first = (F.col("txn_time") - F.col("first")).cast("long")
-    return {
-        "sign": F.sign("cents"),
-        "hour": F.hour("txn_time"),
-        "haste": F.ceil(F.log1p(F.coalesce(seconds_since_first, F.lit(0)))),
-        "names_country": F.length("location") > 2,
-        "category": F.col("mcc"),
-        "is_online": F.col("city") == ONLINE,
-        "transaction_type": transaction_type(F.col("use_chip")),
-        "has_error": ~is_blank(F.col("error_text")),
-    }
+def _with_haste(rows: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add how soon each row came after the first of its card's `uses` in that hour of the day."""
+    hours = occupied_slots(having(uses, "card_id"), "card_id", "txn_time", _HOUR)
+    busy = measured(hours.where(F.col("last") > F.col("first")).drop("last"))
+    slotted = rows.withColumn("slot", slot_of(F.col("txn_time"), _HOUR))
+    seconds = F.coalesce((F.col("txn_time") - F.col("first")).cast("long"), F.lit(0))
+    haste = _feature("haste", F.ceil(F.log1p(seconds)))
+    return lookup(slotted, busy, ["card_id", "slot"]).select("*", haste)
 
 
-def _learned_score(reviewed: DataFrame, signals: list[str]) -> Column:
+def _learned_score(reviewed: DataFrame) -> Column:
     label = (F.col("is_fraud") == 1).cast("double").alias("label")
-    cases = materialize(reviewed.groupBy("size", *signals, label).count())
+    cases = materialize(reviewed.groupBy("size", *_SIGNALS, label).count())
     case_count, verdicts, frauds = cases.agg(
         F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label"))
     ).first()
@@ -86,22 +94,22 @@ def _learned_score(reviewed: DataFrame, signals: list[str]) -> Column:
         return F.lit(1.0 if frauds else 0.0)
 
     vector = sparse_vector(
-        1 + len(signals) * _FEATURES_PER_SIGNAL,
-        F.array(F.lit(0), *signals),
-        F.array("size", *[F.lit(1.0)] * len(signals)),
+        1 + len(_SIGNALS) * _FEATURES_PER_SIGNAL,
+        F.array(F.lit(0), *_SIGNALS),
+        F.array("size", *[F.lit(1.0)] * len(_SIGNALS)),
     )
     learner = LogisticRegression(
         weightCol="count", regParam=_PENALTY / verdicts, standardization=False, maxIter=40, tol=1e-4
     )
     training = in_fixed_order(cases, case_count, *cases.columns).withColumn("features", vector)
-    return _probability(learner.fit(training), signals)
+    return _probability(learner.fit(training))
 
 
-def _probability(model: LogisticRegressionModel, signals: list[str]) -> Column:
+def _probability(model: LogisticRegressionModel) -> Column:
     # As text the weights reach the JVM in one call, where they are folded into a constant.
     text = " ".join(map(str, model.coefficients.toArray()))
     weights = F.split(F.lit(text), " ").cast("array<double>")
     log_odds = model.intercept + weights[0] * F.col("size")
-    for name in signals:
+    for name in _SIGNALS:
         log_odds += weights[F.col(name)]
     return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS)

@@ -20,7 +20,7 @@ class Matrix:
     """A bounded number of sparse vectors, laid out densely over the features that they use."""
 
     def __init__(self, vectors: pd.DataFrame):
-        self._features = pd.Index(vectors["features"].explode().unique())
+        self._features = pd.Index(sorted(set().union(*vectors["features"])))
         self._rows, self._squares = self._dense(vectors)
 
     def cosines(self, others: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import shuffle_width
 
 _SLICE = "_slice"
 
@@ -47,8 +48,7 @@ def running_totals(
         running = F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
         overall = F.coalesce(f"_all_{name}", F.sum(name).over(whole))
         totals += [running.alias(f"running_{name}"), overall.alias(f"overall_{name}")]
-    joined = sliced.join(F.broadcast(spanning), [*keys, _SLICE], "left")
-    return joined.select(*rows.columns, *totals)
+    return _rejoined(sliced, spanning, keys).select(*rows.columns, *totals)
 
 
 def with_previous(
@@ -80,7 +80,7 @@ def with_previous(
         Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     previous = F.coalesce(F.last(column, ignorenulls=True).over(earlier_rows), "_carried")
-    joined = sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
+    joined = _rejoined(sliced, carried, keys)
     return joined.select(*rows.columns, previous.alias(f"previous_{column}"))
 
 
@@ -111,3 +111,9 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     """Spark draws new range bounds on every run, so the slices are fixed by writing them."""
     ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _rejoined(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each slice in a task of its own, joined to a `summary` of at most two rows per slice."""
+    placed = sliced.repartitionById(shuffle_width(sliced), _SLICE)
+    return placed.join(F.broadcast(summary), [*keys, _SLICE], "left")

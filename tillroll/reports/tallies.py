@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import EXPORT_FIELDS, export_field
 from tillroll.operators.cleaning import data_lines
+from tillroll.plans.evaluation import with_column_once
 from tillroll.plans.scratch import materialize
 
 
@@ -51,7 +52,8 @@ def take_tallies(lines: DataFrame, tallies: Sequence[Tally], strict: bool) -> li
     fields = {name: export_field(F.col("fields"), name) for name in EXPORT_FIELDS}
     rows = data_lines(lines).withColumns(fields)
     for name, reading in ChainMap(*[tally.readings for tally in tallies]).items():
-        rows = rows.withColumn(name, reading)
+        # In one projection, all readings together would be too much code for the JVM to compile.
+        rows = with_column_once(rows, name, reading)
     if strict:
         rows = _checked(rows, ChainMap(*[tally.checks for tally in tallies]))
     measures = ChainMap(*[tally.measures for tally in tallies])

@@ -35,12 +35,12 @@ def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
     into more, split by split and without a shuffle.
     """
     rows, folder = tables.read(table), tables.path(table)
-    if len(rows.inputFiles()) < batches:
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
         folder = new_folder(tables.spark)
         rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = tables.spark.read.schema(rows.schema).parquet(folder)
-    file_count = len(rows.inputFiles())
+        file_count = len(tables.spark.read.schema(rows.schema).parquet(folder).inputFiles())
     per_batch = math.ceil(file_count / batches)
     if per_batch * (batches - 1) >= file_count:
         per_batch = max(per_batch - 1, 1)

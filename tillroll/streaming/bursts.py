@@ -33,23 +33,16 @@ def card_bursts(
     spark = transactions.sparkSession
     bursts = Table(spark, output, key=["card_id", "first_time"])
     uses = Table(spark, f"{output}/uses", partition_by=["period"])
-    time = F.col("txn_time")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         uses.append(rows.withColumn("batch", F.lit(batch.number)), batch)
         new = nearby = uses.last_write()
+        slots = _slots(new, batch, gap)
         if bursts.exists():
             periods = _periods_to_reopen(new, bursts.read(), gap * max(min_size - 1, 1))
             nearby = uses.read().where(F.col("period").isin(periods))
-
-        is_new = F.col("batch") == batch.number
-        measures = (
-            F.count("*").alias("rows"),
-            F.some(is_new).alias("has_new"),
-            F.min(F.when(~is_new, time)).alias("first_before"),
-        )
-        slots = occupied_slots(nearby, "card_id", "txn_time", gap, *measures)
-        slots = slots.join(new.select("card_id").distinct(), "card_id", "left_semi")
+            cards = new.select("card_id").distinct()
+            slots = _slots(nearby, batch, gap).join(cards, "card_id", "left_semi")
         changed = materialize(_of_changed_sessions(slots, gap, min_size))
 
         # A stored burst that starts inside a session has become part of it.
@@ -60,8 +53,10 @@ def card_bursts(
             deleted=absorbed.withColumnRenamed("first_before", "first_time"),
         )
 
-    used = having(transactions, "card_id", "txn_time").select(
-        "txn_id", "card_id", "txn_time", "merchant_id", slot_of(time, _PERIOD).alias("period")
+    used = (
+        having(transactions, "card_id", "txn_time")
+        .select("txn_id", "card_id", "txn_time", "merchant_id")
+        .withColumn("period", slot_of(F.col("txn_time"), _PERIOD))
     )
     return start(used, output, apply, every=every)
 
@@ -84,6 +79,17 @@ def _spans(rows: DataFrame, first: Column, last: Column) -> list[range]:
     return [range(low, high + 1) for low, high in ends]
 
 
+def _slots(uses: DataFrame, batch: Batch, gap: timedelta) -> DataFrame:
+    """Each card's occupied slots, with what `batch` added and when their earlier uses began."""
+    is_new = F.col("batch") == batch.number
+    measures = (
+        F.count("*").alias("rows"),
+        F.some(is_new).alias("has_new"),
+        F.min(F.when(~is_new, F.col("txn_time"))).alias("first_before"),
+    )
+    return occupied_slots(uses, "card_id", "txn_time", gap, *measures)
+
+
 def _of_changed_sessions(slots: DataFrame, gap: timedelta, min_size: int) -> DataFrame:
     """The slots of sessions that have a new use and, copies included, enough rows for a burst."""
     session = Window.partitionBy("card_id", "session_start")
