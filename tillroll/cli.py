@@ -4,12 +4,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES
 from tillroll.ingest import audit
+from tillroll.ingest.corrections import Ledger
+from tillroll.ingest.increments import StoredCityStatistics
 from tillroll.ingest.load import LoadedExports
 from tillroll.plans.scratch import scratch_scope
 from tillroll.reports.catalog import REPORTS
@@ -18,8 +22,9 @@ from tillroll.session import job_session
 from tillroll.sources.landing import FILES_PER_BATCH, landed_lines, landed_rows
 from tillroll.sources.lines import read_lines, read_numbered_lines
 from tillroll.sources.lookups import BUILTIN_TABLES
-from tillroll.sources.tables import Tables
-from tillroll.storage.table import Table, store
+from tillroll.sources.tables import SCHEMAS, Tables
+from tillroll.storage import files
+from tillroll.storage.table import Batch, Table, store
 from tillroll.streaming.catalog import STREAM_JOBS
 
 _REPORTS = {report.name: report for report in REPORTS}
@@ -29,7 +34,10 @@ _LOOKUPS = "data folder with the stored tables; without it, built-in categories
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, 1 on failure and 2 for wrong usage."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.cutoff and not _takes(QUERIES[args.name], "cutoff"):
+        parser.error(f"{args.name} has no cutoff")
     spark = job_session(f"tillroll {args.command} {getattr(args, 'name', '')}".strip())
     try:
         with scratch_scope(spark):
@@ -68,10 +76,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     LoadedExports(spark, args.output).load(read_numbered_lines(spark, args.input))
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery of Parquet files into a table. Merging it again changes nothing."""
+
+    def delivered(table: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[table]).parquet(args.input)
+
+    if args.name == "corrections":
+        Ledger(spark, args.table).merge(delivered("transaction_corrections"))
+    else:
+        delivery = Batch(files.full_name(spark, args.input))
+        StoredCityStatistics(spark, args.table).merge(delivered("card_transactions"), delivery)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a data folder and show its first rows."""
     query = QUERIES[args.name]
-    if "output" in inspect.signature(query).parameters:
+    if args.cutoff:
+        query = partial(query, cutoff=args.cutoff)
+    if _takes(query, "output"):
         rows = query(spark, args.data_dir, output=args.output)
     else:
         rows = query(spark, args.data_dir)
@@ -141,9 +164,18 @@ def _parser() -> argparse.ArgumentParser:
         exports.add_argument("input", help=_CSV_INPUT)
         exports.add_argument("output", help="folder for the result")
 
+    targets = {
+        "corrections": "Changes, into the ledger that the query upsert_corrections stored.",
+        "city_statistics": "New transactions; each delivery needs a path of its own.",
+    }
+    merge = command("merge", _merge, targets)
+    merge.add_argument("input", help="Parquet file or folder")
+    merge.add_argument("table", help="folder of the table")
+
     query = command("query", _query, {name: _summary(run) for name, run in QUERIES.items()})
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")
     query.add_argument("output", nargs="?", default="", help="folder in which to keep the result")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="first day after the history")
 
     purposes = {name: _summary(job.start) for name, job in STREAM_JOBS.items()}
     stream = command("stream", _stream, purposes)
@@ -164,3 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
+
+
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters

@@ -11,6 +11,11 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return system, system.makeQualified(path)
 
 
+def full_name(spark: SparkSession, location: str) -> str:
+    """One spelling for all ways of writing `location`."""
+    return hadoop_path(spark, location)[1].toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     system, path = hadoop_path(spark, location)
