@@ -43,8 +43,8 @@ TIMES = [
 DELAYS = [timedelta(hours=hours) for hours in (-1, 0, 0, 0, 72, 72.01, 96, 900)]
 
 
-def write_odd_tables(folder: Path) -> Path:
-    chance = random.Random(7)
+def write_odd_tables(folder: Path, seed: int = 7) -> Path:
+    chance = random.Random(seed)
     rows = [_details(chance) | {"txn_id": 2**33 + number} for number in range(900)]
     rows[0]["merchant_city"] = "Two\nlines\r\nand a\rreturn"
     changes = [
@@ -102,7 +102,7 @@ def _lines(chance: random.Random) -> list[tuple[str, int, str]]:
         "wider.csv": [f"{HEADER},error_text", *[line() for _ in range(200)] * 2],
         "header_only.csv": [HEADER],
         "no_header.csv": [csv_line(1), csv_line(2), csv_line(1)],
-        "reordered.csv": ['merchant_city,"amount",amount', "Alton,$1.005,9", ",2,9", "Bare,,9", "x"],
+        "reordered.csv": ['merchant_city,"amount",amount', "Alt,$1.005,9", ",2,9", "Bare,,9", "x"],
         "blank_header.csv": ["", "", " ", csv_line(3)],
     }
     numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]

@@ -10,6 +10,8 @@ from tests.support import assert_rows, database, write_tables
 from tillroll.catalog import QUERIES
 from tillroll.crosscheck import crosscheck_sql
 
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 pytestmark = pytest.mark.parametrize(
     "name", [name for name, query in QUERIES.items() if crosscheck_sql(query)]
 )
@@ -28,7 +30,8 @@ def empty_tables(tmp_path_factory):
 def assert_agrees(spark: SparkSession, name: str, folder: Path) -> None:
     actual = QUERIES[name](spark, str(folder))
     expected = database(folder).execute(crosscheck_sql(QUERIES[name]))
-    assert actual.columns == [column[0] for column in expected.description]
+    types = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
+    assert actual.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in types]
     assert_rows(actual, expected.fetchall())
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, database, transactions, txn
 from tillroll.analytics import estimates, queries
-from tillroll.crosscheck import with_relations
+from tillroll.crosscheck import crosscheck_sql
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -16,30 +16,25 @@ def folder(request, data_root, tmp_path):
     return data_root / "sf0.1" if request.param == "sample" else write_odd_tables(tmp_path)
 
 
-def exactly(folder, statement: str) -> list[tuple]:
-    return database(folder).execute(with_relations(statement)).fetchall()
+def estimated_and_exact(spark, folder, query, statement: str) -> tuple[list, list]:
+    exact = database(folder).execute(crosscheck_sql(query, statement)).fetchall()
+    return sorted(query(spark, str(folder)).collect()), sorted(exact)
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    truth = exactly(
-        folder,
-        """SELECT location, count(*), count(DISTINCT client_id), count(DISTINCT merchant_id),
-            count(DISTINCT mcc) FROM txns WHERE location IS NOT NULL GROUP BY 1""",
+    result, truth = estimated_and_exact(
+        spark, folder, queries.approx_distinct_by_location, "exact_distinct_by_location"
     )
-    result = queries.approx_distinct_by_location(spark, str(folder)).collect()
-    for estimated, exact in zip(sorted(result), sorted(truth), strict=True):
+    for estimated, exact in zip(result, truth, strict=True):
         assert estimated[:2] == exact[:2]
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    truth = exactly(
-        folder,
-        """SELECT mcc, list(dollars ORDER BY dollars) FROM txns
-        WHERE mcc IS NOT NULL AND cents > 0 GROUP BY 1""",
+    result, truth = estimated_and_exact(
+        spark, folder, queries.approx_ticket_quantiles, "sorted_tickets_by_category"
     )
-    result = queries.approx_ticket_quantiles(spark, str(folder)).collect()
-    for row, (mcc, amounts) in zip(sorted(result), sorted(truth), strict=True):
+    for row, (mcc, amounts) in zip(result, truth, strict=True):
         assert row[:2] == (mcc, len(amounts))
         for estimate, per_mille in zip(row[2:], (500, 900, 990), strict=True):
             low = max((per_mille - 5) * len(amounts) // 1000, 1)
@@ -47,23 +42,11 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
             assert amounts[low - 1] <= estimate <= amounts[high - 1]
 
 
-def test_heavy_pairs_are_all_found_with_their_exact_counts(spark, folder):
-    truth = exactly(
-        folder,
-        """SELECT city, code, count(*), sum(count(*)) OVER () AS n FROM txns
-        GROUP BY city, code QUALIFY 1000 * count(*) >= n""",
-    )
-    assert_rows(queries.approx_heavy_city_categories(spark, str(folder)), truth)
-
-
 def test_a_sample_covers_every_location_and_its_weights_add_up(spark, folder):
-    population = exactly(
-        folder,
-        """SELECT DISTINCT txn_id, location, raw.txn_time, raw.amount, raw.mcc
-        FROM txns JOIN card_transactions AS raw USING (txn_id) WHERE location IS NOT NULL""",
+    sample, population = estimated_and_exact(
+        spark, folder, queries.sample_by_location, "sample_population"
     )
     sizes = Counter(row[1] for row in population)
-    sample = queries.sample_by_location(spark, str(folder)).collect()
     drawn = Counter(row.location for row in sample)
     assert len({row[:-1] for row in sample} & set(population)) == len(sample)
     assert drawn == {location: min(size, 100) for location, size in sizes.items()}

@@ -16,6 +16,7 @@ from tests.support import (
     transactions,
     txn,
     write_export,
+    write_rows,
     write_tables,
 )
 from tillroll.cli import main
@@ -24,7 +25,7 @@ from tillroll.ingest.corrections import Ledger
 from tillroll.ingest.increments import StoredCityStatistics
 from tillroll.ingest.load import LoadedExports
 from tillroll.sources.tables import SCHEMAS
-from tillroll.storage.table import Batch, Table
+from tillroll.storage.table import Table
 
 
 def subfolders(table: Table) -> set[str]:
@@ -58,7 +59,7 @@ def test_an_audit_stores_its_findings(spark, tmp_path):
     export = write_export(tmp_path / "a.csv", HEADER, csv_line(1), "", csv_line(1))
     assert main(["audit", str(export), str(tmp_path / "out")]) == 0
     files, columns, rejected = (
-        Table(spark, str(tmp_path / "out" / name)).read() for name in ("files", "columns", "rejected")
+        Table(spark, f"{tmp_path}/out/{name}").read() for name in ("files", "columns", "rejected")
     )
     assert_rows(files.select("line_count", "blank_lines", "repeated_lines"), [(4, 1, 1)])
     assert dict(columns.select("column_name", "inferred_type").collect())["txn_time"] == "timestamp"
@@ -80,7 +81,7 @@ def test_an_analysis_is_kept_as_parquet(spark, tmp_path):
 
 def test_an_export_keeps_all_text_and_replaces_the_earlier_one(spark, tmp_path):
     # Made up to break a careless CSV writer or folder name.
-    texts = [" a ", 'b"c', '"', "d,e", "f\ng", "h\r\ni", "j\r", "k\\", '\\"', "#l", "é𝒜", "\x00m"]
+    texts = [" a ", 'b"c', '"', "d,e", "f\ng", "h\r\ni", "j\r", "k\\", '\\"', "#é𝒜", "\x00m"]
     places = ["CA", "a/b", "A_B", "..", "007", "é" * 300, None]
     rows = [
         txn(n, merchant_city=text, error_text=text, merchant_state=places[n % len(places)])
@@ -127,15 +128,16 @@ DELIVERIES = [
 
 @pytest.mark.parametrize("deliveries", list(permutations(DELIVERIES)))
 def test_corrections_depend_neither_on_order_nor_on_repeats(spark, tmp_path, deliveries):
-    ledger = Ledger(spark, str(tmp_path))
-    ledger.create(transactions(spark, [txn(1), txn(2), txn(3), txn(3)]))
-    first, second = (frame(spark, SCHEMAS["transaction_corrections"], rows) for rows in deliveries)
-    ledger.merge(first)
-    ledger.merge(second)
-    version = Table(spark, str(tmp_path)).version
-    ledger.merge(first)
+    def merge(changes: list[dict]) -> int:
+        write_rows(tmp_path / "changes.parquet", "transaction_corrections", changes)
+        assert main(["merge", "corrections", str(tmp_path / "changes.parquet"), path]) == 0
+        return Table(spark, path).version
 
-    assert Table(spark, str(tmp_path)).version == version
+    path = str(tmp_path / "ledger")
+    ledger = Ledger(spark, path)
+    ledger.create(transactions(spark, [txn(1), txn(2), txn(3), txn(3)]))
+    first, second = deliveries
+    assert merge(first) < merge(second) == merge(first)
     assert_rows(
         ledger.current().select("txn_id", "amount", "origin"),
         [(1, None, "replaced"), (3, "$1.00", "original"), (4, "$4.00", "inserted")],
@@ -143,16 +145,18 @@ def test_corrections_depend_neither_on_order_nor_on_repeats(spark, tmp_path, del
 
 
 def test_an_increment_is_merged_once(spark, tmp_path):
-    def merge(number: int, *cities: str) -> None:
-        rows = transactions(spark, [txn(n, merchant_city=city) for n, city in enumerate(cities)])
-        StoredCityStatistics(spark, str(tmp_path)).merge(rows, Batch("nightly", number))
-
-    merge(0, "Old", "Both")
-    merge(1, "both", "New")
-    merge(1, "both", "New")
+    def merge(delivery: str) -> None:
+        assert main(["merge", "city_statistics", f"{tmp_path}/{delivery}", path]) == 0
+
+    path = str(tmp_path / "statistics")
+    for day, cities in {"monday": ["Old", "Both"], "tuesday": ["both", "New"]}.items():
+        rows = [txn(n, merchant_city=city) for n, city in enumerate(cities)]
+        write_rows(tmp_path / day / "rows.parquet", "card_transactions", rows)
+        merge(day)
+    merge("./tuesday/")
     one = Decimal("1.00")
     assert_rows(
-        StoredCityStatistics(spark, str(tmp_path)).read(),
+        StoredCityStatistics(spark, path).read(),
         [
             ("OLD", 1, one, one, "unchanged"),
             ("BOTH", 2, 2 * one, one, "updated"),

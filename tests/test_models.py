@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, database, frame, transactions, txn, write_tables
-from tillroll.crosscheck import with_relations
+from tillroll.cli import main
+from tillroll.crosscheck import crosscheck_sql, with_relations
 from tillroll.functions.times import midnight
 from tillroll.models import category_codes, forecast, fraud, queries, recommendations, segments
 from tillroll.sources.tables import SCHEMAS, Tables
@@ -17,35 +18,15 @@ from tillroll.sources.tables import SCHEMAS, Tables
 CUTOFF = queries.TRAINING_CUTOFF
 LATER = datetime(2024, 8, 1)
 
-# Per model: the columns that are not up to it, and SQL for them.
-FIXED_PARTS = {
-    queries.client_segments: """
-        SELECT client_id, count(*) AS transaction_count FROM txns
-        WHERE client_id IS NOT NULL AND mcc IS NOT NULL GROUP BY 1 HAVING count(*) >= 10""",
-    queries.predict_missing_mcc: """
-        SELECT DISTINCT txn_id, mcc AS actual_mcc FROM txns
-        WHERE (mcc IS NOT NULL AND txn_time < '2024-07-01') IS NOT TRUE""",
-    queries.fraud_scores: """
-        SELECT DISTINCT txn_id, is_fraud FROM txns LEFT JOIN fraud_labels USING (txn_id)
-        WHERE txn_time >= '2024-07-01'""",
-    queries.recommend_categories: """
-        WITH used AS (
-            SELECT DISTINCT client_id, code FROM txns
-            WHERE client_id IS NOT NULL AND txn_time < '2024-07-01'
-                AND code IN (SELECT mcc FROM mcc_dim)
-        )
-        SELECT client_id, unnest(generate_series(
-            1, least(3, (SELECT count(DISTINCT code) FROM used) - count(*))
-        )) AS pick_rank FROM used GROUP BY 1""",
-    queries.forecast_state_volume: """
-        SELECT state, days.txn_date, count(txn_id) AS actual_count
-        FROM (
-            SELECT location AS state, DATE '2024-12-04' + unnest(range(28))::INT AS txn_date
-            FROM txns WHERE is_domestic AND txn_time < '2024-12-04' GROUP BY 1
-        ) AS days
-        LEFT JOIN txns ON location = state AND txns.txn_date = days.txn_date GROUP BY 1, 2""",
+# Per model, the statement of the rows for which it must have an answer.
+ROWS_TO_ANSWER = {
+    queries.client_segments: "clients_to_segment",
+    queries.predict_missing_mcc: "transactions_to_code",
+    queries.fraud_scores: "transactions_to_score",
+    queries.recommend_categories: "picks_to_make",
+    queries.forecast_state_volume: "days_to_forecast",
 }
-every_model = pytest.mark.parametrize("model", FIXED_PARTS, ids=lambda model: model.__name__)
+every_model = pytest.mark.parametrize("model", ROWS_TO_ANSWER, ids=lambda model: model.__name__)
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -53,14 +34,14 @@ def folder(request, data_root):
     return data_root / request.param
 
 
-def exactly(folder, statement: str) -> pd.DataFrame:
+def fetch(folder, statement: str) -> pd.DataFrame:
     return database(folder).execute(with_relations(statement)).df()
 
 
 @every_model
 def test_odd_rows_all_get_an_answer(spark, as_if_large, tmp_path, model):
     result = model(spark, str(write_odd_tables(tmp_path)))
-    expected = database(tmp_path).sql(with_relations(FIXED_PARTS[model]))
+    expected = database(tmp_path).sql(crosscheck_sql(model, ROWS_TO_ANSWER[model]))
     answered = result.dropna(subset=result.columns[-1]).select(*expected.columns)
     assert_rows(answered, expected.fetchall())
 
@@ -82,7 +63,7 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, folder):
         return distances(labels).min(axis=0).sum()
 
     result = queries.client_segments(spark, str(folder)).toPandas()
-    uses = exactly(folder, "SELECT client_id, mcc FROM txns")
+    uses = fetch(folder, "SELECT client_id, mcc FROM txns")
     shares = pd.crosstab(uses.client_id, uses.mcc, normalize="index")
     points, own = shares.loc[result.client_id].to_numpy(), result.segment.to_numpy()
     assert set(own) == set(range(6))
@@ -99,7 +80,7 @@ def test_six_different_mixes_fill_all_six_segments(spark):
 
 def test_predicted_codes_beat_the_commonest_code_by_far(spark, folder):
     coded = queries.predict_missing_mcc(spark, str(folder)).toPandas().dropna(subset="actual_mcc")
-    seen = exactly(folder, "SELECT mcc FROM txns WHERE txn_time < '2024-07-01'").mcc
+    seen = fetch(folder, "SELECT mcc FROM txns WHERE txn_time < '2024-07-01'").mcc
     assert set(coded.predicted_mcc) <= set(seen.dropna())
     baseline = (coded.actual_mcc == seen.mode()[0]).mean()
     assert (coded.actual_mcc == coded.predicted_mcc).mean() >= baseline + 0.2
@@ -111,6 +92,15 @@ def test_later_codes_teach_nothing(spark):
     assert_rows(predicted, [(n, "5411", "5812") for n in range(2, 6)])
 
 
+def test_the_cutoff_can_be_moved_on_the_command_line(spark, tmp_path):
+    rows = [txn(1, txn_time=datetime(2024, 1, 1), mcc="5411"), txn(2)]
+    folders = [str(write_tables(tmp_path, card_transactions=rows)), str(tmp_path / "out")]
+    assert main(["query", "predict_missing_mcc", *folders, "--cutoff", "2024-02-01"]) == 0
+    assert_rows(spark.read.parquet(folders[1]), [(2, "5812", "5411")])
+    with pytest.raises(SystemExit):
+        main(["query", "top_clients", *folders, "--cutoff", "2024-02-01"])
+
+
 def test_fraud_scores_rank_later_frauds_high(spark, folder):
     scored = queries.fraud_scores(spark, str(folder)).toPandas()
     assert scored.fraud_score.between(0, 1).all()
@@ -132,7 +122,7 @@ def test_later_labels_change_no_score(spark, data_root):
 
 def test_recommendations_are_new_and_beat_the_most_popular_codes(spark, data_root):
     folder = data_root / "sf0.1"
-    uses = exactly(
+    uses = fetch(
         folder,
         """SELECT DISTINCT client_id, mcc, txn_time < '2024-07-01' AS is_early
         FROM txns JOIN mcc_dim USING (mcc) WHERE client_id IS NOT NULL AND txn_time IS NOT NULL""",
@@ -141,7 +131,7 @@ def test_recommendations_are_new_and_beat_the_most_popular_codes(spark, data_roo
         set(zip(part.client_id, part.mcc, strict=True))
         for part in (uses[uses.is_early], uses[~uses.is_early])
     )
-    by_clients = uses[uses.is_early].groupby("mcc").size().sort_values(ascending=False, kind="stable")
+    by_clients = (-uses[uses.is_early].groupby("mcc").size()).sort_values(kind="stable")
     popular = {
         (client, code)
         for client in {client for client, _ in early}
@@ -165,7 +155,7 @@ def test_only_codes_that_others_used_in_time_are_recommended(spark):
 
 def test_forecasts_beat_repeating_the_last_week(spark, folder):
     result = queries.forecast_state_volume(spark, str(folder)).toPandas()
-    last_week = exactly(
+    last_week = fetch(
         folder,
         """SELECT location, isodow(txn_date) AS weekday FROM txns
         WHERE txn_date BETWEEN '2024-11-27' AND '2024-12-03'""",

@@ -48,7 +48,8 @@ def test_cents_are_exact_or_null(spark, configure, amount_texts, read, ignored,
 
 
 def test_exponents_beyond_any_integer_neither_fail_nor_hang(spark):
-    expected = {"1E-99999999999": 0, "0E99999999999": 0, "1E99999999999": None, "1E2147483647": None}
+    zeros, giants = ["1E-99999999999", "0E99999999999"], ["1E99999999999", "1E2147483647"]
+    expected = dict.fromkeys(zeros, 0) | dict.fromkeys(giants)
     assert evaluate(spark, money.lenient_cents, list(expected)) == expected
 
 
@@ -71,8 +72,8 @@ def test_unrounded_totals_round_once_at_the_end(spark):
         ("92233720368547758.074",) * 3: "276701161105643274.22",
     }
     rows = [(case, amount) for case, amounts in enumerate(cases) for amount in amounts]
-    amount = F.col("amount")
-    total = money.unrounded_total_dollars(money.strict_cents(amount), money.rounding_slivers(amount))
+    cents, slivers = money.strict_cents(F.col("amount")), money.rounding_slivers(F.col("amount"))
+    total = money.unrounded_total_dollars(cents, slivers)
     totals = frame(spark, "id int, amount string", rows).groupBy("id").agg(total)
     assert dict(totals.collect()) == dict(enumerate(map(Decimal, cases.values())))
 

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, pairwise
 from operator import itemgetter
 from statistics import mean, pvariance
 
@@ -99,7 +99,7 @@ def components_of(labels) -> set[frozenset]:
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain, star = range(400), range(1000, 1400)
-    edges = [*zip(chain, chain[1:], strict=False), *[(n, star[7]) for n in star], (-1, -2), (-2, -1)]
+    edges = [*pairwise(chain), *[(n, star[7]) for n in star], (-1, -2), (-2, -1)]
     labels = connected_components(frame(spark, "a int, b int", edges)).collect()
     assert components_of(labels) == {frozenset(chain), frozenset(star), frozenset([-1, -2])}
 
@@ -169,7 +169,7 @@ def test_pagerank_with_a_hub_and_dead_ends(spark, chance):
 def test_item_sets_are_those_that_all_subsets_give(spark, chance):
     baskets = [sorted(set(chance.choices("aaabbbccdefghij", k=6))) for _ in range(199)]
     baskets.append([*"abcdefghij", *map(str, range(20))])
-    counts = Counter(s for items in baskets for size in (2, 3, 4) for s in combinations(items, size))
+    counts = Counter(s for items in baskets for n in (2, 3, 4) for s in combinations(items, n))
     rows = frame(spark, "items array<string>", [(items[::-1],) for items in baskets])
     assert_rows(
         frequent_itemsets(rows, Fraction(7, 100), 4),
@@ -179,5 +179,5 @@ def test_item_sets_are_those_that_all_subsets_give(spark, chance):
 
 def test_heavy_hitters_begin_exactly_at_their_share(spark):
     keys = ["hot"] * 400 + ["at"] * 10 + ["below"] * 9 + [f"rare {n}" for n in range(581)]
-    rows = frame(spark, "key string", zip(keys))
-    assert_rows(heavy_hitters(rows, ["key"], Fraction(1, 100)), [("hot", 400, 1000), ("at", 10, 1000)])
+    heavy = heavy_hitters(frame(spark, "key string", zip(keys)), ["key"], Fraction(1, 100))
+    assert_rows(heavy, [("hot", 400, 1000), ("at", 10, 1000)])

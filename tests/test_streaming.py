@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import HEADER, NOON, assert_rows, csv_line, database, txn, write_export, write_rows
+from tests.support import (
+    HEADER,
+    NOON,
+    assert_rows,
+    csv_line,
+    database,
+    txn,
+    write_export,
+    write_rows,
+)
 from tillroll.catalog import QUERIES
 from tillroll.cli import main
 from tillroll.crosscheck import crosscheck_sql

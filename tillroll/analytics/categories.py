@@ -141,7 +141,9 @@ def category_rank_changes(transactions: DataFrame, states: DataFrame, k: int = 3
         category_ranks(counts, "state", "month_start")
         .withColumn("previous_rank", month_before("category_rank", "state", "mcc"))
         .where(F.col("category_rank") <= k)
-        .select("state", "month_start", "category_rank", "mcc", "transaction_count", "previous_rank")
+        .select(
+            "state", "month_start", "category_rank", "mcc", "transaction_count", "previous_rank"
+        )
     )
 
 

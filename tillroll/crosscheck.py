@@ -1,26 +1,30 @@
 """Independent DuckDB statements of what the queries return, for checking results.
 
-A query's statement is `sql/<query name>.sql` in its package. Besides the stored tables it may
-read the parsed relations defined in `sources/sql`.
+A query with a fixed result has its statement in `sql/<query name>.sql` in its package. The other
+files there state the exact figures or the rows that an estimate or a model is held against.
+Besides the stored tables, a statement may read the parsed relations defined in `sources/sql`.
 """
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _RELATIONS = ("csv_fields", "amount_readings", "chip_readings", "csv_lines", "txns", "corrected")
 
 
-def crosscheck_sql(query: Callable) -> str | None:
-    """One self-contained statement for `query`, or None if its result is not fixed."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+def crosscheck_sql(query: Callable, name: str = "") -> str | None:
+    """The statement of `query`, or the one beside it called `name`; None if there is none."""
+    statement = _file(query.__module__.rpartition(".")[0], name or query.__name__)
     return with_relations(statement.read_text("utf-8")) if statement.is_file() else None
 
 
 def with_relations(statement: str) -> str:
     """`statement` together with the parsed relations that it may read."""
-    shared = files("tillroll.sources") / "sql"
     relations = ",\n".join(
-        f"{name} AS (\n{(shared / f'{name}.sql').read_text('utf-8')})" for name in _RELATIONS
+        f"{name} AS (\n{_file('tillroll.sources', name).read_text('utf-8')})" for name in _RELATIONS
     )
     return f"WITH {relations}\nSELECT * FROM (\n{statement})"
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"

@@ -42,7 +42,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return (
         judged_lines(lines)
         .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "reason", F.size("fields").alias("field_count"), "line_text")
+        .withColumn("field_count", F.size("fields"))
+        .select("file_name", "line_no", "reason", "field_count", "line_text")
     )
 
 

@@ -26,7 +26,7 @@ class LoadedExports:
         self._table = Table(spark, path, partition_by=["section"])
 
     def load(self, lines: DataFrame) -> None:
-        """Add the numbered `lines` that are new: those of new files, and any appended to old ones."""
+        """Add the numbered `lines` of new files, and any that were appended to old ones."""
         if not self._table.exists():
             self._table.append(_sorted_out(lines))
             return
