@@ -11,6 +11,7 @@ from statistics import mean, pvariance
 import pytest
 
 from tests.support import assert_rows, frame
+from tillroll.operators import spelling
 from tillroll.operators.clipping import sigma_clip
 from tillroll.operators.components import connected_components
 from tillroll.operators.heavy_hitters import heavy_hitters
@@ -18,9 +19,9 @@ from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.ordered import exact_percentiles, running_totals, with_previous
 from tillroll.operators.pagerank import pagerank
-from tillroll.operators.spelling import one_edit_links
 
 KEYED = "key string, at int, value bigint"
+NAMED = "id int, scope string, name string"
 
 
 @pytest.fixture
@@ -104,7 +105,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert components_of(labels) == {frozenset(chain), frozenset(star), frozenset([-1, -2])}
 
 
-def test_spelling_links_connect_what_all_pairs_would(spark, chance):
+@pytest.mark.parametrize("stretch", [2, 3, 256])
+def test_spelling_links_connect_what_all_pairs_would(spark, chance, monkeypatch, stretch):
     def one_edit_apart(a: str, b: str) -> bool:
         a, b = sorted([a, b], key=len)
         if len(a) == len(b):
@@ -119,13 +121,21 @@ def test_spelling_links_connect_what_all_pairs_would(spark, chance):
 
     names = {"".join(chance.choices("ABÉ𝒜 ", k=chance.randint(1, 6))) for _ in range(150)}
     names |= {"XYZW", "YXZW"}
-    rows = [("here", name) for name in names] + [("there", "XYZ")]
-    links = one_edit_links(frame(spark, "scope string, name string", rows), "scope", "name")
-    pairs = [(a.name, b.name) for a, b in links.collect()]
+    rows = [(n, "here", name) for n, name in enumerate(names)] + [(len(names), "there", "XYZ")]
+    monkeypatch.setattr(spelling, "_STRETCH", stretch)
+    links = spelling.one_edit_links(frame(spark, NAMED, rows), "scope", "name")
+    pairs = [(rows[a][-1], rows[b][-1]) for a, b in links.collect()]
     assert all(one_edit_apart(*pair) for pair in pairs)
     assert closure(pairs) == closure(p for p in combinations(names, 2) if one_edit_apart(*p))
 
 
+def test_very_long_names_are_compared_from_end_to_end(spark, chance):
+    long = "".join(chance.choices("ABÉ", k=30_000))
+    names = [long, long[:-1] + "X", long[1:], "Y" + long[1:-1] + "Y"]
+    rows = frame(spark, NAMED, [(n, "here", name) for n, name in enumerate(names)])
+    assert_rows(spelling.one_edit_links(rows, "scope", "name").distinct(), [(0, 1), (0, 2)])
+
+
 @pytest.mark.parametrize(("count", "block_size"), [(1, 4096), (3, 4096), (300, 8)])
 def test_neighbours_are_those_that_all_pairs_give(spark, chance, count, block_size):
     def mix(number: int) -> dict[str, float]:

@@ -1,6 +1,6 @@
 """Cities: their figures, their peers, their misspellings and the traffic between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import statistics_label
@@ -68,17 +68,17 @@ def city_name_clusters(transactions: DataFrame) -> DataFrame:
     Each name gets the busiest name of its cluster as `canonical_city`.
     """
     rows = having(normalised(transactions), "location").where(F.col("city") != "")
-    names = materialize(count_by(rows, "location", "city"))
-    components = connected_components(one_edit_links(names, "location", "city"))
-    labels = components.select("node.*", F.col("component.city").alias("cluster"))
-    clustered = names.join(labels, ["location", "city"], "left").withColumn(
-        "cluster", F.coalesce("cluster", "city")
+    counts = count_by(rows, "location", "city")
+    names = materialize(counts.withColumn("id", F.monotonically_increasing_id()))
+    labels = connected_components(one_edit_links(names, "location", "city"))
+    clustered = names.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+        *counts.columns, F.coalesce("component", "id").alias("cluster")
     )
-    clusters = clustered.groupBy("location", "cluster").agg(
+    clusters = clustered.groupBy("cluster").agg(
         most_frequent(F.col("city"), F.col("transaction_count")).alias("canonical_city"),
         F.count("*").alias("cluster_size"),
     )
-    return lookup(clustered, materialize(clusters), ["location", "cluster"]).drop("cluster")
+    return lookup(clustered, materialize(clusters), ["cluster"]).drop("cluster")
 
 
 def city_moves(transactions: DataFrame) -> DataFrame:

@@ -1,33 +1,56 @@
-"""Links between names that are one typing error apart, found without comparing pairs."""
+"""Links between names that are one typing error apart, found without comparing pairs.
 
-from pyspark.sql import DataFrame, Window
+Every name yields its *patterns*: the name with a wildcard in place of one character, or with a
+wildcard put between two. Names share a pattern exactly if one insertion, deletion or replacement
+turns one into the other. Only digests of the patterns are shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A name is worked through in stretches of this many characters. What lies outside a stretch is
+# digested once for all its patterns, which keeps very long names cheap.
+_STRETCH = 256
+
 
 def one_edit_links(names: DataFrame, scope: str, name: str) -> DataFrame:
-    """Edges (`a`, `b`) between structs of `scope` and `name`, one edit apart within a scope.
+    """Edges (`a`, `b`) between the `id`s of non-empty names one edit apart within a `scope`.
 
-    Every name yields its *patterns*: the name with a wildcard in place of one character, or
-    with a wildcard put between two. Names share a pattern exactly if one insertion, deletion or
-    replacement turns one into the other. Each is linked only to the smallest name with the
-    pattern, which connects the same names as all pairs would. A pattern is shared by at most
-    one name per Unicode character, and it is shuffled as a digest, so long names stay cheap.
+    Each name is linked only to the lowest id with the same pattern, which connects the same names
+    as all pairs would. A pattern is shared by at most one name per Unicode character.
     """
-    text, at = F.col(name), F.col("at")
-    around_wildcard = F.concat(F.left(text, at), F.substr(text, at + F.col("covers") + 1))
-    patterns = (
-        names.select(scope, name)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("covers", F.explode(F.lit([0, 1])))
-        .where(at + F.col("covers") <= F.length(text))
-        .withColumn("digest", F.unhex(F.sha2(around_wildcard, 256)))
+    stretch, at, covers = F.col("stretch"), F.col("at"), F.col("covers")
+    pattern = _digest(F.col("outside"), at, _without(stretch, at, covers))
+    return (
+        _stretches(names, F.col(scope), F.col(name))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(stretch) - covers)))
+        .select("id", F.unhex(pattern).alias("pattern"))
+        .select(F.min("id").over(Window.partitionBy("pattern")).alias("a"), F.col("id").alias("b"))
+        .where(F.col("a") != F.col("b"))
     )
-    smallest = F.min(name).over(Window.partitionBy("digest", "at", scope))
+
+
+def _stretches(names: DataFrame, scope: Column, text: Column) -> DataFrame:
+    """For a wildcard that `covers` one character or none: each `stretch` and what is `outside`."""
+    covers, start = F.col("covers"), F.col("start")
+    # With a wildcard put in, one character fewer makes a stretch of the same length.
+    width = _STRETCH - 1 + covers
+    starts = F.sequence(F.lit(0), F.length(text) - covers, F.lit(_STRETCH))
     return (
-        patterns.withColumn("smallest", smallest)
-        .where(text != F.col("smallest"))
+        names.withColumn("covers", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
         .select(
-            F.struct(scope, F.col("smallest").alias(name)).alias("a"),
-            F.struct(scope, name).alias("b"),
+            "id",
+            "covers",
+            F.substr(text, start + 1, width).alias("stretch"),
+            _digest(F.length(scope), scope, start, _without(text, start, width)).alias("outside"),
         )
     )
+
+
+def _without(text: Column, start: Column, width: Column) -> Column:
+    return F.concat(F.left(text, start), F.substr(text, start + width + 1))
+
+
+def _digest(*parts: Column) -> Column:
+    return F.sha2(F.concat_ws(":", *parts), 256)
