@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars
-from tillroll.functions.text import location_key
-from tillroll.operators.cleaning import having, normalised, once_each, purchases
+from tillroll.operators.cleaning import having, located, normalised, once_each, purchases
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.operators.ranking import count_by, top_k
 
@@ -63,8 +62,7 @@ def sample_by_location(transactions: DataFrame, size: int = 100, seed: int = 42)
     Each transaction counts once. The draw takes the lowest seeded hashes of the ids, so it does
     not depend on how the rows are stored or partitioned.
     """
-    located = transactions.withColumn("location", location_key(F.col("merchant_state")))
-    rows = once_each(having(located, "location"), "location", "txn_time", "amount", "mcc")
+    rows = once_each(located(transactions), "location", "txn_time", "amount", "mcc")
     drawn = top_k(rows, ["location"], [F.xxhash64(F.lit(seed), "txn_id"), "txn_id"], size)
     population = F.col("transaction_count")
     return drawn.join(count_by(rows, "location"), "location").select(

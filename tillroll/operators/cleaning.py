@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import split_fields
 from tillroll.functions.money import lenient_cents
-from tillroll.functions.text import code_key, null_if_missing, place_key
+from tillroll.functions.text import code_key, is_given, null_if_missing, place_key
 from tillroll.plans.evaluation import with_column_once
 
 
@@ -28,6 +28,12 @@ def normalised(transactions: DataFrame) -> DataFrame:
     )
 
 
+def located(transactions: DataFrame) -> DataFrame:
+    """The rows that have a state or country, with it as `location`; all else stays as it is."""
+    rows = transactions.withColumn("location", place_key(F.col("merchant_state")))
+    return rows.where(is_given(F.col("location")))
+
+
 def with_cents(rows: DataFrame) -> DataFrame:
     """All rows, with `amount` read leniently into `cents`; null if it is unreadable."""
     return with_column_once(rows, "cents", lenient_cents(F.col("amount")))

@@ -1,6 +1,7 @@
 """Streams of files that land in a folder, and replays of stored tables."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,15 @@ def landed_lines(
     return text.select(F.col("value").alias("line_text"))
 
 
-def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of at least `batches` batches, for backfills.
+def replay(
+    tables: Tables, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """`columns` of a whole stored table as a stream of at least `batches` batches, for backfills.
 
     The table's own files are the deliveries. Only a table with too few files is first copied
     into more, split by split and without a shuffle.
     """
-    rows, folder = tables.read(table), tables.path(table)
+    rows, folder = tables.read(table).select(*columns), tables.path(table)
     file_count = len(rows.inputFiles())
     if file_count < batches:
         folder = new_folder(tables.spark)
@@ -44,4 +47,4 @@ def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
     per_batch = math.ceil(file_count / batches)
     if per_batch * (batches - 1) >= file_count:
         per_batch = max(per_batch - 1, 1)
-    return landed_rows(tables.spark, folder, table, per_batch)
+    return landed_rows(tables.spark, folder, table, per_batch).select(*columns)

@@ -13,6 +13,8 @@ from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import start
 
+USE_COLUMNS = ("txn_id", "card_id", "txn_time", "merchant_id")
+
 # Past uses are partitioned into periods of this length.
 _PERIOD = timedelta(weeks=8)
 
@@ -53,11 +55,8 @@ def card_bursts(
             deleted=absorbed.withColumnRenamed("first_before", "first_time"),
         )
 
-    used = (
-        having(transactions, "card_id", "txn_time")
-        .select("txn_id", "card_id", "txn_time", "merchant_id")
-        .withColumn("period", slot_of(F.col("txn_time"), _PERIOD))
-    )
+    period = slot_of(F.col("txn_time"), _PERIOD).alias("period")
+    used = having(transactions, "card_id", "txn_time").select(*USE_COLUMNS, period)
     return start(used, output, apply, every=every)
 
 

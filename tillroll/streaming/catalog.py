@@ -10,23 +10,33 @@ from tillroll.streaming import bursts, corrections, lateness, totals
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`start` takes a stream of `arrivals`, then the stored `tables`, then the output folder."""
+    """`start` takes a stream of `arrivals`, then the stored `tables`, then the output folder.
+
+    A job that needs only some columns of the arrivals names them in `columns`.
+    """
 
     start: Callable[..., StreamingQuery]
     arrivals: str = "card_transactions"
+    columns: tuple[str, ...] = ("*",)
     tables: tuple[str, ...] = ()
 
 
-AMOUNT_BY_CLIENT = StreamJob(totals.amount_by_client)
-CITY_STATISTICS = StreamJob(totals.city_statistics, "transaction_lines")
-CHIP_USAGE = StreamJob(totals.chip_usage)
-TOP_CATEGORIES_BY_STATE = StreamJob(totals.top_categories_by_state, tables=("mcc_dim", "us_states"))
-WEEKLY_LOCATION_SPEND = StreamJob(totals.weekly_location_spend)
+AMOUNT_BY_CLIENT = StreamJob(totals.amount_by_client, columns=("client_id", "amount"))
+CITY_STATISTICS = StreamJob(totals.city_statistics, "transaction_lines", columns=("line_text",))
+CHIP_USAGE = StreamJob(totals.chip_usage, columns=("txn_time", "use_chip"))
+TOP_CATEGORIES_BY_STATE = StreamJob(
+    totals.top_categories_by_state,
+    columns=("merchant_state", "mcc"),
+    tables=("mcc_dim", "us_states"),
+)
+WEEKLY_LOCATION_SPEND = StreamJob(
+    totals.weekly_location_spend, columns=("txn_time", "amount", "merchant_state")
+)
 DAILY_CLOSE = StreamJob(lateness.daily_close)
 INGEST_ONCE = StreamJob(lateness.ingest_once)
-CARD_BURSTS = StreamJob(bursts.card_bursts)
+CARD_BURSTS = StreamJob(bursts.card_bursts, columns=bursts.USE_COLUMNS)
 CORRECTED_CITY_TOTALS = StreamJob(
-    corrections.corrected_city_totals, "transaction_corrections", ("card_transactions",)
+    corrections.corrected_city_totals, "transaction_corrections", tables=("card_transactions",)
 )
 
 STREAM_JOBS = {

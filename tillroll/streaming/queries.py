@@ -7,7 +7,7 @@ they can be stopped and resumed.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.scratch import new_folder
+from tillroll.plans.scratch import new_folder, scratch_scope
 from tillroll.sources.landing import replay
 from tillroll.sources.tables import Tables
 from tillroll.storage.table import Table
@@ -63,6 +63,7 @@ def stream_corrected_city_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def _backfill(job: catalog.StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), new_folder(spark)
-    query = job.start(replay(tables, job.arrivals), *map(tables.read, job.tables), output)
-    query.awaitTermination()
+    with scratch_scope(spark):
+        arrivals = replay(tables, job.arrivals, job.columns)
+        job.start(arrivals, *map(tables.read, job.tables), output).awaitTermination()
     return Table(spark, output).read()

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.csv_fields import export_field
 from tillroll.functions.payment import transaction_type
-from tillroll.functions.text import place_key
+from tillroll.functions.text import code_key, is_given, place_key
 from tillroll.functions.times import day_of
-from tillroll.operators.cleaning import having, normalised, priced, with_cents, with_fields
+from tillroll.operators.cleaning import having, located, with_cents, with_fields
 from tillroll.operators.dimensions import described, domestic
 from tillroll.operators.ranking import category_ranks, count_by
 from tillroll.operators.spend import spend_by, with_average
@@ -21,7 +21,8 @@ def amount_by_client(
     transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep every client's count and total current. Rows without a client form one group."""
-    return upsert_changes(spend_by(priced(transactions), "client_id"), output, ["client_id"], every)
+    spend = spend_by(having(with_cents(transactions), "cents"), "client_id")
+    return upsert_changes(spend, output, ["client_id"], every)
 
 
 def city_statistics(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -51,7 +52,7 @@ def weekly_location_spend(
     transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each location's spend current for the seven days that start on every day."""
-    rows = having(priced(transactions), "txn_time", "location")
+    rows = having(with_cents(located(transactions)), "txn_time", "cents")
     weeks = spend_by(rows, "location", F.window("txn_time", "7 days", "1 day")).select(
         "location",
         day_of(F.col("window.start")).alias("window_start"),
@@ -81,5 +82,6 @@ def top_categories_by_state(
         columns = ["state", "category_rank", "mcc", "description", "transaction_count"]
         table.replace(top.select(*columns), batch)
 
-    counts = count_by(having(normalised(transactions), "location", "mcc"), "location", "mcc")
+    coded = located(transactions).withColumn("mcc", code_key(F.col("mcc")))
+    counts = count_by(coded.where(is_given(F.col("mcc"))), "location", "mcc")
     return start_aggregate(counts, table, publish, "complete", every)
