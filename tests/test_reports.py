@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HEADER, csv_line, write_export, write_tables
+from tests.support import HEADER, csv_line, write_export, write_rows, write_tables
 from tillroll.cli import main
 from tillroll.reports.catalog import REPORTS
 from tillroll.reports.run import ReportResult
@@ -65,6 +65,14 @@ def test_a_large_report_is_split_into_files_that_continue_each_other(report, as_
     assert sum(written, []) == [f"{n},{n}.00" for n in reversed(range(300))]
 
 
+def test_a_large_report_is_wholly_replaced_by_a_smaller_one(report, as_if_large, tmp_path):
+    for size in (300, 60):
+        lines = [csv_line(n, merchant_city=n, amount=f"${n}.00") for n in range(size)]
+        assert report("amount_by_city_csv", lines) == 0
+    rows = [row for _, *rows in parts(tmp_path / "out") for row in rows]
+    assert rows == [f"{n},{n}.00" for n in reversed(range(60))]
+
+
 @pytest.mark.parametrize("arguments", [[], ["amount_by_city"], ["all", "in"], ["x", "in", "out"]])
 def test_wrong_arguments_are_a_usage_error(capsys, arguments):
     with pytest.raises(SystemExit) as stop:
@@ -82,6 +90,8 @@ def test_wrong_arguments_are_a_usage_error(capsys, arguments):
         ("amount_by_city", csv_line(9, amount=""), "malformed amount"),
         ("amount_by_city_csv", csv_line(9, amount="N/A"), "malformed value in the column amount"),
         ("chip_usage_count", "1,2,3,4,$5.00", "the line ends before use_chip"),
+        ("city_statistics", "", "the line ends before merchant_city"),
+        ("top_categories_by_city", "END OF FILE", "the line ends before mcc"),
         ("all", "1,2,3,4,$5.00,Y,7,Alton", "the line ends before mcc"),
     ],
 )
@@ -127,6 +137,13 @@ def test_stored_tables_take_the_place_of_the_builtin_ones(report, tmp_path, caps
     assert "|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_report_needs_only_the_tables_that_it_uses(spark, tmp_path):
+    lines = [("export.csv", 1, HEADER), ("export.csv", 2, csv_line(1))]
+    write_rows(tmp_path / "transaction_lines.parquet", "transaction_lines", lines)
+    assert main(["query", "amount_by_city", str(tmp_path), str(tmp_path / "out")]) == 0
+    assert parts(tmp_path / "out") == [["Alton,1.00"]]
+
+
 def test_a_stopped_run_of_all_reports_is_finished_by_the_next(report, tmp_path, monkeypatch):
     write, stopped = ReportResult.write, {"city_statistics", "amount_by_city_csv"}
 

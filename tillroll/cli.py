@@ -50,8 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one standard report, or all of them, from CSV exports."""
-    categories, states = (_stored(spark, args, name) for name in ("mcc_dim", "us_states"))
-    source = ReportInput(read_lines(spark, args.input), categories, states, args.strict)
+    source = ReportInput(read_lines(spark, args.input), partial(_stored, spark, args), args.strict)
     if args.name == "all":
         run_all_reports(source, args.output).orderBy("report").show(truncate=False)
     else:

@@ -67,4 +67,4 @@ def _run(report: catalog.Report, spark: SparkSession, data_dir: str, output: str
 
 def _source(spark: SparkSession, data_dir: str) -> run.ReportInput:
     tables = Tables(spark, data_dir)
-    return run.ReportInput(tables.lines, tables.categories, tables.states)
+    return run.ReportInput(tables.lines, tables.read)

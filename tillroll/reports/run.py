@@ -1,5 +1,6 @@
 """Running one report, or all of them in a way that can be restarted."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,12 +20,12 @@ from tillroll.storage.csv_report import is_complete, read_report, write_report
 class ReportInput:
     """Everything a report is computed from.
 
-    With `strict` set, a line that a report cannot use fails the run instead of being skipped.
+    `table` gives `mcc_dim` or `us_states` by name, to the reports that need them. With `strict`
+    set, a line that a report cannot use fails the run instead of being skipped.
     """
 
     lines: DataFrame
-    categories: DataFrame
-    states: DataFrame
+    table: Callable[[str], DataFrame]
     strict: bool = False
 
 
@@ -81,10 +82,10 @@ def run_all_reports(source: ReportInput, root: str) -> DataFrame:
 def _finish(report: Report, tally: DataFrame, source: ReportInput) -> ReportResult:
     figures = report.figures(tally)
     if report.scope:
-        figures = report.scope(figures, source.states)
+        figures = report.scope(figures, source.table("us_states"))
     if report.present:
         figures = measured(figures)
-        rows = materialize(report.present(figures, source.categories))
+        rows = materialize(report.present(figures, source.table("mcc_dim")))
     else:
         rows = figures = materialize(figures)
     return ReportResult(report, rows, figures)

@@ -59,7 +59,9 @@ def take_tallies(lines: DataFrame, tallies: Sequence[Tally], strict: bool) -> li
     measures = ChainMap(*[tally.measures for tally in tallies])
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     if len(tallies) == 1:
-        return [rows.groupBy(*tallies[0].keys).agg(*aggregates)]
+        counted = rows.groupBy(*tallies[0].keys).agg(*aggregates)
+        # Once it is written, no later filter on the keys can take a bad line past the checks.
+        return [materialize(counted) if strict else counted]
 
     groupings = sorted({tally.keys for tally in tallies})
     keys = sorted(set(chain(*groupings)))

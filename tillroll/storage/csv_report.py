@@ -1,5 +1,6 @@
 """Sorted CSV reports. A report is complete once its folder holds `_SUCCESS`."""
 
+import fnmatch
 import uuid
 from collections.abc import Sequence
 
@@ -70,7 +71,7 @@ def write_report(
 
 
 def _swap_parts(spark: SparkSession, draft: str, folder: str) -> None:
-    """Reuse the earlier file names, so that readers never find old and new rows side by side."""
+    """Reuse the earlier file names, so that each file turns from old to new in one step."""
     new, earlier = _parts(spark, draft), _parts(spark, folder)
     if len(earlier) > len(new):
         raise FileExistsError(f"{folder} holds more report files than the new report replaces")
@@ -79,4 +80,4 @@ def _swap_parts(spark: SparkSession, draft: str, folder: str) -> None:
 
 
 def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.names(spark, folder) if name.startswith("part-")]
+    return fnmatch.filter(files.names(spark, folder), "part-*.csv")
