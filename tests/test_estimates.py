@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_rows, database, transactions, txn
+from tests.support import database, transactions, txn
 from tillroll.analytics import estimates, queries
 from tillroll.crosscheck import crosscheck_sql
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Padding is the space and every control character below it; a no-break space is content.
-PADDING = "".join(chr(code) for code in range(0x21))
+_PADDING = r"[\x00-\x20]"
 
 # What terminals send in place of a value that they do not have.
 PLACEHOLDERS = ("NULL", "N/A")
@@ -15,7 +15,7 @@ ONLINE = "ONLINE"
 
 def strip_padding(text: Column) -> Column:
     """`text` without padding at either end. Evaluates `text` once, so it suits costly input."""
-    return F.btrim(text, F.lit(PADDING))
+    return F.regexp_replace(text, rf"^{_PADDING}++|(?<!{_PADDING}){_PADDING}++\z", "")
 
 
 def trimmed(text: Column) -> Column:

@@ -28,8 +28,3 @@ def month_of(time: Column) -> Column:
 def slot_of(time: Column, width: timedelta) -> Column:
     """The number of the slot that holds `time`, when all time is cut into slots of `width`."""
     return quotient(time - midnight(_FIRST_DAY), F.lit(width))
-
-
-def slot_start(slot: Column, width: timedelta) -> Column:
-    """The first instant of a slot numbered by `slot_of`."""
-    return midnight(_FIRST_DAY) + slot * F.lit(width)

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per state or category: a few hundred keys, which need no sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Noting the Python line behind every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep one state row per client, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
