@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import AS_IF_LARGE
 from tillroll.plans.scratch import scratch_scope
-from tillroll.plans.sizing import BROADCAST_LIMIT, SINGLE_FILE_LIMIT
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def session() -> Iterator[SparkSession]:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         )
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "4")
         # A zone with daylight saving, far from UTC, so that any use of it shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -63,7 +64,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Fails every size check, so that small input takes the ways meant for large input."""
-    configure(BROADCAST_LIMIT, -1)
-    configure(SINGLE_FILE_LIMIT, 1000)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

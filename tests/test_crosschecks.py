@@ -1,47 +1,51 @@
-"""Every query whose result SQL can state must return what DuckDB makes of that SQL."""
+"""Every query whose result SQL can state must return what DuckDB makes of that SQL.
 
+Each runs on the sample tables, on empty tables, and on odd rows that take the ways meant for large
+input.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_rows, database, write_tables
+from tests.support import AS_IF_LARGE, assert_rows, database, write_tables
 from tillroll.catalog import QUERIES
 from tillroll.crosscheck import crosscheck_sql
+from tillroll.plans.scratch import scratch_scope
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
-pytestmark = pytest.mark.parametrize(
-    "name", [name for name, query in QUERIES.items() if crosscheck_sql(query)]
-)
-
-
-@pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
 
 def assert_agrees(spark: SparkSession, name: str, folder: Path) -> None:
-    actual = QUERIES[name](spark, str(folder))
     expected = database(folder).execute(crosscheck_sql(QUERIES[name]))
     types = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
-    assert actual.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in types]
-    assert_rows(actual, expected.fetchall())
-
-
-def test_on_sample_tables(spark, data_root, name):
-    assert_agrees(spark, name, data_root / "sf0.01")
-
-
-def test_on_odd_rows_without_shortcuts(spark, as_if_large, odd_tables, name):
-    assert_agrees(spark, name, odd_tables)
-
-
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_agrees(spark, name, empty_tables)
+    with scratch_scope(spark):
+        actual = QUERIES[name](spark, str(folder))
+        assert actual.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in types]
+        assert_rows(actual, expected.fetchall())
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, session, data_root, tmp_path_factory):
+    """The selected comparisons, run a few at a time since each mostly waits for tiny jobs."""
+    spark, folder = session.newSession(), data_root / "sf0.01"
+    if request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
+    if request.param == "odd":
+        folder = write_odd_tables(tmp_path_factory.mktemp("odd"))
+        for key, value in AS_IF_LARGE.items():
+            spark.conf.set(key, value)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(assert_agrees, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if crosscheck_sql(QUERIES[name])])
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
