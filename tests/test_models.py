@@ -1,4 +1,4 @@
-"""The models, judged on rows that they did not learn from."""
+"""The models, measured on rows that they did not learn from."""
 
 from datetime import date, datetime, timedelta
 

@@ -54,7 +54,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.name == "all":
         run_all_reports(source, args.output).orderBy("report").show(truncate=False)
     else:
-        run_report(_REPORTS[args.name], source, args.output).show()
+        run_report(_REPORTS[args.name], source, args.output, show=True)
     print(f"Written to {args.output}")
 
 

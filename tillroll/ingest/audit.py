@@ -18,7 +18,7 @@ from tillroll.plans.evaluation import with_column_once
 BLANK, SHORT, BAD_AMOUNT, LOOSE_AMOUNT = "blank", "short", "bad_amount", "loose_amount"
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def assessed_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their `fields`, `cents` and the first `reason` against them, if any.
 
     A `bad_amount` cannot be read at all; a `loose_amount` only leniently, so the reports disagree
@@ -40,7 +40,7 @@ def judged_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that some report would refuse: where they are, why, and their text."""
     return (
-        judged_lines(lines)
+        assessed_lines(lines)
         .where(F.col("reason").isNotNull())
         .withColumn("field_count", F.size("fields"))
         .select("file_name", "line_no", "reason", "field_count", "line_text")
@@ -101,6 +101,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("kind")
     narrowest = (
         F.when(value == "", "empty")
+        # Signs, points and digits all sort before the colon, so words need no pattern.
+        .when(value >= ":", "string")
         .when(value.rlike(r"^[+-]?[0-9]{1,18}\z"), "bigint")
         .when(value.rlike(DECIMAL_NUMBER), "double")
         .when(as_time(value).isNotNull(), "timestamp")

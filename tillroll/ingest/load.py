@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_fields import as_id, as_time, export_field
 from tillroll.functions.money import dollars
 from tillroll.functions.text import trimmed
-from tillroll.ingest.audit import LOOSE_AMOUNT, judged_lines
+from tillroll.ingest.audit import LOOSE_AMOUNT, assessed_lines
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Table
@@ -56,7 +56,7 @@ def _sorted_out(lines: DataFrame) -> DataFrame:
 
     set_aside = F.col("reason") != LOOSE_AMOUNT
     return (
-        judged_lines(lines)
+        assessed_lines(lines)
         .withColumns({name: field(name) for name in (*_PARSERS, *_TEXTS)})
         .withColumns({name: trimmed(F.col(name)) for name in _PARSERS})
         .select(

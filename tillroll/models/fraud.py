@@ -83,9 +83,9 @@ def _with_haste(rows: DataFrame, uses: DataFrame) -> DataFrame:
     return lookup(slotted, busy, ["card_id", "slot"]).select("*", haste)
 
 
-def _learned_score(reviewed: DataFrame) -> Column:
+def _learned_score(labelled: DataFrame) -> Column:
     label = (F.col("is_fraud") == 1).cast("double").alias("label")
-    cases = materialize(reviewed.groupBy("size", *_SIGNALS, label).count())
+    cases = materialize(labelled.groupBy("size", *_SIGNALS, label).count())
     case_count, verdicts, frauds = cases.agg(
         F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label"))
     ).first()

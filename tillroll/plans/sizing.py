@@ -31,7 +31,7 @@ def parts_needed(rows: DataFrame, limit: str) -> int:
 
 
 def measured(summary: DataFrame) -> DataFrame:
-    """`summary` in a form whose size can be judged.
+    """`summary` in a form whose size is known.
 
     One of small input is known to be small and stays lazy. One of large input counts as large
     until it is written, so it is written, into few files: thousands of nearly empty ones would

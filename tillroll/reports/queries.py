@@ -62,7 +62,7 @@ def reconcile_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(report: catalog.Report, spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return run.run_report(report, _source(spark, data_dir), output or new_folder(spark)).rows
+    return run.run_report(report, _source(spark, data_dir), output or new_folder(spark))
 
 
 def _source(spark: SparkSession, data_dir: str) -> run.ReportInput:

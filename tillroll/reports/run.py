@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.concurrency import side_by_side
 from tillroll.plans.scratch import materialize
-from tillroll.plans.sizing import measured
 from tillroll.reports.catalog import REPORTS, Report
 from tillroll.reports.tallies import take_tallies
 from tillroll.storage import files
@@ -31,7 +30,7 @@ class ReportInput:
 
 @dataclass(frozen=True)
 class ReportResult:
-    """A computed report. Writing or showing it does not go over large input again."""
+    """A report's stored `rows`, and the `figures` that they were made from."""
 
     report: Report
     rows: DataFrame
@@ -52,14 +51,19 @@ class ReportResult:
             self.report.overall(self.figures).show(truncate=False)
 
 
-def run_report(report: Report, source: ReportInput, folder: str) -> ReportResult:
-    """Compute `report` and write it to `folder`, which must be new unless the report replaces."""
+def run_report(report: Report, source: ReportInput, folder: str, show: bool = False) -> DataFrame:
+    """Write `report` to `folder`, which must be new unless the report replaces; return its rows.
+
+    With `show`, its first rows and overall figures are printed too, from the same one pass.
+    """
     if not report.replaces and files.exists(source.lines.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists")
     [tally] = take_tallies(source.lines, [report.tally()], source.strict)
-    result = _finish(report, tally, source)
+    result = _finish(report, materialize(tally) if show and report.overall else tally, source)
     result.write(folder, report.replaces)
-    return result
+    if show:
+        result.show()
+    return result.rows
 
 
 def run_all_reports(source: ReportInput, root: str) -> DataFrame:
@@ -83,12 +87,8 @@ def _finish(report: Report, tally: DataFrame, source: ReportInput) -> ReportResu
     figures = report.figures(tally)
     if report.scope:
         figures = report.scope(figures, source.table("us_states"))
-    if report.present:
-        figures = measured(figures)
-        rows = materialize(report.present(figures, source.table("mcc_dim")))
-    else:
-        rows = figures = materialize(figures)
-    return ReportResult(report, rows, figures)
+    rows = report.present(figures, source.table("mcc_dim")) if report.present else figures
+    return ReportResult(report, materialize(rows), figures)
 
 
 def _row_counts(spark: SparkSession, root: str) -> DataFrame:

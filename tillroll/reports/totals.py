@@ -47,7 +47,8 @@ def named_amounts() -> Tally:
     )
 
     def value(name: str) -> Column:
-        return F.when(is_used, F.nullif(named_field(F.col("fields"), names, name), F.lit("")))
+        text = named_field(F.col("fields"), names, name)
+        return F.nullif(F.when(F.col("is_named"), text), F.lit(""))
 
     amount, cents = F.col("named_amount"), F.col("named_cents")
     is_readable = cents.isNotNull() | amount.isNull()
