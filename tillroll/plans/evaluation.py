@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +14,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator that makes the column. Filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once per row even if `body` uses it inside a loop."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name like `name` for a working column, which no column of `rows` has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.evaluation import spare_name
 from tillroll.plans.scratch import materialize
 from tillroll.plans.sizing import BROADCAST_LIMIT, fits, shuffle_width
 
-_SALT = "_salt"
 _BUCKETS = 2**16
 
 
@@ -32,8 +32,8 @@ def repeated_lookup(
     if fits(like, BROADCAST_LIMIT):
         return lambda table: rows.join(F.broadcast(table), list(on), how)
     salting = _Salting(rows, on)
-    scattered = salting.scatter(rows)
-    return lambda table: scattered.join(salting.replicate(table), [*on, _SALT], how).drop(_SALT)
+    scattered, salt = salting.scatter(rows), salting.column
+    return lambda table: scattered.join(salting.replicate(table), [*on, salt], how).drop(salt)
 
 
 class _Salting:
@@ -44,26 +44,28 @@ class _Salting:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._bucket = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS))
-        load = materialize(rows.groupBy(self._bucket.alias("_bucket")).count())
+        self.column, self._bucket, self._parts = (
+            spare_name(rows, name) for name in ("salt", "bucket", "parts")
+        )
+        self._key_hash = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS))
+        load = materialize(rows.groupBy(self._key_hash.alias(self._bucket)).count())
         total = load.agg(F.sum("count")).first()[0] or 1
         parts = F.ceil(F.col("count") / total * shuffle_width(rows))
-        self._parts = load.select("_bucket", parts.alias("_parts")).where(F.col("_parts") > 1)
+        self._overfull = load.where(parts > 1).select(self._bucket, parts.alias(self._parts))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. Identical rows are spread out too."""
-        salt = F.pmod(F.spark_partition_id(), F.col("_parts"))
-        return self._with_parts(rows).withColumn(_SALT, salt).drop("_parts")
+        return self._with_salt(rows, F.pmod(F.spark_partition_id(), F.col(self._parts)))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(table).withColumn(_SALT, salts).drop("_parts")
+        return self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col(self._parts) - 1)))
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         return (
-            rows.withColumn("_bucket", self._bucket)
-            .join(F.broadcast(self._parts), "_bucket", "left")
-            .fillna({"_parts": 1})
-            .drop("_bucket")
+            rows.withColumn(self._bucket, self._key_hash)
+            .join(F.broadcast(self._overfull), self._bucket, "left")
+            .withColumn(self._parts, F.coalesce(self._parts, F.lit(1)))
+            .withColumn(self.column, salt)
+            .drop(self._bucket, self._parts)
         )

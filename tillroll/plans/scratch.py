@@ -27,12 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nobody has used."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillroll-{uuid.uuid4().hex}"
+    folder = _unused_path(spark)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
 
 
+def process_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one that outlives any `scratch_scope`, but not the process."""
+    system, path = hadoop_path(spark, _unused_path(spark))
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return path.toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and go on from a written copy.
 
@@ -60,3 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             system, path = hadoop_path(spark, folder)
             system.delete(path, True)
+
+
+def _unused_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillroll-{uuid.uuid4().hex}"
