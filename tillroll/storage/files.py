@@ -1,5 +1,9 @@
 """Small files and renames on whatever file system Spark itself can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,6 +40,18 @@ def sibling(spark: SparkSession, location: str, name: str) -> str:
     return f"{path.getParent().toString().rstrip('/')}/{name}"
 
 
+@contextmanager
+def draft_beside(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new hidden folder from which things can be renamed to `location`; removed afterwards."""
+    draft = sibling(spark, location, f".draft-{uuid.uuid4().hex}")
+    system, path = hadoop_path(spark, draft)
+    system.mkdirs(path)
+    try:
+        yield draft
+    finally:
+        system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = hadoop_path(spark, location)
