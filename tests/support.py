@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.csv_fields import EXPORT_FIELDS
-from tillroll.plans.sizing import BROADCAST_LIMIT, SINGLE_FILE_LIMIT
+from tillroll.plans.sizing import BROADCAST_LIMIT, SORT_TASK_LIMIT
 from tillroll.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12)
@@ -20,7 +20,7 @@ HEADER = ",".join(EXPORT_FIELDS)
 # Settings that fail every size check, so that small input takes the ways meant for large input.
 AS_IF_LARGE = {
     BROADCAST_LIMIT: -1,
-    SINGLE_FILE_LIMIT: 1000,
+    SORT_TASK_LIMIT: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.joins import lookup, repeated_lookup
 from tillroll.plans.scratch import materialize
-from tillroll.plans.sizing import BROADCAST_LIMIT, fits
+from tillroll.plans.sizing import can_broadcast
 
 # The id of an extra node that holds the score about to be spread evenly over all real nodes.
 _POOL = -1
@@ -22,7 +22,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = materialize(edges)
     nodes = materialize(_nodes(edges))
     links = materialize(_links(edges, nodes, damping))
-    if fits(nodes, BROADCAST_LIMIT):
+    if can_broadcast(nodes):
         # No receiver has more links than there are nodes, and the sums then need no shuffle.
         links = links.repartition("receiver")
     joined_to = repeated_lookup(links, nodes, ["id"], "inner")

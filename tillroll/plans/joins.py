@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.evaluation import spare_name
 from tillroll.plans.scratch import materialize
-from tillroll.plans.sizing import BROADCAST_LIMIT, fits, shuffle_width
+from tillroll.plans.sizing import can_broadcast, shuffle_width
 
 _BUCKETS = 2**16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key.
+    """Join `rows` to a `table` that has one row per key, or a few.
 
-    The table is broadcast if its size is within `spark.tillroll.broadcastLimitBytes`. Otherwise
+    The table is broadcast if it unpacks to within `spark.tillroll.broadcastLimitBytes`. Otherwise
     both sides are shuffled, with the hot keys of `rows` salted. `how` is `left`, `inner`,
     `left_semi` or `left_anti`, and the key columns must have the same types on both sides.
     """
@@ -29,7 +29,7 @@ def repeated_lookup(
 
     The size is checked once, on `like`, which no later table may outgrow.
     """
-    if fits(like, BROADCAST_LIMIT):
+    if can_broadcast(like):
         return lambda table: rows.join(F.broadcast(table), list(on), how)
     salting = _Salting(rows, on)
     scattered, salt = salting.scatter(rows), salting.column

@@ -1,43 +1,57 @@
 """Size checks that decide between the quick way for small data and the way for any size."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.plans.scratch import materialize
 
 BROADCAST_LIMIT = "spark.tillroll.broadcastLimitBytes"
-SINGLE_FILE_LIMIT = "spark.tillroll.singleFileLimitBytes"
+SORT_TASK_LIMIT = "spark.tillroll.sortTaskBytes"
+REPLAY_BATCH_LIMIT = "spark.tillroll.replayBatchBytes"
+
+_DEFAULT_LIMITS = {
+    BROADCAST_LIMIT: 32 * 2**20,
+    SORT_TASK_LIMIT: 32 * 2**20,
+    REPLAY_BATCH_LIMIT: 256 * 2**30,
+}
+_SLOT_BYTES = 8
 
-_DEFAULT_LIMITS = {BROADCAST_LIMIT: 16 * 2**20, SINGLE_FILE_LIMIT: 256 * 2**20}
+
+def allowed_bytes(rows: DataFrame, limit: str) -> int:
+    """The value of the setting `limit` in the session of `rows`."""
+    return int(rows.sparkSession.conf.get(limit, str(_DEFAULT_LIMITS[limit])))
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """The size of `rows`, from the sizes of the files behind them. Runs no job.
+    """The compressed size of `rows`, from the sizes of the files behind them. Runs no job.
 
     Filters and groupings are assumed to keep every row, and joins to multiply them.
     """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits(rows: DataFrame, limit: str) -> bool:
-    """Whether `rows` are within the number of bytes that the session setting `limit` allows."""
-    return stored_bytes(rows) <= _allowed_bytes(rows, limit)
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, unpacked in memory, are within `spark.tillroll.broadcastLimitBytes`.
 
-
-def parts_needed(rows: DataFrame, limit: str) -> int:
-    """Into how many even parts `rows` must be cut for each to fit `limit`."""
-    return max(math.ceil(stored_bytes(rows) / _allowed_bytes(rows, limit)), 1)
+    Files may compress by any factor, so small ones prove nothing and their rows are measured.
+    """
+    limit = allowed_bytes(rows, BROADCAST_LIMIT)
+    if stored_bytes(rows) > limit:
+        return False
+    [(unpacked,)] = rows.coalesce(1).agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).collect()
+    return (unpacked or 0) <= limit
 
 
 def measured(summary: DataFrame) -> DataFrame:
-    """`summary` in a form whose size is known.
+    """`summary` in a form whose size `can_broadcast` can tell.
 
-    One of small input is known to be small and stays lazy. One of large input counts as large
+    One of small input is cheap to measure and stays lazy. One of large input counts as large
     until it is written, so it is written, into few files: thousands of nearly empty ones would
     make it look large again.
     """
-    return summary if fits(summary, BROADCAST_LIMIT) else materialize(summary.hint("rebalance"))
+    is_cheap = stored_bytes(summary) <= allowed_bytes(summary, BROADCAST_LIMIT)
+    return summary if is_cheap else materialize(summary.hint("rebalance"))
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -45,5 +59,19 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _allowed_bytes(rows: DataFrame, limit: str) -> int:
-    return int(rows.sparkSession.conf.get(limit, str(_DEFAULT_LIMITS[limit])))
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value).cast("long")
+        case StructType():
+            content = F.lit(sum(_value_bytes(value[field.name], field.dataType) for field in kind))
+        case ArrayType(elementType=inner):
+            nothing = F.lit(0).cast("long")
+            content = F.aggregate(value, nothing, lambda sum_, x: sum_ + _value_bytes(x, inner))
+        case MapType(keyType=keys, valueType=values):
+            entries = StructType().add("key", keys).add("value", values)
+            content = _value_bytes(F.map_entries(value), ArrayType(entries))
+        case _:
+            return _SLOT_BYTES
+    return F.zeroifnull(content) + 2 * _SLOT_BYTES

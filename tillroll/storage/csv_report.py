@@ -1,12 +1,12 @@
-"""Sorted CSV reports. A report is complete once its folder holds `_SUCCESS`."""
+"""Sorted CSV reports. A report is one file, and is complete once its folder holds `_SUCCESS`."""
 
 import fnmatch
-import uuid
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.plans.sizing import SINGLE_FILE_LIMIT, parts_needed
+from tillroll.plans.sizing import SORT_TASK_LIMIT, allowed_bytes, stored_bytes
 from tillroll.storage import files
 
 # Standard CSV that keeps padding, quotes and line breaks exactly as they are.
@@ -20,6 +20,7 @@ VERBATIM_CSV = {
 }
 
 _MARKER = "_SUCCESS"
+_FILE = "part-00000.csv"
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -40,44 +41,39 @@ def write_report(
     header: bool = False,
     replace: bool = False,
 ) -> None:
-    """Write `columns` of the stored `rows` in `order`, as one file.
+    """Write `columns` of the stored `rows` in `order`, as one file of whatever size.
 
-    A report beyond `spark.tillroll.singleFileLimitBytes` is too much for one task; it is sorted
-    in parallel into numbered files that continue each other. An existing `folder` is an error
-    unless `replace` is set. Then the new report takes the place of the earlier one only when it
-    is fully written, and whatever else the folder holds is left alone.
+    Ranges of the rows are sorted and written in parallel, and their bytes then joined in order.
+    An existing `folder` is an error unless `replace` is set. Then the finished file takes the
+    place of the earlier one in one step, and whatever else the folder holds is left alone.
     """
     spark = rows.sparkSession
-    parts = max(parts_needed(rows, SINGLE_FILE_LIMIT), len(_parts(spark, folder)))
-    ranges = rows.repartitionByRange(parts, *order) if parts > 1 else rows.coalesce(1)
-    draft = files.sibling(spark, folder, f"_draft-{uuid.uuid4().hex}")
-    try:
-        (
-            ranges.sortWithinPartitions(*order)
-            .select(*columns)
-            .write.options(header=header, **VERBATIM_CSV)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .csv(draft)
-        )
+    tasks = math.ceil(stored_bytes(rows) / allowed_bytes(rows, SORT_TASK_LIMIT))
+    ranges = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.coalesce(1)
+    lines = ranges.sortWithinPartitions(*order).select(*columns)
+    with files.draft_beside(spark, folder) as draft:
+        lines.write.options(**VERBATIM_CSV).csv(f"{draft}/ranges")
+        pieces = [f"{draft}/ranges/{name}" for name in _parts(spark, f"{draft}/ranges")]
+        if header:
+            pieces.insert(0, f"{draft}/ranges/header")
+            files.write_text(spark, pieces[0], ",".join(lines.columns) + "\n")
+        files.write_text(spark, f"{draft}/report/{_MARKER}", "")
+        files.concatenate(spark, pieces, f"{draft}/report/{_FILE}")
         if replace and files.exists(spark, folder):
-            _swap_parts(spark, draft, folder)
+            _replace_file(spark, f"{draft}/report/{_FILE}", folder)
         else:
-            files.rename(spark, draft, folder)
-    finally:
-        system, own_draft = files.hadoop_path(spark, draft)
-        system.delete(own_draft, True)
-    if not is_complete(spark, folder):
-        files.write_text(spark, f"{folder}/{_MARKER}", "")
+            files.rename(spark, f"{draft}/report", folder)
 
 
-def _swap_parts(spark: SparkSession, draft: str, folder: str) -> None:
-    """Reuse the earlier file names, so that each file turns from old to new in one step."""
-    new, earlier = _parts(spark, draft), _parts(spark, folder)
-    if len(earlier) > len(new):
-        raise FileExistsError(f"{folder} holds more report files than the new report replaces")
-    for source, target in zip(new, earlier + new[len(earlier) :], strict=True):
-        files.swap_in(spark, f"{draft}/{source}", f"{folder}/{target}")
+def _replace_file(spark: SparkSession, new: str, folder: str) -> None:
+    name, *others = _parts(spark, folder) or [_FILE]
+    if others:
+        raise FileExistsError(f"{folder} holds several CSV files, so it is not a report")
+    files.swap_in(spark, new, f"{folder}/{name}")
+    if not is_complete(spark, folder):
+        files.write_text(spark, f"{folder}/{_MARKER}", "")
 
 
 def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return fnmatch.filter(files.names(spark, folder), "part-*.csv")
+    """The CSV files by task number, which gains a digit from 100,000 on."""
+    return sorted(fnmatch.filter(files.names(spark, folder), "part-*.csv"), key=len)

@@ -1,10 +1,10 @@
 """Small files and renames on whatever file system Spark itself can read."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -55,11 +55,8 @@ def draft_beside(spark: SparkSession, location: str) -> Iterator[str]:
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = hadoop_path(spark, location)
-    stream = system.open(path)
-    try:
+    with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
@@ -70,11 +67,8 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     system, path = hadoop_path(spark, location)
-    stream = system.create(path, False)
-    try:
+    with closing(system.create(path, False)) as stream:
         stream.write(bytearray(content))
-    finally:
-        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -83,16 +77,41 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, target_path = hadoop_path(spark, target)
     if system.exists(target_path):
         raise FileExistsError(f"{target} already exists")
+    system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def concatenate(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
+    """Make a new file of the bytes of `pieces`, which lie in one folder and may be used up.
+
+    Where the file system can, it only relinks their blocks. Elsewhere the bytes are streamed.
+    """
+    system, target_path = hadoop_path(spark, target)
+    first, *others = (hadoop_path(spark, piece)[1] for piece in pieces)
+    others = [path for path in others if system.getFileStatus(path).getLen()]
+    if not others or system.hasPathCapability(first, "fs.capability.paths.concat"):
+        for path in others:
+            system.concat(first, _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, path))
+        rename(spark, pieces[0], target)
+        return
+    with closing(system.create(target_path, False)) as whole:
+        for path in (first, *others):
+            with closing(system.open(path)) as piece:
+                piece.transferTo(whole)
+
+
 def swap_in(spark: SparkSession, source: str, target: str) -> None:
     """Make the file `source` the new content of the file `target`, in one step."""
     system, source_path = hadoop_path(spark, source)
     _, target_path = hadoop_path(spark, target)
     hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
+    options = _java_array(spark, hadoop.Options.Rename, hadoop.Options.Rename.OVERWRITE)
     context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
     context.rename(source_path, target_path, options)
+
+
+def _java_array(spark: SparkSession, kind: JavaClass, element: JavaObject) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(kind, 1)
+    array[0] = element
+    return array
