@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import AMOUNTS
-from tests.support import evaluate, frame
+from tests.support import HEADER, csv_line, evaluate, frame, write_tables
 from tillroll.functions import money
+from tillroll.reports.queries import amount_by_client
 
 LARGEST = 2**63 - 1
 
@@ -59,7 +60,25 @@ def test_totals_outgrow_64_bits(spark):
     assert total == Decimal(5 * LARGEST - 1) / 100
 
 
-def test_unrounded_totals_round_once_at_the_end(spark):
+@pytest.fixture
+def totals_of(spark, tmp_path):
+    """The reported total of each group of amounts."""
+
+    def report(groups) -> list[Decimal]:
+        lines = [
+            csv_line(1, client_id=client, amount=amount)
+            for client, amounts in enumerate(groups)
+            for amount in amounts
+        ]
+        numbered = [("export.csv", *line) for line in enumerate([HEADER, *lines], 1)]
+        folder = write_tables(tmp_path, transaction_lines=numbered)
+        totals = dict(amount_by_client(spark, str(folder)).collect())
+        return [totals[str(client)] for client in range(len(groups))]
+
+    return report
+
+
+def test_unrounded_totals_round_once_at_the_end(totals_of):
     cases = {
         ("$0.004", "$0.004"): "0.01",
         ("$0.005", "$0.005"): "0.01",
@@ -70,12 +89,29 @@ def test_unrounded_totals_round_once_at_the_end(spark):
         ("0.00499999999999999999", "1E-20"): "0.01",
         ("0.004" + "9" * 40,): "0.00",
         ("92233720368547758.074",) * 3: "276701161105643274.22",
+        ("$1.004", "$99999999999999999.004"): "1.00",
+        ("4.9999999999999999999999E-3",): "0.00",
+        ("0.004999999999999999999", "0.000000000000000000001"): "0.01",
+        ("0.005", "-1E-99999999999"): "0.00",
+        ("-0.005", "3E-999999", "-2E-999999"): "0.00",
+        ("-0.005", "3E-999999", "-30E-1000000"): "-0.01",
+        ("0.005", "0E99999999999999999999999"): "0.01",
     }
-    rows = [(case, amount) for case, amounts in enumerate(cases) for amount in amounts]
-    cents, slivers = money.strict_cents(F.col("amount")), money.rounding_slivers(F.col("amount"))
-    total = money.unrounded_total_dollars(cents, slivers)
-    totals = frame(spark, "id int, amount string", rows).groupBy("id").agg(total)
-    assert dict(totals.collect()) == dict(enumerate(map(Decimal, cases.values())))
+    assert totals_of(cases) == list(map(Decimal, cases.values()))
+
+
+def test_the_last_of_many_decimals_decides_a_total_next_to_half_a_cent(totals_of):
+    chance = random.Random(2)
+    groups, expected = [], []
+    with localcontext(prec=500):
+        for _ in range(200):
+            unit = Decimal(1).scaleb(-chance.randint(3, 120))
+            amounts = [chance.randint(-int(9 / unit), int(9 / unit)) * unit for _ in range(3)] * 2
+            total = Decimal(chance.choice(["1.005", "-0.005"])) + chance.randint(-1, 1) * unit
+            amounts.append(total - sum(amounts))
+            groups.append([format(amount, chance.choice("fE")) for amount in amounts])
+            expected.append(total.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert totals_of(groups) == expected
 
 
 @pytest.mark.parametrize(

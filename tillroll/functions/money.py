@@ -25,8 +25,13 @@ _AWKWARD_ZERO = r"^(?:[+-]?[0.]++[eE].*|[^eE]{1,90000}+[eE]-0*+[0-9]{6,})\z"
 # Numbers so large that the cast fails the job instead of giving null (1E2147483647).
 _AWKWARD_GIANT = r"^[^eE]++[eE]\+?0*+[0-9]{6,}\z"
 
-_FINEST_SCALE = 20
-_SLIVERS_PER_CENT = 10 ** (_FINEST_SCALE - 2)
+# Sign, whole part, decimals, and the exponent's sign and digits, of a number known to be valid.
+_NUMBER_PARTS = r"^[\x00-\x20]*+([+-]?)([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?)0*+([0-9]*+))?"
+
+# A sliver is 1e-20 dollars: the finest unit of which a cent's worth fits a machine integer.
+_SLIVER_SCALE = 20
+_SLIVERS_PER_CENT = 10 ** (_SLIVER_SCALE - 2)
+_FARTHEST_EXPONENT = 2**62
 _LIMB = 2**31
 
 
@@ -37,16 +42,44 @@ def lenient_cents(amount: Column) -> Column:
 
 def strict_cents(amount: Column) -> Column:
     """Cents of an amount such as `$1234.50`, or null if it holds more than a number."""
-    return _cents(amount, _strict_number(amount))
+    return _cents(amount, _number(F.replace(amount, F.lit("$"))))
+
 
+def strict_decimals(amount: Column, cents: Column) -> Column:
+    """All that follows the point of an amount with these `strict_cents`, its exponent applied.
 
-def rounding_slivers(amount: Column) -> Column:
-    """What `strict_cents` rounded off, in units of 1e-20 dollars; null if plainly nothing."""
-    number = _strict_number(amount)
-    cut = F.regexp_replace(number, rf"(\.[0-9]{{{_FINEST_SCALE}}})[0-9]+\z", "$1")
-    rest = cut.try_cast(f"decimal(37,{_FINEST_SCALE})") - number.try_cast(AMOUNT)
-    rest_in_cents = (rest.cast(f"decimal(21,{_FINEST_SCALE})") * 100).cast("decimal(19,18)")
-    return F.when(~amount.rlike(_USUAL_FORM), (rest_in_cents * _SLIVERS_PER_CENT).cast("long"))
+    That is a `sign`, a number of leading `zeros` and the further `digits`. It is null for an
+    unreadable amount and for one that plainly has whole cents.
+    """
+    text = F.replace(amount, F.lit("$"))
+    minus, whole, decimals, direction, distance = (
+        F.regexp_extract(text, _NUMBER_PARTS, group) for group in range(1, 6)
+    )
+    steps = F.least(F.concat(F.lit("0"), distance).try_cast("long"), F.lit(_FARTHEST_EXPONENT))
+    point = F.length(whole) + F.when(direction == "-", -1).otherwise(1) * steps
+    first_decimal = F.least(F.greatest(point, F.lit(0)), F.length(amount)).cast("int") + 1
+    parts = F.struct(
+        F.when(minus == "-", -1).otherwise(1).alias("sign"),
+        F.greatest(-point, F.lit(0)).alias("zeros"),
+        F.substr(F.concat(whole, decimals), first_decimal).alias("digits"),
+    )
+    return F.when(cents.isNotNull() & ~amount.rlike(_USUAL_FORM), parts)
+
+
+def rounding_slivers(decimals: Column) -> Column:
+    """What `strict_cents` rounded off the first twenty `strict_decimals`, in slivers."""
+    zeros = F.repeat(F.lit("0"), F.least(decimals["zeros"], F.lit(_SLIVER_SCALE)).cast("int"))
+    twenty = F.rpad(F.concat(zeros, decimals["digits"]), _SLIVER_SCALE, "0")
+    below_a_cent, half = F.substr(twenty, F.lit(3)).cast("long"), _SLIVERS_PER_CENT // 2
+    return decimals["sign"] * ((below_a_cent + half) % _SLIVERS_PER_CENT - half)
+
+
+def fine_digits(decimals: Column) -> Column:
+    """The `strict_decimals` after the twentieth as `sign:zeros:digits`; null if all are zero."""
+    zeros = decimals["zeros"] - _SLIVER_SCALE
+    digits = F.substr(decimals["digits"], F.greatest(-zeros, F.lit(0)).cast("int") + 1)
+    text = F.concat_ws(":", decimals["sign"], F.greatest(zeros, F.lit(0)), digits)
+    return F.when(digits.rlike("[1-9]"), text)
 
 
 def dollars(cents: Column, as_type: str = AMOUNT) -> Column:
@@ -74,15 +107,16 @@ def total_dollars(cents: Column) -> Column:
     return dollars(wide_sum(cents), TOTAL)
 
 
-def unrounded_total_dollars(cents: Column, slivers: Column) -> Column:
-    """Aggregate: the sum of amounts as written, rounded to cents only at the end."""
-    rest = F.coalesce(wide_sum(slivers), F.lit(0))
-    whole = wide_sum(cents) + quotient(rest, _SLIVERS_PER_CENT)
-    part = rest % _SLIVERS_PER_CENT
+def rounded_total(cents: Column, slivers: Column, has_rest: Column | bool = False) -> Column:
+    """Dollars from sums of cents and slivers; with `has_rest`, plus some part of one sliver."""
+    half_slivers = 2 * slivers + F.lit(has_rest).cast("int")
+    whole = cents + quotient(half_slivers, 2 * _SLIVERS_PER_CENT)
+    part = half_slivers % (2 * _SLIVERS_PER_CENT)
     # Whole cents plus 18 decimals would not fit a decimal. Rounding only needs to know which
     # side of a half the part is on, so it is replaced by one, two or three quarters.
-    quarters = F.sign(part) * (2 + F.sign(2 * F.abs(part) - _SLIVERS_PER_CENT))
-    return dollars(F.round(whole + (quarters / 4).cast("decimal(2,2)")), TOTAL)
+    quarters = F.sign(part) * (2 + F.sign(F.abs(part) - _SLIVERS_PER_CENT))
+    in_cents = whole.cast("decimal(33,0)") + (quarters / 4).cast("decimal(2,2)")
+    return dollars(F.round(in_cents), TOTAL)
 
 
 def or_zero(total: Column) -> Column:
@@ -101,8 +135,11 @@ def rounded_average(total: Column, count: Column) -> Column:
     return dollars(F.when(count > 0, quotient(total * 200 + half, count * 2)), TOTAL)
 
 
-def _strict_number(amount: Column) -> Column:
-    return _number(F.replace(amount, F.lit("$")))
+def rounded_share(total: Column, parts: Column) -> Column:
+    """Like `rounded_average`, for a positive number of `parts` and a result of any size."""
+    doubled = (total * 200).cast("decimal(38,0)") + F.when(total < 0, -parts).otherwise(parts)
+    cents = (doubled - doubled % (2 * parts)) / (2 * parts)
+    return dollars(cents.cast("decimal(32,0)"), TOTAL)
 
 
 def _number(text: Column) -> Column:

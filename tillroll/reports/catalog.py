@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import domestic, international
+from tillroll.operators.exact_sums import exact_totals
 from tillroll.operators.spend import overall_spend
 from tillroll.reports import top_categories, totals
 from tillroll.reports.tallies import Tally
@@ -15,12 +16,13 @@ from tillroll.reports.tallies import Tally
 
 @dataclass(frozen=True, kw_only=True)
 class Report:
-    """One report. Its steps, of which the last three are optional:
+    """One report. Its steps, of which the last four are optional:
 
     - `tally` says what to count in the pass over the lines.
     - `figures` turns the counted tally into figures per key.
     - `scope` keeps those that the state table puts inside the report.
     - `present` turns the figures and the category table into the report's rows.
+    - `settle` completes those rows once they are stored.
     - `overall` turns the figures into one row for all keys together.
 
     Its layout:
@@ -37,6 +39,7 @@ class Report:
     figures: Callable[[DataFrame], DataFrame]
     scope: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     present: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    settle: Callable[[DataFrame], DataFrame] | None = None
     overall: Callable[[DataFrame], DataFrame] | None = None
     columns: tuple[str, ...]
     measure: str
@@ -65,7 +68,8 @@ AMOUNT_BY_CLIENT = Report(
     name="amount_by_client",
     purpose="Total spend per client.",
     tally=partial(totals.strict_amounts, "client_id", last_field="amount"),
-    figures=totals.amount_totals,
+    figures=partial(totals.amount_parts, key="client_id"),
+    settle=partial(exact_totals, key="client_id"),
     columns=("client_id", "total_amount"),
     measure="total_amount",
 )
@@ -73,7 +77,8 @@ AMOUNT_BY_CITY = Report(
     name="amount_by_city",
     purpose="Total spend per city as spelled.",
     tally=partial(totals.strict_amounts, "merchant_city", last_field="merchant_city"),
-    figures=totals.amount_totals,
+    figures=partial(totals.amount_parts, key="merchant_city"),
+    settle=partial(exact_totals, key="merchant_city"),
     columns=("merchant_city", "total_amount"),
     measure="total_amount",
 )
@@ -81,7 +86,8 @@ AMOUNT_BY_CITY_CSV = Report(
     name="amount_by_city_csv",
     purpose="Total spend per city, with columns found by header name; replaces earlier output.",
     tally=totals.named_amounts,
-    figures=totals.named_totals,
+    figures=totals.named_parts,
+    settle=partial(exact_totals, key="merchant_city"),
     columns=("merchant_city", "total_amount"),
     measure="total_amount",
     header=("merchant_city", "TotalAmount"),

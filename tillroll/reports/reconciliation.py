@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import TOTAL, or_zero, total_dollars
 from tillroll.functions.text import place_key
 from tillroll.operators.cleaning import having
+from tillroll.operators.exact_sums import exact_totals
+from tillroll.plans.scratch import materialize
 from tillroll.reports.tallies import Tally, line_count, take_tallies
-from tillroll.reports.totals import lenient_amounts, strict_amounts
+from tillroll.reports.totals import amount_parts, lenient_amounts, strict_amounts
 
 
 def reconcile_city_totals(lines: DataFrame) -> DataFrame:
@@ -19,14 +21,18 @@ def reconcile_city_totals(lines: DataFrame) -> DataFrame:
     `unreadable_lines` are in neither report.
     """
     strict, lenient = strict_amounts("merchant_city", "merchant_city"), lenient_amounts()
-    loose_cents = F.when(F.col("strict_cents").isNull(), F.col("cents"))
+    loose_cents = F.when(F.col("amount_cents").isNull(), F.col("cents"))
     loose = {"loose_lines": F.count(loose_cents), "loose_amount": total_dollars(loose_cents)}
     both = Tally(
-        keys=("merchant_city",),
+        keys=strict.keys,
         readings={**strict.readings, **lenient.readings},
         measures={**line_count(), **strict.measures, **lenient.measures, **loose},
     )
-    [spellings] = take_tallies(lines, [both], strict=False)
+    tally = materialize(*take_tallies(lines, [both], strict=False))
+    exact = exact_totals(amount_parts(tally, "merchant_city"), "merchant_city")
+    spellings = tally.unionByName(
+        exact.withColumnRenamed("total_amount", "strict_total"), allowMissingColumns=True
+    )
 
     strict_total, loose_amount, lenient_total = (
         or_zero(F.sum(name)) for name in ("strict_total", "loose_amount", "total_amount")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,13 @@ class ReportResult:
         write_report(self.rows, folder, report.order(), columns, bool(report.header), replace)
 
     def show(self) -> None:
-        """Print the first rows and the overall figures."""
-        shown = self.report.preview_rows or self.rows.count()
-        self.rows.orderBy(*self.report.order()).show(shown, truncate=False)
+        """Print the first rows, or all of them a partition at a time, and the overall figures."""
+        ordered = self.rows.orderBy(*self.report.order())
+        if self.report.preview_rows:
+            ordered.show(self.report.preview_rows, truncate=False)
+        else:
+            for values in chain([ordered.columns], ordered.toLocalIterator()):
+                print("", *values, "", sep="|")
         if self.report.overall:
             self.report.overall(self.figures).show(truncate=False)
 
@@ -88,7 +93,8 @@ def _finish(report: Report, tally: DataFrame, source: ReportInput) -> ReportResu
     if report.scope:
         figures = report.scope(figures, source.table("us_states"))
     rows = report.present(figures, source.table("mcc_dim")) if report.present else figures
-    return ReportResult(report, materialize(rows), figures)
+    stored = materialize(rows)
+    return ReportResult(report, report.settle(stored) if report.settle else stored, figures)
 
 
 def _row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,37 +1,38 @@
 """The reports that total or count the lines of an export: each one's tally and its rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import named_field
 from tillroll.functions.money import (
+    fine_digits,
     lenient_cents,
     rounding_slivers,
     strict_cents,
+    strict_decimals,
     total_dollars,
-    unrounded_total_dollars,
+    wide_sum,
 )
 from tillroll.functions.payment import transaction_type
 from tillroll.functions.text import is_blank, place_key
 from tillroll.operators.cleaning import having
+from tillroll.operators.exact_sums import PARTS
 from tillroll.operators.spend import merged_measures, with_average
 from tillroll.reports.tallies import Tally, line_count, reaches
 
 
 def strict_amounts(key: str, last_field: str) -> Tally:
-    """Strictly read amounts per `key`, added up with all their decimals and only then rounded."""
-    amount, cents = F.col("amount"), F.col("strict_cents")
-    return Tally(
-        keys=(key,),
-        readings={"strict_cents": strict_cents(amount), "slivers": rounding_slivers(amount)},
-        measures={"strict_total": unrounded_total_dollars(cents, F.col("slivers"))},
-        checks=reaches(last_field) | {"malformed amount": cents.isNotNull() | amount.isNull()},
-    )
+    """Strictly read amounts per `key`, added up in parts that lose none of their decimals."""
+    is_readable = F.col("amount_cents").isNotNull() | F.col("amount").isNull()
+    checks = reaches(last_field) | {"malformed amount": is_readable}
+    return replace(_unrounded(key, "amount"), checks=checks)
 
 
-def amount_totals(tally: DataFrame) -> DataFrame:
-    """The `total_amount` per key of `strict_amounts`, with the key exactly as written."""
-    return tally.dropna().withColumnRenamed("strict_total", "total_amount")
+def amount_parts(tally: DataFrame, key: str) -> DataFrame:
+    """What `exact_totals` needs of `strict_amounts`, with the key exactly as written."""
+    return having(_parts(tally, key, "amount"), key, "cents_sum")
 
 
 def named_amounts() -> Tally:
@@ -50,33 +51,24 @@ def named_amounts() -> Tally:
         text = named_field(F.col("fields"), names, name)
         return F.nullif(F.when(F.col("is_named"), text), F.lit(""))
 
-    amount, cents = F.col("named_amount"), F.col("named_cents")
-    is_readable = cents.isNotNull() | amount.isNull()
+    sums = _unrounded("named_city", "named_amount")
+    named = {"is_named": is_used, "named_city": value("merchant_city")}
+    is_readable = F.col("named_amount_cents").isNotNull() | F.col("named_amount").isNull()
     return Tally(
-        keys=("named_city",),
-        readings={
-            "is_named": is_used,
-            "named_city": value("merchant_city"),
-            "named_amount": value("amount"),
-            "named_cents": strict_cents(amount),
-            "named_slivers": rounding_slivers(amount),
-        },
-        measures={
-            "named_lines": F.count_if(F.col("is_named") & is_readable),
-            "named_total": unrounded_total_dollars(cents, F.col("named_slivers")),
-        },
+        keys=sums.keys,
+        readings={**named, "named_amount": value("amount"), **sums.readings},
+        measures={"named_lines": F.count_if(F.col("is_named") & is_readable), **sums.measures},
         checks={"malformed value in the column amount": is_readable},
     )
 
 
-def named_totals(tally: DataFrame) -> DataFrame:
-    """The `total_amount` per city of `named_amounts`.
+def named_parts(tally: DataFrame) -> DataFrame:
+    """What `exact_totals` needs of `named_amounts`, per `merchant_city`.
 
     Lines without a city form a group of their own, and a city without any amount has no total.
     """
-    return tally.where(F.col("named_lines") > 0).select(
-        F.col("named_city").alias("merchant_city"), F.col("named_total").alias("total_amount")
-    )
+    parts = _parts(tally.where(F.col("named_lines") > 0), "named_city", "named_amount")
+    return parts.withColumnRenamed("named_city", "merchant_city")
 
 
 def card_uses() -> Tally:
@@ -112,3 +104,26 @@ def city_statistics(tally: DataFrame) -> DataFrame:
         .agg(*merged_measures())
     )
     return with_average(cities)
+
+
+def _unrounded(key: str, amount: str) -> Tally:
+    """The `PARTS` of the sum of the column `amount`, under names that start with that column's."""
+    cents, decimals = F.col(f"{amount}_cents"), F.col(f"{amount}_decimals")
+    return Tally(
+        keys=(key, f"{amount}_fine_digits"),
+        readings={
+            f"{amount}_cents": strict_cents(F.col(amount)),
+            f"{amount}_decimals": strict_decimals(F.col(amount), cents),
+            f"{amount}_slivers": rounding_slivers(decimals),
+            f"{amount}_fine_digits": fine_digits(decimals),
+        },
+        measures={
+            f"{amount}_amount_count": F.count(cents),
+            f"{amount}_cents_sum": wide_sum(cents),
+            f"{amount}_sliver_sum": wide_sum(F.col(f"{amount}_slivers")),
+        },
+    )
+
+
+def _parts(tally: DataFrame, key: str, amount: str) -> DataFrame:
+    return tally.select(key, *[F.col(f"{amount}_{part}").alias(part) for part in PARTS])
