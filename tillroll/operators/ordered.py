@@ -1,8 +1,9 @@
 """Ordered scans over groups that may be too large for one task.
 
-A plain window puts a whole group into one task. Here the rows are cut into even *slices* along
-the sort order, so a large group spans many slices. Each slice is scanned by itself, and what it
-must know of the other slices comes from a summary with at most two rows per slice.
+A plain window puts a whole group into one task. Here a sample tells which groups are large and
+where to cut them into even *slices* along the sort order; any other group is one slice. The rows
+are shuffled once, by group and slice. What a slice must know of the others comes from a summary
+with a row per slice of the large groups, of which there are a few per task.
 
 `keys` must not be null, and `order` names columns that sort ascending. Rows of a group that tie
 in `order` must be interchangeable.
@@ -17,6 +18,9 @@ from tillroll.plans.scratch import materialize
 from tillroll.plans.sizing import shuffle_width
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
+_SLICES_PER_TASK = 3
+_SAMPLES_PER_SLICE = 32
 
 
 def running_totals(
@@ -28,16 +32,15 @@ def running_totals(
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     spanning = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.where(_IS_CUT)
+        .groupBy(*keys, _SLICE)
         .agg(*[F.sum(name).alias(name) for name in columns])
         .select(
             *keys,
             _SLICE,
-            F.count("*").over(group).alias("_slices"),
             *[F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in columns],
             *[F.sum(name).over(group).alias(f"_all_{name}") for name in columns],
         )
-        .where(F.col("_slices") > 1)
     )
 
     part = Window.partitionBy(*keys, _SLICE).orderBy(*order)
@@ -57,23 +60,16 @@ def with_previous(
     """Add `previous_<column>`: the last non-null `column` among the group's earlier rows."""
     sliced = _sliced(rows, keys, order)
 
-    # Only the first group of a slice can have begun earlier, and only its last value can be
-    # needed later. In slice order, each entry takes the value of the exit before it.
-    position = F.struct(*keys, F.struct(*order).alias("_order"), F.col(column).alias("_value"))
-    ends = F.array(F.min(position), F.max(F.when(F.col(column).isNotNull(), position)))
-    earlier_ends = (
-        Window.partitionBy(*keys)
-        .orderBy(_SLICE, "_side")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    placed = F.struct(F.struct(*order), F.col(column).alias("value"))
+    earlier_slices = (
+        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy(_SLICE)
-        .agg(ends.alias("_ends"))
-        .select(_SLICE, F.posexplode("_ends").alias("_side", "_end"))
-        .select(_SLICE, "_side", "_end.*")
-        .withColumn("_carried", F.last("_value", ignorenulls=True).over(earlier_ends))
-        .where(F.col("_side") == 0)
-        .select(*keys, _SLICE, "_carried")
+        sliced.where(_IS_CUT)
+        .groupBy(*keys, _SLICE)
+        .agg(F.max(F.when(F.col(column).isNotNull(), placed))["value"].alias("_last"))
+        .withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier_slices))
+        .drop("_last")
     )
 
     earlier_rows = (
@@ -108,12 +104,26 @@ def exact_percentiles(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Spark draws new range bounds on every run, so the slices are fixed by writing them."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    """Add each row's slice, found by binary search among its group's cuts. Shuffles nothing."""
+    rows = materialize(rows)
+    slices = _SLICES_PER_TASK * shuffle_width(rows)
+    position = F.struct(*order)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    cuts = materialize(
+        rows.sample(min(slices * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0), seed=0)
+        .withColumn("_number", number)
+        .where(F.col("_number") % _SAMPLES_PER_SLICE == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    )
+
+    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range((2 * slices).bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        is_beyond = F.get("_cuts", further - 1) <= position
+        sliced = sliced.withColumn(_SLICE, F.when(is_beyond, further).otherwise(F.col(_SLICE)))
+    return sliced.withColumn(_IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def _rejoined(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each slice in a task of its own, joined to a `summary` of at most two rows per slice."""
-    placed = sliced.repartitionById(shuffle_width(sliced), _SLICE)
-    return placed.join(F.broadcast(summary), [*keys, _SLICE], "left")
+    return sliced.join(F.broadcast(materialize(summary)), [*keys, _SLICE], "left")

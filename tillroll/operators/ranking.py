@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.sizing import shuffle_width
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
-    Groups may be of any size: for `k` up to 1000 every task keeps only its own first `k` of a
-    group before the shuffle.
+    Groups may be of any size. For a small `k`, Spark keeps only each task's first `k` of a group
+    before the shuffle. For a larger one, groups are split into parts that are cut to `k` first.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+    def first_k(candidates: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.spark_partition_id(), F.lit(shuffle_width(rows)))
+        rows = first_k(rows.withColumn("_part", part), *keys, "_part").drop("_part")
+    return first_k(rows, *keys)
 
 
 def leaders(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
