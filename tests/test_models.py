@@ -78,6 +78,25 @@ def test_six_different_mixes_fill_all_six_segments(spark):
     assert sorted(size for _, size in sizes.collect()) == [1, 1, 1, 1, 1, 200]
 
 
+def test_clients_who_differ_only_in_rare_codes_among_thousands_are_told_apart(spark):
+    common = [txn(0, client_id=0, mcc=f"common {n}") for n in range(5200)]
+    rare = [txn(client, client_id=client, mcc=f"rare {client}") for client in range(1, 6)] * 10
+    result = segments.client_segments(transactions(spark, common + rare), restarts=1)
+    assert sorted(row.segment for row in result.collect()) == list(range(6))
+
+
+@pytest.mark.parametrize("count", [1, 3, 5])
+def test_fewer_clients_than_segments_all_get_an_answer(spark, data_root, count):
+    tables = Tables(spark, str(data_root / "sf0.01"))
+    by_rows = tables.transactions.dropna(subset="client_id").groupBy("client_id").count()
+    busiest = {row.client_id for row in by_rows.orderBy(F.desc("count")).take(count)}
+    rows = tables.transactions.where(F.col("client_id").isin(busiest))
+    assert {row.client_id for row in segments.client_segments(rows).collect()} == busiest
+    picks = recommendations.recommend_categories(rows, tables.categories, CUTOFF).collect()
+    assert {row.client_id for row in picks} <= busiest
+    assert bool(picks) == (count > 1)
+
+
 def test_predicted_codes_beat_the_commonest_code_by_far(spark, folder):
     coded = queries.predict_missing_mcc(spark, str(folder)).toPandas().dropna(subset="actual_mcc")
     seen = fetch(folder, "SELECT mcc FROM txns WHERE txn_time < '2024-07-01'").mcc

@@ -37,14 +37,14 @@ def fraud_scores(transactions: DataFrame, labels: DataFrame, cutoff: date) -> Da
     Each transaction counts once. Later labels are only passed through, as `is_fraud`.
     """
     dated = having(transactions, "txn_time")
-    rows = materialize(
-        _with_haste(_own_features(dated), dated)
-        .withColumn("is_later", F.col("txn_time") >= midnight(cutoff))
-        .select("txn_id", "is_later", "size", *_SIGNALS)
+    needed = materialize(
+        _own_features(dated)
         .dropDuplicates(["txn_id"])
         .join(labels, "txn_id", "left")
+        .withColumn("is_later", F.col("txn_time") >= midnight(cutoff))
         .where(F.col("is_later") | F.col("is_fraud").isNotNull())
     )
+    rows = _with_haste(needed, dated)
     score = _learned_score(rows.where(~F.col("is_later")))
     return rows.where("is_later").select("txn_id", "is_fraud", score.alias("fraud_score"))
 

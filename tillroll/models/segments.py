@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from tillroll.models.training import in_fixed_order, sparse_vector
 from tillroll.operators.cleaning import having, normalised
-from tillroll.operators.ranking import count_by, leaders
+from tillroll.operators.ordered import running_totals
+from tillroll.operators.ranking import count_by
 from tillroll.plans.concurrency import side_by_side
+from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
 
-# The size of the model is bounded however many junk codes there are.
-_OWN_DIMENSIONS = 4096
-_SHARED_DIMENSIONS = 1024
-
 
 def client_segments(
     transactions: DataFrame, k: int = 6, min_transactions: int = 10, restarts: int = 4
@@ -45,32 +43,31 @@ def cluster_clients(shares: DataFrame, k: int, restarts: int) -> DataFrame:
     if not count:
         return vectors.select("client_id", "transaction_count", F.lit(0).alias("segment"))
 
+    training = in_fixed_order(vectors, count, "client_id").persist()
+
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, seed=seed, initSteps=3, maxIter=30, predictionCol="segment")
-        return learner.fit(in_fixed_order(vectors, count, "client_id"))
+        # Spark's block solver fails when there are fewer than `k` distinct vectors.
+        learner = KMeans(k=k, seed=seed, initSteps=3, maxIter=30, solver="row")
+        return learner.setPredictionCol("segment").fit(training)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9g}")
 
     starts = [partial(fit, seed) for seed in range(restarts)]
-    best = min(side_by_side(shares.sparkSession, starts), key=badness)
+    try:
+        training.count()
+        best = min(side_by_side(shares.sparkSession, starts), key=badness)
+    finally:
+        training.unpersist()
     return best.transform(vectors).drop("features")
 
 
 def _vectors(shares: DataFrame) -> DataFrame:
-    """One sparse vector per client. Common codes get a dimension each; the rarest share some."""
-    weights = shares.groupBy("mcc").count()
-    common = materialize(leaders(weights, [F.desc("count"), "mcc"], _OWN_DIMENSIONS, "place"))
-    own = common.count()
-    size = own + _SHARED_DIMENSIONS * (own == _OWN_DIMENSIONS)
-    shared = own + F.pmod(F.hash("mcc"), F.lit(_SHARED_DIMENSIONS))
+    """One sparse vector per client, in which every code has a dimension of its own."""
+    codes = shares.select("mcc", F.lit(True).alias("all"), F.lit(1).alias("codes")).distinct()
+    index = (F.col("running_codes") - 1).cast("int").alias("index")
+    indexed = materialize(running_totals(codes, ["all"], ["mcc"], ["codes"]).select("mcc", index))
     entries = F.sort_array(F.collect_list(F.struct("index", "share")))
-    client = ["client_id", "transaction_count"]
-    return (
-        shares.join(F.broadcast(common), "mcc", "left")
-        .repartition("client_id")
-        .groupBy(*client, F.coalesce(F.col("place") - 1, shared).alias("index"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy(*client)
-        .agg(sparse_vector(size, entries["index"], entries["share"]).alias("features"))
-    )
+    vector = sparse_vector(indexed.count(), entries["index"], entries["share"])
+    clients = lookup(shares, indexed, ["mcc"]).groupBy("client_id", "transaction_count")
+    return clients.agg(vector.alias("features"))
