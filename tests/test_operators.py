@@ -16,9 +16,10 @@ from tillroll.operators.clipping import sigma_clip
 from tillroll.operators.components import connected_components
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.neighbours import nearest_neighbours
+from tillroll.operators.neighbours import nearest_neighbours, tile_meetings
 from tillroll.operators.ordered import exact_percentiles, running_totals, with_previous
 from tillroll.operators.pagerank import pagerank
+from tillroll.operators.ranking import top_k
 
 KEYED = "key string, at int, value bigint"
 NAMED = "id int, scope string, name string"
@@ -72,6 +73,17 @@ def test_percentiles_are_exact(spark, groups):
     assert_rows(exact_percentiles(rows, ["key"], "value", percents), expected)
 
 
+def test_the_first_thousands_of_a_large_group_are_exact(spark):
+    rows = spark.range(9000, numPartitions=6).selectExpr("id % 9 = 0 AS key", "id")
+    first = top_k(rows, ["key"], ["id"], 1500)
+    expected = [
+        (key, number, rank)
+        for key in (True, False)
+        for rank, number in enumerate([n for n in range(9000) if (n % 9 == 0) == key][:1500], 1)
+    ]
+    assert_rows(first, expected)
+
+
 def test_clipping_is_exact_at_the_limit_and_stops_after_the_last_pass(spark, chance):
     samples = {
         "on the limit": [100] * 9 + [2**63 - 1],
@@ -160,6 +172,13 @@ def test_neighbours_are_those_that_all_pairs_give(spark, chance, count, block_si
     assert_rows(nearest_neighbours(frame(spark, schema, rows), 3, block_size), expected)
 
 
+def test_tiles_of_unlike_vectors_do_not_meet(spark, chance):
+    rows = [(str(n), [f"main {n % 4}", "other"], [99.0, chance.uniform(1, 9)]) for n in range(3600)]
+    vectors = frame(spark, "item string, features array<string>, weights array<double>", rows)
+    meetings = tile_meetings(vectors, 3, 64).select("tile", "partner").collect()
+    assert len(meetings) < len(dict(meetings)) ** 2 / 2
+
+
 def test_pagerank_with_a_hub_and_dead_ends(spark, chance):
     weights = Counter((chance.choice("hhhhabcde"), chance.choice("hhhbcdxyz")) for _ in range(80))
     nodes = {node for pair in weights for node in pair}

@@ -1,14 +1,16 @@
-"""The matrix products that one task of `tillroll.operators.neighbours` does on its block.
+"""The matrix products that the tasks of `tillroll.operators.neighbours` do on packed tiles.
 
-Vectors are pandas rows of `item`, `features` and `weights`.
+Vectors are pandas rows of `item`, `features` and `weights`. A tile is one row for many vectors:
+it names each feature once, and lists the non-zero entries by integer row and column.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 
-_ROWS_PER_PRODUCT = 1024
+TILE = (
+    "items array<string>, features array<string>, "
+    "rows array<int>, columns array<int>, weights array<double>"
+)
 
 # Similarities that agree to nine decimals count as tied.
 _TIE_SCALE = 10**9
@@ -16,80 +18,85 @@ _TIE_SCALE = 10**9
 _ANGLE_SLACK = 1e-6
 
 
-class Matrix:
-    """A bounded number of sparse vectors, laid out densely over the features that they use."""
-
-    def __init__(self, vectors: pd.DataFrame):
-        self._features = pd.Index(sorted(set().union(*vectors["features"])))
-        self._rows, self._squares = self._dense(vectors)
-
-    def cosines(self, others: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-        """A few rows of `others` at a time, with their cosines to all vectors of this matrix."""
-        for start in range(0, len(others), _ROWS_PER_PRODUCT):
-            rows = others.iloc[start : start + _ROWS_PER_PRODUCT]
-            dense, squares = self._dense(rows)
-            yield rows, dense @ self._rows.T / np.sqrt(np.outer(squares, self._squares))
-
-    def _dense(self, vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """The weights on this matrix's features, and the squared lengths over all features."""
-        entries = vectors[["features", "weights"]].reset_index(drop=True)
-        entries = entries.explode(["features", "weights"])
-        row, weight = entries.index.to_numpy(), entries["weights"].to_numpy(float)
-        column = self._features.get_indexer(entries["features"])
-        shared = column >= 0
-        dense = np.zeros((len(vectors), len(self._features)))
-        dense[row[shared], column[shared]] = weight[shared]
-        return dense, np.bincount(row, weight * weight, len(vectors))
-
-
-def with_cell(vectors: pd.DataFrame, pivots: Matrix) -> Iterator[pd.DataFrame]:
-    """Add the nearest pivot as `cell`, and the `angle` to it."""
-    for rows, cosines in pivots.cosines(vectors):
-        yield rows.assign(cell=cosines.argmax(axis=1), angle=_angle(cosines.max(axis=1)))
-
-
-def with_visits(
-    block: pd.DataFrame, pivots: Matrix, radii: np.ndarray, block_counts: np.ndarray, k: int
-) -> pd.DataFrame:
-    """Add to each vector of a block the blocks that may hold one of its `k` neighbours."""
-    visits = []
-    products = zip(Matrix(block).cosines(block), pivots.cosines(block), strict=True)
-    for (rows, own), (_, to_pivots) in products:
+def pack(vectors: pd.DataFrame) -> dict:
+    """The `TILE` columns of `vectors`, in their order."""
+    columns, features = pd.factorize(np.concatenate(list(vectors["features"]), dtype=object))
+    return {
+        "items": vectors["item"].to_numpy(object),
+        "features": features,
+        "rows": np.arange(len(vectors), dtype=np.int32).repeat(vectors["weights"].map(len)),
+        "columns": columns.astype(np.int32),
+        "weights": np.concatenate(list(vectors["weights"])),
+    }
+
+
+def cosines(tile: dict, other: dict) -> np.ndarray:
+    """The cosine of every vector of `tile` with every vector of `other`."""
+    shared = pd.Index(tile["features"]).intersection(pd.Index(other["features"]))
+    (left, left_squares), (right, right_squares) = _dense(tile, shared), _dense(other, shared)
+    return left @ right.T / np.sqrt(np.outer(left_squares, right_squares))
+
+
+def angles(cosine: np.ndarray) -> np.ndarray:
+    """The angles, which unlike cosines obey the triangle inequality."""
+    return np.arccos(np.clip(cosine, -1.0, 1.0))
+
+
+def packed_with_bounds(members: pd.DataFrame, k: int) -> pd.DataFrame:
+    """One tile of vectors that know their `cell`, `tile` and `angle` to the cell's pivot.
+
+    A vector's `k`-th best score within the tile is a floor for its true neighbours. So none of
+    those lies further from the pivot than the tile's `reach`, nor any member than its `radius`.
+    """
+    members = members.sort_values("item")
+    tile = pack(members)
+    floors = np.full(len(members), -_TIE_SCALE)
+    if len(members) > k:
         # A vector is its own best match, so neighbour k is at least as good as match k + 1.
-        worst = np.partition(own, -k - 1)[:, -k - 1] if len(block) > k else np.full(len(rows), -1.0)
-        reach = _angle(worst - 2 / _TIE_SCALE) + _ANGLE_SLACK
-        angles = _angle(to_pivots)
-        beyond_radius = angles - radii
-        beyond_border = (angles - angles.min(axis=1, keepdims=True)) / 2
-        in_reach = np.maximum(beyond_radius, beyond_border) <= reach[:, None]
-        visits.extend(map(np.flatnonzero, in_reach.repeat(block_counts, axis=1)))
-    return block.drop(columns="block").assign(visits=visits)
-
-
-def best_members(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The `k` best members of a block for each visitor, with the `score` that ranks them."""
-    if visitors.empty or members.empty:
-        return pd.DataFrame()
-    members = members.sort_values("item", ascending=False)
-    names = pd.Index(members["item"])
-    kept = min(k, len(names))
-    found = []
-    for rows, cosines in Matrix(members).cosines(visitors):
-        scores = np.floor(cosines * _TIE_SCALE + 0.5).astype(np.int64)
-        scores[names.get_indexer(rows["item"])[:, None] == np.arange(len(names))] = -1
-        merit = scores * len(names) + np.arange(len(names))
-        visitor = np.arange(len(rows)).repeat(kept)
-        member = np.argpartition(merit, -kept)[:, -kept:].ravel()
-        picks = {
-            "item": rows["item"].to_numpy()[visitor],
-            "neighbour": names[member],
-            "similarity": cosines[visitor, member],
-            "score": scores[visitor, member],
-        }
-        found.append(pd.DataFrame(picks))
-    best = pd.concat(found)
-    return best[best["score"] >= 0]
-
-
-def _angle(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1.0, 1.0))
+        floors = np.partition(_scores(cosines(tile, tile)), -k - 1)[:, -k - 1]
+    from_pivot = members["angle"].to_numpy()
+    reach = from_pivot + angles((floors - 2) / _TIE_SCALE) + _ANGLE_SLACK
+    place = {name: members[name].iloc[0] for name in ("cell", "tile")}
+    bounds = {"floors": floors, "radius": from_pivot.max(), "reach": reach.max()}
+    return pd.DataFrame([tile | place | bounds])
+
+
+def best_across(tiles: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The possible neighbours within one tile, or between two in both directions."""
+    first, *others = tiles.to_dict("records")
+    if not others:
+        similarity = cosines(first, first)
+        np.fill_diagonal(similarity, -2.0)
+        return _best(first, first, similarity, k)
+    similarity = cosines(first, *others)
+    return pd.concat([_best(first, *others, similarity, k), _best(*others, first, similarity.T, k)])
+
+
+def _best(tile: dict, other: dict, similarity: np.ndarray, k: int) -> pd.DataFrame:
+    """For each vector of `tile`, those of its `k` best in `other` that reach its floor."""
+    scores = _scores(similarity)
+    width = scores.shape[1]
+    kept = min(k, width)
+    row = np.arange(len(scores)).repeat(kept)
+    column = np.argpartition(scores * width - np.arange(width), -kept)[:, -kept:].ravel()
+    picks = {
+        "item": tile["items"][row],
+        "neighbour": other["items"][column],
+        "similarity": similarity[row, column],
+        "score": scores[row, column],
+    }
+    return pd.DataFrame(picks)[picks["score"] >= tile["floors"][row]]
+
+
+def _dense(tile: dict, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The weights on `features`, and the squared lengths over all features."""
+    rows, weights = tile["rows"], tile["weights"]
+    columns = features.get_indexer(tile["features"])[tile["columns"]]
+    shared = columns >= 0
+    dense = np.zeros((len(tile["items"]), len(features)))
+    dense[rows[shared], columns[shared]] = weights[shared]
+    return dense, np.bincount(rows, weights * weights, len(dense))
+
+
+def _scores(similarity: np.ndarray) -> np.ndarray:
+    return np.floor(similarity * _TIE_SCALE + 0.5).astype(np.int64)

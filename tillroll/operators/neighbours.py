@@ -1,9 +1,10 @@
-"""Exact nearest neighbours by cosine, without joining every vector to every other.
+"""Exact nearest neighbours by cosine, tile by tile.
 
-This is a pivot-partitioned kNN join (Lu, Shen, Chen and Ooi, VLDB 2012). Vectors are grouped
-into cells around pivots, and cells are cut into blocks of bounded size. A vector's own block
-tells how far away its neighbours can be at most. It then visits only the cells that the triangle
-inequality on angles cannot rule out, and each visit returns `k` rows.
+This is a pivot-partitioned kNN join (Lu, Shen, Chen and Ooi, VLDB 2012). Vectors are grouped into
+cells around pivots, and cells are packed into tiles of bounded size. A vector's own tile tells how
+far away its neighbours can be at most. Two tiles meet only if the triangle inequality on angles
+cannot rule that out, and then once, for both directions. Where all vectors are alike it rules out
+little, and the arithmetic grows with the square of their number.
 """
 
 import math
@@ -23,73 +24,84 @@ from tillroll.plans.scratch import materialize
 cloudpickle.register_pickle_by_value(cosine_blocks)
 
 _MAX_PIVOTS = 2048
-_VISITORS_PER_MEMBER = 16
 _VECTOR = "item string, features array<string>, weights array<double>"
+_BOUNDS = "cell int, tile long, floors array<long>, radius double, reach double"
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
     """For each `item`, its `k` most similar others: `rank`, `neighbour` and `similarity`.
 
     `vectors` are sparse: an `item` name, an array of `features` and one of positive `weights`.
     Ties go to the smaller name.
     """
-    vectors = materialize(vectors)
-    count = vectors.count()
-    pivot_count = min(math.isqrt(count) // 4 + 1, _MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("item")).limit(pivot_count).collect()
-    pivots = vectors.sparkSession.sparkContext.broadcast(
-        pd.DataFrame(map(tuple, drawn), columns=vectors.columns)
-    )
-
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matrix = cosine_blocks.Matrix(pivots.value)
-        for batch in batches:
-            yield from cosine_blocks.with_cell(batch, matrix)
-
-    located = materialize(vectors.mapInPandas(locate, f"{_VECTOR}, cell int, angle double"))
-    radii, block_counts = _cell_extents(located, pivot_count, block_size)
-    blocked = _with_block(located, block_counts)
-
-    def plan_visits(block: pd.DataFrame) -> pd.DataFrame:
-        matrix = cosine_blocks.Matrix(pivots.value)
-        return cosine_blocks.with_visits(block, matrix, radii, block_counts, k)
-
-    def visit(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        return cosine_blocks.best_members(visitors, members, k)
-
-    # A block that everybody visits is shared out among several tasks.
-    shards = max(math.ceil(count / (block_size * _VISITORS_PER_MEMBER)), 1)
-    visitors = (
-        blocked.groupBy("block")
-        .applyInPandas(plan_visits, f"{_VECTOR}, visits array<long>")
-        .withColumn("block", F.explode("visits"))
-        .withColumn("shard", F.pmod(F.hash("item"), F.lit(shards)))
-        .drop("visits")
-    )
-    # Among equal vectors only the first k + 1 names can be anybody's neighbour.
-    members = top_k(blocked, ["features", "weights"], ["item"], k + 1).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
     found = (
-        visitors.groupBy("block", "shard")
-        .cogroup(members.groupBy("block", "shard"))
-        .applyInPandas(visit, "item string, neighbour string, similarity double, score long")
+        tile_meetings(vectors, k, block_size)
+        .groupBy(F.least("tile", "partner"), F.greatest("tile", "partner"))
+        .applyInPandas(
+            lambda tiles: cosine_blocks.best_across(tiles, k),
+            "item string, neighbour string, similarity double, score long",
+        )
     )
     best = top_k(found, ["item"], [F.desc("score"), "neighbour"], k)
     return best.select("item", "rank", "neighbour", "similarity")
 
 
-def _cell_extents(located: DataFrame, cells: int, block_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per cell, the widest angle between its pivot and a member, and the blocks that it needs."""
-    radii, block_counts = np.zeros(cells), np.zeros(cells, np.int64)
-    extents = located.groupBy("cell").agg(F.max("angle"), F.ceil(F.count("*") / block_size))
-    for cell, radius, blocks in extents.collect():
-        radii[cell], block_counts[cell] = radius, blocks
-    return radii, block_counts
+def tile_meetings(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each packed `tile` of about `block_size` vectors, once for every `partner` it must meet."""
+    vectors = materialize(vectors)
+    count = vectors.count()
+    cells = min(max(math.isqrt(count) // 4, count // block_size) + 1, _MAX_PIVOTS)
+    drawn = vectors.orderBy(F.xxhash64("item")).limit(cells).toArrow().to_pandas()
+    pivots = cosine_blocks.pack(drawn) if count else None
+
+    located = materialize(_with_cell(vectors, pivots, block_size))
+    tile_counts = np.zeros(len(drawn), np.int64)
+    for cell, size in located.groupBy("cell").count().collect():
+        tile_counts[cell] = math.ceil(size / block_size)
+    tiles = materialize(
+        _with_tile(located, tile_counts)
+        .groupBy("tile")
+        .applyInPandas(
+            lambda members: cosine_blocks.packed_with_bounds(members, k),
+            f"{cosine_blocks.TILE}, {_BOUNDS}",
+        )
+    )
+    must_meet = vectors.sparkSession.sparkContext.broadcast(pivots and _must_meet(tiles, pivots))
+
+    @F.pandas_udf("array<long>")
+    def partners(cell: pd.Series) -> pd.Series:
+        return cell.map(lambda own: np.flatnonzero(must_meet.value[own].repeat(tile_counts)))
 
+    return tiles.withColumn("partner", F.explode(partners("cell")))
 
-def _with_block(located: DataFrame, block_counts: np.ndarray) -> DataFrame:
-    """Replace `cell` by `block`. Blocks are numbered through all cells in order."""
-    first = F.lit(block_counts.cumsum() - block_counts)[F.col("cell")]
-    within = F.pmod(F.xxhash64("item"), F.lit(block_counts)[F.col("cell")])
-    return located.withColumn("block", first + within).drop("cell", "angle")
+
+def _with_cell(vectors: DataFrame, pivots: dict | None, rows_at_once: int) -> DataFrame:
+    """Add the nearest pivot as `cell`, and the `angle` to it."""
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                rows = batch.iloc[start : start + rows_at_once]
+                cosines = cosine_blocks.cosines(cosine_blocks.pack(rows), shared.value)
+                angle = cosine_blocks.angles(cosines.max(axis=1))
+                yield rows.assign(cell=cosines.argmax(axis=1), angle=angle)
+
+    return vectors.mapInPandas(locate, f"{_VECTOR}, cell int, angle double")
+
+
+def _with_tile(located: DataFrame, tile_counts: np.ndarray) -> DataFrame:
+    """Tiles are numbered through all cells in order."""
+    first = F.lit(tile_counts.cumsum() - tile_counts)[F.col("cell")]
+    within = F.pmod(F.xxhash64("item"), F.lit(tile_counts)[F.col("cell")])
+    return located.withColumn("tile", first + within)
+
+
+def _must_meet(tiles: DataFrame, pivots: dict) -> np.ndarray:
+    """For every two cells, whether one may hold a neighbour of a vector in the other."""
+    apart = cosine_blocks.angles(cosine_blocks.cosines(pivots, pivots))
+    radius, reach = np.zeros((2, len(apart)))
+    for cell, *extents in tiles.groupBy("cell").agg(F.max("radius"), F.max("reach")).collect():
+        radius[cell], reach[cell] = extents
+    in_reach = apart <= reach[:, None] + radius
+    return in_reach | in_reach.T
