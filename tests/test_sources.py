@@ -3,6 +3,7 @@ import gzip
 import pytest
 
 from tests.support import HEADER, assert_rows, csv_line, txn, write_export, write_rows
+from tillroll.plans.sizing import REPLAY_BATCH_LIMIT
 from tillroll.sources.landing import replay
 from tillroll.sources.lines import read_lines, read_numbered_lines
 from tillroll.sources.lookups import builtin_categories, builtin_states
@@ -23,7 +24,7 @@ def exports(tmp_path, configure):
         write_export(tmp_path / name, *lines)
     files["packed.csv.gz"] = [HEADER, csv_line(1)]
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n{csv_line(1)}".encode()))
-    return {f"file:{tmp_path / name}": lines for name, lines in files.items()}
+    return files
 
 
 def test_each_file_has_its_own_header(spark, tmp_path, exports):
@@ -37,6 +38,19 @@ def test_each_file_has_its_own_header(spark, tmp_path, exports):
     )
 
 
+@pytest.mark.parametrize(
+    ("path", "name"),
+    [
+        ("in 100%/may", "a+b é.csv"),
+        ("in 100%/may/a+b é.csv", "a+b é.csv"),
+        ("in 100%/*/*.csv", "may/a+b é.csv"),
+    ],
+)
+def test_a_file_is_named_by_its_path_below_the_input(spark, tmp_path, path, name):
+    write_export(tmp_path / "in 100%" / "may" / "a+b é.csv", HEADER)
+    assert_rows(read_lines(spark, f"{tmp_path}/{path}").select("file_name"), [(name,)])
+
+
 def assert_numbered(spark, folder, exports):
     assert_rows(
         read_numbered_lines(spark, str(folder)).select("file_name", "line_no", "line_text"),
@@ -77,3 +91,15 @@ def test_builtin_tables_are_shaped_like_the_stored_ones(spark, data_root):
     assert_rows(builtin_states(spark), stored.states.collect())
     assert builtin_categories(spark).dtypes == stored.categories.dtypes
     assert dict(builtin_categories(spark).collect())["5812"] == "Restaurants"
+
+
+def test_the_batches_of_a_large_replay_are_bounded_in_bytes(spark, tmp_path, configure):
+    for part in range(10):
+        path = tmp_path / "card_transactions.parquet" / f"{part}.parquet"
+        write_rows(path, "card_transactions", [txn(part)])
+    configure(REPLAY_BATCH_LIMIT, int(2.5 * path.stat().st_size))
+    sizes = []
+    writer = replay(Tables(spark, str(tmp_path)), "card_transactions").writeStream
+    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sum(sizes) == 10 and max(sizes) <= 2

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import new_folder
+from tillroll.plans.sizing import REPLAY_BATCH_LIMIT, allowed_bytes, stored_bytes
 from tillroll.sources.tables import SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
@@ -35,15 +36,24 @@ def replay(
     """`columns` of a whole stored table as a stream of at least `batches` batches, for backfills.
 
     The table's own files are the deliveries. Only a table with too few files is first copied
-    into more, split by split and without a shuffle.
+    into more, split by split and without a shuffle. A large table comes in batches of at most
+    `spark.tillroll.replayBatchBytes`, or of one file, which bounds the work that a stop can undo.
     """
-    rows, folder = tables.read(table).select(*columns), tables.path(table)
+    whole, folder = tables.read(table), tables.path(table)
+    rows, limit = whole.select(*columns), allowed_bytes(whole, REPLAY_BATCH_LIMIT)
+    is_large = stored_bytes(whole) > limit
+    batches = max(batches, math.ceil(stored_bytes(whole) / limit))
     file_count = len(rows.inputFiles())
     if file_count < batches:
         folder = new_folder(tables.spark)
         rows_per_file = rows.count() // (batches * _COPIED_FILES_PER_BATCH) + 1
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        file_count = len(tables.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        whole = tables.spark.read.schema(rows.schema).parquet(folder)
+        file_count = len(whole.inputFiles())
+    if is_large:
+        reader = tables.spark.readStream.schema(SCHEMAS[table])
+        batch_bytes = min(limit, stored_bytes(whole) // batches)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder).select(*columns)
     per_batch = math.ceil(file_count / batches)
     if per_batch * (batches - 1) >= file_count:
         per_batch = max(per_batch - 1, 1)

@@ -2,22 +2,25 @@
 
 Jobs that read exports take a frame of *lines* with the columns `file_name`, `line_text`,
 `is_header` (the line equals line 1 of its file) and `column_names` (the fields of that line 1,
-null if there is none). *Numbered* lines also have a `line_no`, counted from 1.
+null if there is none). *Numbered* lines also have a `line_no`, counted from 1. A file is
+named by its path below the input folder, so it keeps its name when a delivery is moved.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import split_fields, unquoted
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize, new_folder
 from tillroll.plans.sizing import measured
+from tillroll.storage import files
 
 _WHOLE_FILE = "1024g"
+_PATTERN_CHARACTERS = frozenset("*?[{")
 
 
 def stored_lines(table: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Apart from a look at the start of each file, the input is read once, in parallel blocks.
     """
-    return _with_headers(_text(spark, path).drop("block_start"), _first_lines(spark, path))
+    lines = _with_headers(_text(spark, path).drop("block_start"), _first_lines(spark, path))
+    return lines.withColumn("file_name", _name_below_root(spark, path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +62,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = lookup(text, blocks, ["file_name", "block_start"]).select(
         "file_name", line_no.alias("line_no"), "line_text"
     )
-    return _with_headers(numbered, _first_lines(spark, path))
+    lines = _with_headers(numbered, _first_lines(spark, path))
+    return lines.withColumn("file_name", _name_below_root(spark, path))
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +74,16 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _name_below_root(spark: SparkSession, path: str) -> Column:
+    """A file's path below the folder that `path` names, lies in, or starts its pattern in."""
+    system, root = files.hadoop_path(spark, path)
+    while _PATTERN_CHARACTERS & set(root.toUri().getPath()) or system.isFile(root):
+        root = root.getParent()
+    root_uri = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{root.depth()}}}/"
+    escaped = F.regexp_replace("file_name", root_uri, "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line 1 of every file. Each file gets a task of its own, which stops at its first batch."""
     file_by_file = spark.newSession()
