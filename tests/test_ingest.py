@@ -1,11 +1,14 @@
 """Loads, merges and exports: what they write, and that running them again is safe."""
 
 import csv
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import (
     HEADER,
@@ -20,16 +23,17 @@ from tests.support import (
     write_tables,
 )
 from tillroll.cli import main
-from tillroll.ingest import publish
+from tillroll.ingest import publish, queries
 from tillroll.ingest.corrections import Ledger
+from tillroll.ingest.history import History
 from tillroll.ingest.increments import StoredCityStatistics
 from tillroll.ingest.load import LoadedExports
 from tillroll.sources.tables import SCHEMAS
-from tillroll.storage.table import Table
+from tillroll.storage import files, published
 
 
-def subfolders(table: Table) -> set[str]:
-    return {path.name for folder in table.folders for path in Path(folder).glob("*=*")}
+def subfolders(folder: Path) -> list[str]:
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*=*"))
 
 
 def test_each_line_is_loaded_or_set_aside_once(spark, tmp_path):
@@ -55,13 +59,35 @@ def test_each_line_is_loaded_or_set_aside_once(spark, tmp_path):
     )
 
 
+def test_lines_that_arrive_out_of_order_are_all_loaded(spark, tmp_path):
+    texts = {1: HEADER, 2: csv_line(2), 3: "cut,short", 4: csv_line(4), 5: csv_line(5)}
+    for delivery, numbers in enumerate([(1, 4), (1, 2, 3, 4), (1, 5), (1, 2), texts]):
+        lines = [("a.csv", number, texts[number]) for number in numbers]
+        folder = write_tables(tmp_path / str(delivery), transaction_lines=lines)
+        loaded = queries.load_transactions(spark, str(folder), str(tmp_path / "out"))
+    assert_rows(loaded.select("line_no", "txn_id"), [(2, 2), (4, 4), (5, 5)])
+    assert LoadedExports(spark, str(tmp_path / "out")).quarantine().count() == 1
+
+
+def test_a_file_is_known_again_in_another_folder_and_must_not_differ(spark, tmp_path, capsys):
+    def load(folder: str, *lines: str) -> int:
+        write_export(tmp_path / folder / "a.csv", HEADER, *lines)
+        return main(["load", str(tmp_path / folder), str(tmp_path / "out")])
+
+    assert load("inbox", csv_line(1)) == load("archive", csv_line(1)) == 0
+    assert load("other", csv_line(2), csv_line(3)) == 1
+    assert "a.csv: line 2 differs" in capsys.readouterr().err
+    loaded = LoadedExports(spark, str(tmp_path / "out")).transactions()
+    assert_rows(loaded.select("file_name", "txn_id"), [("a.csv", 1)])
+
+
 def test_an_audit_stores_its_findings(spark, tmp_path):
     export = write_export(tmp_path / "a.csv", HEADER, csv_line(1), "", csv_line(1))
     assert main(["audit", str(export), str(tmp_path / "out")]) == 0
-    files, columns, rejected = (
-        Table(spark, f"{tmp_path}/out/{name}").read() for name in ("files", "columns", "rejected")
+    by_file, columns, rejected = (
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("files", "columns", "rejected")
     )
-    assert_rows(files.select("line_count", "blank_lines", "repeated_lines"), [(4, 1, 1)])
+    assert_rows(by_file.select("line_count", "blank_lines", "repeated_lines"), [(4, 1, 1)])
     assert dict(columns.select("column_name", "inferred_type").collect())["txn_time"] == "timestamp"
     assert_rows(rejected.select("line_no", "reason"), [(3, "blank")])
 
@@ -70,7 +96,35 @@ def test_publishing_the_clean_table_again_replaces_it(spark, tmp_path):
     for name, rows in {"earlier": [txn(1), txn(2)], "later": [txn(2), txn(2), txn(3)]}.items():
         folder = write_tables(tmp_path / name, card_transactions=rows)
         assert main(["query", "clean_transactions", str(folder), str(tmp_path / "out")]) == 0
-    assert_rows(Table(spark, str(tmp_path / "out")).read().select("txn_id"), [(2,), (3,)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("txn_id"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize("name", ["route_by_location", "rejected_lines", "publish_protected_spend"])
+def test_a_plain_reader_sees_only_the_latest_publication(spark, tmp_path, name):
+    for size in (12, 10):
+        folder = write_tables(
+            tmp_path / str(size),
+            card_transactions=[txn(n, client_id=n) for n in range(size)],
+            transaction_lines=[("a.csv", 2 + n, "short") for n in range(size)],
+        )
+        assert main(["query", name, str(folder), str(tmp_path / "out")]) == 0
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sum(row.asDict().get("transaction_count", 1) for row in rows) == 10
+
+
+def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path):
+    published.publish(spark.range(1), str(tmp_path / "out"))
+    failing = spark.range(4, numPartitions=2).where(F.assert_true(F.col("id") < 3).isNull())
+    with pytest.raises(PySparkException):
+        published.publish(failing, str(tmp_path / "out"))
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(0,)])
+
+
+def test_a_folder_with_other_content_is_not_published_over(spark, tmp_path):
+    kept = write_export(tmp_path / "out" / "notes.txt", "mine")
+    with pytest.raises(FileExistsError):
+        published.publish(spark.range(1), str(kept.parent))
+    assert list(kept.parent.iterdir()) == [kept]
 
 
 def test_an_analysis_is_kept_as_parquet(spark, tmp_path):
@@ -87,14 +141,15 @@ def test_an_export_keeps_all_text_and_replaces_the_earlier_one(spark, tmp_path):
         txn(n, merchant_city=text, error_text=text, merchant_state=places[n % len(places)])
         for n, text in enumerate(texts)
     ]
-    publish.export_by_location(transactions(spark, [txn(99, merchant_state="WY")]), str(tmp_path))
-    exported = publish.export_by_location(transactions(spark, rows), str(tmp_path))
+    out = tmp_path / "export"
+    publish.export_by_location(transactions(spark, [txn(99, merchant_state="WY")]), str(out))
+    exported = publish.export_by_location(transactions(spark, rows), str(out))
 
     assert_rows(exported.drop("location"), [row.values() for row in rows])
-    table = Table(spark, str(tmp_path))
-    assert len(subfolders(table)) == len(places)
-    assert {"place=CA", "place=UNKNOWN"} < subfolders(table)
-    [part] = Path(*table.folders).glob("place=CA/*.csv")
+    assert len(subfolders(out)) == len(places)
+    assert {"place=CA", "place=UNKNOWN"} < set(subfolders(out))
+    assert "place=WY" not in subfolders(out)
+    [part] = out.glob("place=CA/*.csv")
     with part.open(newline="", encoding="utf-8") as file:
         assert sorted(row["merchant_city"] for row in csv.DictReader(file)) == [" a ", "k\\"]
 
@@ -117,7 +172,7 @@ def test_routes_go_to_three_folders(spark, tmp_path):
             (4, "rejected", "no_mcc"),
         ],
     )
-    assert len(subfolders(Table(spark, str(tmp_path)))) == 3
+    assert len(subfolders(tmp_path)) == 3
 
 
 DELIVERIES = [
@@ -131,7 +186,7 @@ def test_corrections_depend_neither_on_order_nor_on_repeats(spark, tmp_path, del
     def merge(changes: list[dict]) -> int:
         write_rows(tmp_path / "changes.parquet", "transaction_corrections", changes)
         assert main(["merge", "corrections", str(tmp_path / "changes.parquet"), path]) == 0
-        return Table(spark, path).version
+        return len(ledger.versions.folders)
 
     path = str(tmp_path / "ledger")
     ledger = Ledger(spark, path)
@@ -144,6 +199,62 @@ def test_corrections_depend_neither_on_order_nor_on_repeats(spark, tmp_path, del
     )
 
 
+def test_a_stopped_merge_leaves_the_earlier_ledger(spark, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise OSError("stopped")
+
+    ledger = Ledger(spark, str(tmp_path / "it's a ledger"))
+    ledger.create(transactions(spark, [txn(1)]))
+    monkeypatch.setattr(files, "rename", stop)
+    with pytest.raises(OSError):
+        ledger.merge(frame(spark, SCHEMAS["transaction_corrections"], DELIVERIES[0]))
+    assert_rows(ledger.current().select("txn_id", "origin"), [(1, "original")])
+
+
+@pytest.mark.parametrize("deliveries", list(permutations(DELIVERIES)))
+def test_back_dated_changes_take_their_place_in_the_history(spark, tmp_path, deliveries):
+    def merge(changes: list[dict]) -> int:
+        write_rows(tmp_path / "changes.parquet", "transaction_corrections", changes * 2)
+        assert main(["merge", "history", str(tmp_path / "changes.parquet"), path]) == 0
+        return len(history.versions.folders)
+
+    path = str(tmp_path / "history")
+    history = History(spark, path)
+    history.create(transactions(spark, [txn(1), txn(2), txn(3), txn(3)]))
+    first, second = deliveries
+    assert merge(first) < merge([*second, change(6, 2, day=2)]) == merge(first)
+    monday, tuesday = datetime(2024, 4, 1), datetime(2024, 4, 2)
+    assert_rows(
+        history.read().select(*history.read().columns[:7], "amount"),
+        [
+            (1, 1, None, "original", None, monday, False, "$1.00"),
+            (1, 2, 9, "replaced", monday, tuesday, False, "$9.00"),
+            (1, 3, 1, "replaced", tuesday, None, True, None),
+            (2, 1, None, "original", None, monday, False, "$1.00"),
+            (2, 2, 4, "replaced", monday, tuesday, False, "$1.00"),
+            (2, 3, 2, "voided", tuesday, tuesday, False, None),
+            (2, 4, 6, "inserted", tuesday, None, True, "$1.00"),
+            (3, 1, None, "original", None, None, True, "$1.00"),
+            (4, 1, 3, "inserted", monday, monday, False, "$1.00"),
+            (4, 2, 5, "replaced", monday, None, True, "$4.00"),
+        ],
+    )
+
+
+def test_a_rerun_takes_in_newly_posted_rows_but_not_the_history_again(spark, tmp_path):
+    def run(rows: list[dict], **options) -> list:
+        folder = write_tables(tmp_path / "tables", card_transactions=rows)
+        merged = queries.merge_city_statistics(spark, str(folder), str(tmp_path / "out"), **options)
+        return sorted(merged.select("city", "transaction_count", "merge_state").collect())
+
+    december = txn(2, posted_at=datetime(2024, 12, 1))
+    assert run([txn(1), december]) == run([txn(1), december]) == [("ALTON", 2, "updated")]
+    later = [december, txn(3, posted_at=None), txn(4, posted_at=None, merchant_city="New")]
+    assert run(later) == [("ALTON", 3, "updated"), ("NEW", 1, "inserted")]
+    with pytest.raises(FileExistsError, match="another cutoff"):
+        run(later, cutoff=date(2024, 11, 1))
+
+
 def test_an_increment_is_merged_once(spark, tmp_path):
     def merge(delivery: str) -> None:
         assert main(["merge", "city_statistics", f"{tmp_path}/{delivery}", path]) == 0

@@ -1,6 +1,7 @@
 """What keeps the jobs workable on large input: plan shapes, salting and the shared folder."""
 
 import re
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, change, frame, transactions, txn
+from tillroll.analytics.cities import city_moves
 from tillroll.catalog import QUERIES
+from tillroll.ingest import corrections
+from tillroll.models import fraud
+from tillroll.operators.ordered import with_previous
+from tillroll.operators.ranking import top_k
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize, scratch_scope, shared_folder
 from tillroll.reports.catalog import REPORTS
 from tillroll.reports.tallies import take_tallies
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import SCHEMAS, Tables
 from tillroll.storage import files
 
 
@@ -103,6 +109,64 @@ def test_a_table_is_broadcast_only_if_it_is_known_to_be_small(spark, configure,
     assert steps(plan_of(lookup(rows, spark.range(10**9), ["id"])), "SortMergeJoin") == 1
 
 
+@pytest.mark.parametrize("column", ["name", "array(name)", "struct(name)", "map(1, name)"])
+def test_long_repetitive_names_are_not_broadcast_however_well_they_pack(
+    spark, configure, plan_of, column
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = spark.range(5000).withColumn("name", F.lit("Long " * 2000))
+    table = materialize(names.selectExpr("id", f"{column} AS city"))
+    assert steps(plan_of(lookup(spark.range(10), table, ["id"])), "SortMergeJoin") == 1
+
+
+def test_for_a_large_k_groups_are_split_before_they_are_cut(spark, plan_of):
+    rows = spark.range(10, numPartitions=2).withColumn("key", F.col("id") % 2)
+    plan = plan_of(top_k(rows, ["key"], ["id"], 5000))
+    assert re.search(r"hashpartitioning\(key#\d+L, _part", plan)
+
+
+def test_the_ledger_is_never_shuffled(spark, as_if_large, plan_of, tmp_path):
+    ledger = corrections.Ledger(spark, str(tmp_path))
+    ledger.create(transactions(spark, map(txn, range(50))))
+    changes = frame(spark, SCHEMAS["transaction_corrections"], [change(1, 7, day=1)])
+    winners, entries = corrections.latest_changes(changes), ledger.versions.read()
+
+    assert steps(plan_of(ledger.current()), "Exchange") == 0
+    few = plan_of(ledger.entries_of(winners.select("txn_id")))
+    assert steps(few, "Exchange") == 0 and "EqualTo(txn_id,7)" in few
+    many = ledger.entries_of(spark.range(2000).toDF("txn_id"))
+    merging = [step(winners, entries) for step in (corrections.effects, corrections.merged)]
+    for plan in map(plan_of, [many, *merging]):
+        assert steps(plan, "Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_visits_are_shuffled_once_before_their_moves_are_added_up(spark, data_root, plan_of):
+    plan = plan_of(city_moves(Tables(spark, str(data_root / "sf0.001")).transactions))
+    keys = re.findall(r"(?:hash|range)partitioning\((\w+)", plan)
+    assert steps(plan, "Exchange") == 2 and keys == ["card_id", "previous_city"]
+
+
+def test_an_ordered_scan_spreads_a_hot_key_over_the_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(30_000).withColumn("key", F.col("id") % 2 * F.col("id"))
+    by_task = with_previous(rows, ["key"], ["id"], "id").groupBy(F.spark_partition_id())
+    loads = by_task.agg(F.count("*").alias("rows"), F.max("previous_id")).collect()
+    assert max(load.rows for load in loads) < 3000
+
+
+def test_unlabelled_early_rows_are_gone_before_the_card_hours_are_joined(spark, monkeypatch):
+    def note_and_join(rows: DataFrame, uses: DataFrame) -> DataFrame:
+        joined.extend(row.txn_id for row in rows.collect())
+        return with_haste(rows, uses)
+
+    joined, with_haste = [], fraud._with_haste
+    monkeypatch.setattr(fraud, "_with_haste", note_and_join)
+    rows = transactions(spark, [txn(1), txn(2), txn(2), txn(3, txn_time=datetime(2024, 8, 1))])
+    fraud.fraud_scores(rows, frame(spark, SCHEMAS["fraud_labels"], [(2, 0)]), date(2024, 7, 1))
+    assert sorted(joined) == [2, 3]
+
+
 def test_a_scope_removes_its_own_copies_and_nothing_else(spark):
     def folder_of(rows: DataFrame) -> str:
         return rows.inputFiles()[0].rpartition("/")[0]

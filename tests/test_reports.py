@@ -58,19 +58,27 @@ def test_each_report_is_one_sorted_file(report, tmp_path, name):
     assert parts(tmp_path / "out") == [EXPECTED_FILES[name]]
 
 
-def test_a_large_report_is_split_into_files_that_continue_each_other(report, as_if_large, tmp_path):
+def test_a_report_that_is_sorted_by_many_tasks_is_one_file(report, as_if_large, tmp_path):
     report("amount_by_client", [csv_line(n, client_id=n, amount=f"${n}.00") for n in range(300)])
-    written = parts(tmp_path / "out")
-    assert len(written) > 1
-    assert sum(written, []) == [f"{n},{n}.00" for n in reversed(range(300))]
+    assert parts(tmp_path / "out") == [[f"{n},{n}.00" for n in reversed(range(300))]]
 
 
-def test_a_large_report_is_wholly_replaced_by_a_smaller_one(report, as_if_large, tmp_path):
-    for size in (300, 60):
+def test_a_report_of_any_size_has_one_header_and_replaces_the_last(report, as_if_large, tmp_path):
+    for size in (300, 1, 0):
         lines = [csv_line(n, merchant_city=n, amount=f"${n}.00") for n in range(size)]
         assert report("amount_by_city_csv", lines) == 0
-    rows = [row for _, *rows in parts(tmp_path / "out") for row in rows]
-    assert rows == [f"{n},{n}.00" for n in reversed(range(60))]
+        rows = [f"{n},{n}.00" for n in reversed(range(size))]
+        assert parts(tmp_path / "out") == [["merchant_city,TotalAmount", *rows]]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "out"]
+
+
+def test_every_total_of_unrounded_amounts_keeps_all_their_decimals(report, tmp_path):
+    amounts = ["0.004999999999999999999", "0.000000000000000000001", "$99999999999999999.009"]
+    assert report("all", [csv_line(1, amount=amount) for amount in amounts]) == 0
+    for name in ("amount_by_client", "amount_by_city", "amount_by_city_csv"):
+        [[*_, line]] = parts(tmp_path / "out" / name)
+        assert line.endswith(",0.01")
+    assert parts(tmp_path / "out" / "chip_usage_count") == [["Chip Transaction,3"]]
 
 
 @pytest.mark.parametrize("arguments", [[], ["amount_by_city"], ["all", "in"], ["x", "in", "out"]])
@@ -137,6 +145,11 @@ def test_stored_tables_take_the_place_of_the_builtin_ones(report, tmp_path, caps
     assert "|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_run_says_when_it_falls_back_on_a_builtin_table(report, capsys):
+    report("top_categories_by_city", GOOD_LINES)
+    assert "Using the built-in mcc_dim" in capsys.readouterr().out
+
+
 def test_a_report_needs_only_the_tables_that_it_uses(spark, tmp_path):
     lines = [("export.csv", 1, HEADER), ("export.csv", 2, csv_line(1))]
     write_rows(tmp_path / "transaction_lines.parquet", "transaction_lines", lines)

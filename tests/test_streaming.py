@@ -1,7 +1,7 @@
 """Streams that are stopped at the worst moments must end with the same tables as any other."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,17 +12,19 @@ from tests.support import (
     HEADER,
     NOON,
     assert_rows,
+    change,
     csv_line,
     database,
     txn,
     write_export,
     write_rows,
+    write_tables,
 )
 from tillroll.catalog import QUERIES
 from tillroll.cli import main
 from tillroll.crosscheck import crosscheck_sql
 from tillroll.storage.table import Table
-from tillroll.streaming import bursts
+from tillroll.streaming import bursts, clashes
 from tillroll.streaming.catalog import STREAM_JOBS
 
 
@@ -125,3 +127,52 @@ def test_a_burst_may_reach_over_many_periods(deliver, monkeypatch):
     minutes = random.Random(4).sample(range(0, 300, 9), 34)
     deliver("card_bursts", [*map(use, minutes), *map(use, (470, 479, 481))])
     assert_rows(deliver("card_bursts", [use(307)]), [burst(0, 307, 35), burst(470, 481, 3)])
+
+
+def test_a_late_use_raises_and_changes_the_clashes_after_it(deliver, monkeypatch):
+    def alerts(*uses: tuple[float, str]) -> list:
+        rows = [use(minute, merchant_state=state) for minute, state in uses]
+        online = use(50, merchant_state="WA", merchant_city=" online")
+        table = deliver("location_clashes", [*rows, online]).drop("card_id", "txn_time")
+        return sorted(table.collect())
+
+    monkeypatch.setattr(clashes, "_PERIOD", timedelta(minutes=30))
+    assert alerts((0, "CA"), (60, "NY"), (60, "NY"), (61, "NY"), (121.001, "TX")) == [
+        (60_000, "NY", 1, 0, "CA")
+    ]
+    assert alerts((1, "TX"), (0, "CA")) == [
+        (1000, "TX", 1, 0, "CA"),
+        (60_000, "NY", 2, 1000, "TX"),
+        (61_000, "NY", 1, 1000, "TX"),
+    ]
+
+
+def test_a_purchase_is_in_the_seven_windows_that_start_on_or_before_its_day(deliver):
+    deliver("weekly_location_spend", [txn(1, txn_time=datetime(2024, 3, 13, 23, 59))])
+    late = txn(2, txn_time=datetime(2024, 3, 7), amount="$2.00")
+    windows = deliver("weekly_location_spend", [late, txn(3, merchant_state="n/a")])
+    figures = [(1, 2)] * 6 + [(2, 3)] + [(1, 1)] * 6
+    assert_rows(windows, [("CA", date(2024, 3, day), *sums) for day, sums in enumerate(figures, 1)])
+
+
+def test_a_transaction_is_ingested_once_and_is_late_only_beyond_72_hours(deliver):
+    limit = NOON + timedelta(hours=72)
+    rows = [txn(1, posted_at=limit), txn(2, posted_at=limit + timedelta(microseconds=1))]
+    deliver("ingest_once", [*rows, txn(3, posted_at=None)])
+    stored = deliver("ingest_once", [*rows, txn(3, posted_at=None), txn(4, txn_time=None)] * 2)
+    assert_rows(stored.select("txn_id", "is_late"), [(1, False), (2, True), (3, False), (4, False)])
+
+
+def test_city_totals_follow_corrections_that_move_void_add_and_come_late(spark, tmp_path, catch_up):
+    def totals(name: str, changes: list[dict]) -> list:
+        write_rows(tmp_path / "landing" / f"{name}.parquet", "transaction_corrections", changes)
+        assert catch_up("corrected_city_totals", "--tables", str(tables)) == 0
+        return sorted(Table(spark, str(tmp_path / "out")).read().collect())
+
+    rows = [txn(1), txn(1), txn(2, amount="$2.00"), txn(3, merchant_city="Bree")]
+    tables = write_tables(tmp_path / "tables", card_transactions=rows)
+    moved = change(1, 2, day=5, merchant_city="Cole", amount="$7.00")
+    voided = change(2, 3, day=5, kind="void")
+    assert totals("a", [moved, voided]) == [("ALTON", 1, 1), ("COLE", 1, 7)]
+    outdated, tied = change(3, 3, day=4), change(4, 2, day=5, amount="$3.00")
+    assert totals("b", [outdated, tied, moved, change(5, 9, day=1)]) == [("ALTON", 3, 5)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.catalog import QUERIES
 from tillroll.ingest import audit
 from tillroll.ingest.corrections import Ledger
+from tillroll.ingest.history import History
 from tillroll.ingest.increments import StoredCityStatistics
 from tillroll.ingest.load import LoadedExports
 from tillroll.plans.scratch import scratch_scope
@@ -24,7 +25,8 @@ from tillroll.sources.lines import read_lines, read_numbered_lines
 from tillroll.sources.lookups import BUILTIN_TABLES
 from tillroll.sources.tables import SCHEMAS, Tables
 from tillroll.storage import files
-from tillroll.storage.table import Batch, Table, store
+from tillroll.storage.published import publish
+from tillroll.storage.table import Batch, Table
 from tillroll.streaming.catalog import STREAM_JOBS
 
 _REPORTS = {report.name: report for report in REPORTS}
@@ -59,7 +61,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check CSV exports, and store the findings as the tables files, columns and rejected."""
+    """Check CSV exports, and publish the findings as the tables files, columns and rejected."""
     lines = read_numbered_lines(spark, args.input)
     checks = {
         "files": audit.audit_files,
@@ -67,7 +69,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
         "rejected": audit.rejected_lines,
     }
     for name, check in checks.items():
-        store(check(lines), f"{args.output}/{name}").show()
+        publish(check(lines), f"{args.output}/{name}").show()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +85,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
     if args.name == "corrections":
         Ledger(spark, args.table).merge(delivered("transaction_corrections"))
+    elif args.name == "history":
+        History(spark, args.table).merge(delivered("transaction_corrections"))
     else:
         delivery = Batch(files.full_name(spark, args.input))
         StoredCityStatistics(spark, args.table).merge(delivered("card_transactions"), delivery)
@@ -127,9 +131,12 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stored(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
     if args.tables:
-        return Tables(spark, args.tables).read(name)
+        tables = Tables(spark, args.tables)
+        print(f"Using {tables.path(name)}")
+        return tables.read(name)
     if name not in BUILTIN_TABLES:
         raise FileNotFoundError(f"{args.name} needs --tables, a data folder with {name}")
+    print(f"Using the built-in {name}; name a folder with your own by --tables")
     return BUILTIN_TABLES[name](spark)
 
 
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     targets = {
         "corrections": "Changes, into the ledger that the query upsert_corrections stored.",
+        "history": "Changes, into the versions that the query transaction_history stored.",
         "city_statistics": "New transactions; each delivery needs a path of its own.",
     }
     merge = command("merge", _merge, targets)

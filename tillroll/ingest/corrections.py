@@ -1,70 +1,88 @@
-"""A stored transaction table into which replacements, voids and missed rows are merged."""
+"""A stored transaction table into which replacements, voids and missed rows are merged.
+
+The change with the latest `changed_at` wins, then the highest `change_id`. An *entry* is a
+transaction together with the change that last set it. Voided transactions keep their entry, so an
+older change that arrives later cannot revive them. The result therefore depends neither on the
+order of merges nor on repeated ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_k
 from tillroll.plans.scratch import materialize
-from tillroll.storage.table import Table
+from tillroll.storage.buckets import BucketedVersions
+
+_CHANGE = ("changed_at", "change_id")
 
-_CHANGE = ("changed_at", "change_id", "change_type")
+# Up to this many ids are handed to the scan, which then skips buckets and row groups.
+_IDS_IN_A_FILTER = 1000
 
 
 class Ledger:
-    """One row per transaction, with the change that last set it.
+    """One entry per transaction, bucketed and sorted by `txn_id`.
 
-    The change with the latest `changed_at` wins, then the highest `change_id`. Voided
-    transactions are remembered, so an older change that arrives later cannot revive them. The
-    result therefore depends neither on the order of merges nor on repeated ones.
+    Reading it is a plain scan. A merge shuffles only the changes, and writes the next version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, key=["txn_id"])
+        self.versions = BucketedVersions(spark, path, "txn_id")
 
     def create(self, transactions: DataFrame) -> None:
         """Store the uncorrected `transactions`, unless the ledger exists."""
-        if not self._table.exists():
+        if not self.versions.folders:
             unchanged = {
                 "changed_at": F.lit(None).cast("timestamp_ntz"),
                 "change_id": F.lit(None).cast("long"),
                 "is_void": F.lit(False),
                 "origin": F.lit("original"),
             }
-            self._table.replace(transactions.distinct().withColumns(unchanged))
+            self.versions.write(transactions.dropDuplicates(["txn_id"]).withColumns(unchanged))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply `changes`: rows with the ledger's own columns and those that identify a change."""
-        self.apply(materialize(self.effects(changes).select("after")))
-
-    def effects(self, changes: DataFrame) -> DataFrame:
-        """The entry `before` (null if new) and `after` each change that would take effect.
-
-        Both sides of the joins have one row per transaction, so no key is hot. For `after` alone,
-        only the ids and the last changes are read from the ledger.
-        """
-        newest_first = [F.desc("changed_at"), F.desc("change_id")]
-        winners = materialize(top_k(changes, ["txn_id"], newest_first, 1))
-        entries = self._table.read()
-        this_change = F.struct("changed_at", "change_id")
-        touched = entries.join(winners.select("txn_id"), "txn_id", "left_semi").select(
-            "txn_id",
-            F.struct(*entries.columns).alias("before"),
-            this_change.alias("last_change"),
-            (F.col("origin") != "inserted").alias("was_delivered"),
-        )
-        origin = F.when(F.col("was_delivered"), "replaced").otherwise("inserted")
-        return (
-            winners.join(touched, "txn_id", "left")
-            .where(F.coalesce(this_change > F.col("last_change"), F.lit(True)))
-            .withColumns({"is_void": F.col("change_type") == "void", "origin": origin})
-            .select("before", F.struct(*entries.columns).alias("after"))
-        )
-
-    def apply(self, effects: DataFrame) -> None:
-        """Commit stored `effects`. Only the changed entries are written."""
-        if not effects.isEmpty():
-            self._table.upsert(effects.select("after.*"))
+        """Apply `changes`. If the ids and last changes show that none is news, write nothing."""
+        winners, entries = latest_changes(changes), self.versions.read()
+        if not effects(winners, entries).isEmpty():
+            self.versions.write(merged(winners, entries))
+
+    def entries_of(self, ids: DataFrame) -> DataFrame:
+        """The entries whose `txn_id` is among the stored `ids`."""
+        few = ids.take(_IDS_IN_A_FILTER + 1)
+        if len(few) <= _IDS_IN_A_FILTER:
+            return self.versions.read().where(F.col("txn_id").isin([row.txn_id for row in few]))
+        return self.versions.read().join(ids, "txn_id", "left_semi")
 
     def current(self) -> DataFrame:
         """The transactions in force, each with its `origin`: original, replaced or inserted."""
-        return self._table.read().where(~F.col("is_void")).drop("is_void", *_CHANGE)
+        return self.versions.read().where(~F.col("is_void")).drop("is_void", *_CHANGE)
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The winning change of each transaction, stored."""
+    return materialize(top_k(changes, ["txn_id"], [F.desc(name) for name in _CHANGE], 1))
+
+
+def effects(winners: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entry `before` (null if new) and `after` each of the `winners` that takes effect."""
+    return _compared(winners, entries, "left").where("is_news").select("before", "after")
+
+
+def merged(winners: DataFrame, entries: DataFrame) -> DataFrame:
+    """All entries once the `winners` have taken effect."""
+    in_force = F.when(F.col("is_news"), F.col("after")).otherwise(F.col("before"))
+    return _compared(winners, entries, "full").select(in_force.alias("entry")).select("entry.*")
+
+
+def _compared(winners: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    """Both sides have one row per transaction, so no key of the join is hot."""
+    stored = entries.select(
+        "txn_id", F.struct("*").alias("before"), F.struct(*_CHANGE).alias("last_change")
+    )
+    is_later = F.coalesce(F.struct(*_CHANGE) > F.col("last_change"), F.lit(True))
+    origin = F.when(F.col("before.origin") != "inserted", "replaced").otherwise("inserted")
+    return (
+        winners.join(stored, "txn_id", how)
+        .withColumns({"is_void": F.col("change_type") == "void", "origin": origin})
+        .withColumn("is_news", F.col("change_id").isNotNull() & is_later)
+        .select("is_news", "before", F.struct(*entries.columns).alias("after"))
+    )

@@ -1,35 +1,58 @@
 """City statistics that are kept up to date from new transactions alone."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import midnight
 from tillroll.operators.cleaning import priced
 from tillroll.operators.spend import merged_measures, spend_by, with_average
+from tillroll.storage.published import publish
 from tillroll.storage.table import Batch, Table
 
 
+def statistics_since(transactions: DataFrame, cutoff: date, path: str) -> DataFrame:
+    """Merge all that was posted from `cutoff` on into the stored statistics of the time before.
+
+    Those are computed by the first run only and kept in `path/history`. Every run publishes them
+    with the increment as it is now in `path/current`, so newly posted rows are taken in and none
+    counts twice. A row without `posted_at` is part of the increment.
+    """
+    history = Table(transactions.sparkSession, f"{path}/history")
+    period = Batch(f"posted before {cutoff}")
+    if history.exists() and not history.holds(period):
+        raise FileExistsError(f"{path} holds a history with another cutoff than {cutoff}")
+    posted_at, start = F.col("posted_at"), midnight(cutoff)
+    history.replace(spend_by(priced(transactions.where(posted_at < start)), "city"), period)
+    increment = transactions.where(posted_at.isNull() | (posted_at >= start))
+    return publish(_merged(history, increment), f"{path}/current")
+
+
 class StoredCityStatistics:
-    """Count, total and average ticket per city, over all increments merged so far."""
+    """Count, total and average ticket per city, over all separate deliveries merged so far."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path)
 
     def merge(self, transactions: DataFrame, increment: Batch) -> None:
         """Add `transactions`, unless the statistics already hold this `increment`."""
-        if self._table.holds(increment):
-            return
-        parts = spend_by(priced(transactions), "city").withColumn("is_new", F.lit(True))
-        if self._table.exists():
-            stored = self._table.read().withColumn("is_new", F.lit(False))
-            parts = parts.unionByName(stored.select(*parts.columns))
-        state = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
-        merged = parts.groupBy("city").agg(
-            *merged_measures(), state.otherwise("unchanged").alias("merge_state")
-        )
-        self._table.replace(with_average(merged), increment)
+        self._table.replace(_merged(self._table, transactions), increment)
 
     def read(self) -> DataFrame:
         """The statistics, with what the latest merge did to each city as `merge_state`."""
-        return self._table.read().select(
-            "city", "transaction_count", "total_amount", "average_amount", "merge_state"
-        )
+        return self._table.read()
+
+
+def _merged(stored: Table, increment: DataFrame) -> DataFrame:
+    parts = spend_by(priced(increment), "city").withColumn("is_new", F.lit(True))
+    if stored.exists():
+        earlier = stored.read().withColumn("is_new", F.lit(False))
+        parts = parts.unionByName(earlier.select(*parts.columns))
+    state = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
+    cities = parts.groupBy("city").agg(
+        *merged_measures(), state.otherwise("unchanged").alias("merge_state")
+    )
+    return with_average(cities).select(
+        "city", "transaction_count", "total_amount", "average_amount", "merge_state"
+    )

@@ -15,27 +15,40 @@ _PARSERS = {"txn_id": as_id, "txn_time": as_time, "client_id": as_id}
 _TEXTS = ("use_chip", "merchant_city", "merchant_state", "mcc")
 
 
+class ConflictingExport(OSError):
+    """A delivered line differs from the one that was loaded under its file name and number."""
+
+
 class LoadedExports:
     """Typed transactions, the lines set aside, and receipts for what earlier loads took in.
 
     The three are partitions of one table, so a load splits each line once and commits all three
-    or none. Each load carries the receipts forward, so the next need look at no other.
+    or none. A receipt holds the number of a file's loaded lines and a digest of them. Each load
+    carries the receipts forward, so it reads earlier lines only of files that come back changed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, partition_by=["section"])
 
     def load(self, lines: DataFrame) -> None:
-        """Add the numbered `lines` of new files, and any that were appended to old ones."""
+        """Add the numbered `lines` that are not loaded yet, in whatever order they arrive.
+
+        If one contradicts a loaded line, nothing is added and `ConflictingExport` is raised.
+        """
+        own_receipt = {"lines": F.lit(1).cast("long"), "digest": F.xxhash64("line_no", "line_text")}
+        lines = lines.where(~F.col("is_header")).withColumns(own_receipt)
         if not self._table.exists():
             self._table.append(_sorted_out(lines))
             return
-        by_file = self._table.last_write().groupBy("file_name")
-        loaded = materialize(by_file.agg(F.max("line_no").alias("loaded_up_to")))
-        is_new = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
-        new = _sorted_out(lookup(lines, loaded, ["file_name"]).where(is_new))
-        receipts = loaded.toDF("file_name", "line_no").withColumn("section", F.lit("receipts"))
-        self._table.append(new.unionByName(receipts, allowMissingColumns=True))
+
+        receipts = materialize(_receipts(self._table.last_write()))
+        known = receipts.select("file_name")
+        new = lookup(lines, known, ["file_name"], "left_anti")
+        changed = materialize(known.join(_receipts(lines).subtract(receipts), "file_name", "semi"))
+        if not changed.isEmpty():
+            new = new.unionByName(self._not_loaded(lines, changed))
+        carried = receipts.withColumn("section", F.lit("receipts"))
+        self._table.append(_sorted_out(new).unionByName(carried, allowMissingColumns=True))
 
     def transactions(self) -> DataFrame:
         """The complete lines with a readable amount. Unreadable ids and times are null."""
@@ -49,6 +62,26 @@ class LoadedExports:
     def _section(self, name: str) -> DataFrame:
         return self._table.read().where(F.col("section") == name)
 
+    def _not_loaded(self, lines: DataFrame, file_names: DataFrame) -> DataFrame:
+        place = ["file_name", "line_no"]
+        stored = self._table.read().where(F.col("section") != "receipts")
+        loaded = lookup(stored.select(*place, "digest"), file_names, ["file_name"], "left_semi")
+        unmatched = materialize(
+            lookup(lines, file_names, ["file_name"], "left_semi")
+            .join(loaded.withColumnRenamed("digest", "loaded"), place, "left")
+            .where(~F.col("loaded").eqNullSafe(F.col("digest")))
+        )
+        if line := unmatched.where(F.col("loaded").isNotNull()).first():
+            raise ConflictingExport(
+                f"{line.file_name}: line {line.line_no} differs from the one loaded before"
+            )
+        return unmatched.drop("loaded")
+
+
+def _receipts(rows: DataFrame) -> DataFrame:
+    figures = F.sum("lines").alias("lines"), F.bit_xor("digest").alias("digest")
+    return rows.groupBy("file_name").agg(*figures)
+
 
 def _sorted_out(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
@@ -62,6 +95,8 @@ def _sorted_out(lines: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "line_no",
+            "lines",
+            "digest",
             *[parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()],
             dollars(F.col("cents")).alias("amount"),
             *[F.nullif(name, F.lit("")).alias(name) for name in _TEXTS],

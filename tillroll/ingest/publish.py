@@ -1,14 +1,19 @@
-"""Tables and files for other teams. A rerun replaces the earlier result in one step."""
+"""Plain files for other teams and outside readers. A rerun replaces the earlier result."""
+
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollars, lenient_cents, or_zero, total_dollars
-from tillroll.functions.text import location_key
-from tillroll.operators.cleaning import normalised, once_each, with_cents
+from tillroll.functions.text import location_key, place_key
+from tillroll.operators.cleaning import having, normalised, once_each, priced, with_cents
 from tillroll.operators.dimensions import described, with_is_domestic
+from tillroll.operators.spend import merged_measures, spend_by
+from tillroll.plans.joins import lookup
+from tillroll.plans.scratch import materialize
 from tillroll.storage.csv_report import VERBATIM_CSV
-from tillroll.storage.table import Table
+from tillroll.storage.published import publish
 
 # Text may hold line breaks, so a file is read by one task and must stay moderate in size.
 _EXPORT_OPTIONS = VERBATIM_CSV | {
@@ -58,9 +63,7 @@ def route_by_location(transactions: DataFrame, states: DataFrame, path: str) ->
         .select(*transactions.columns, "location", route.alias("route"))
         .withColumn("destination", F.when(is_rejected, "rejected").otherwise(F.col("route")))
     )
-    table = Table(transactions.sparkSession, path, partition_by=["destination"])
-    table.replace(routed)
-    return table.read()
+    return publish(routed, path, ["destination"])
 
 
 def export_by_location(transactions: DataFrame, path: str) -> DataFrame:
@@ -71,15 +74,8 @@ def export_by_location(transactions: DataFrame, path: str) -> DataFrame:
     location = F.coalesce(location_key(F.col("merchant_state")), F.lit("UNKNOWN"))
     located = transactions.withColumn("location", location)
     rows = located.withColumn("place", _folder_name(F.col("location")))
-    table = Table(
-        transactions.sparkSession,
-        path,
-        partition_by=["place"],
-        file_format="csv",
-        options=_EXPORT_OPTIONS,
-    )
-    table.replace(rows.hint("rebalance", "place"))
-    return table.read().drop("place")
+    exported = publish(rows.hint("rebalance", "place"), path, ["place"], "csv", _EXPORT_OPTIONS)
+    return exported.drop("place")
 
 
 def export_figures(exported: DataFrame) -> DataFrame:
@@ -97,6 +93,35 @@ def export_figures(exported: DataFrame) -> DataFrame:
     )
 
 
+def protected_spend(transactions: DataFrame, min_clients: int = 10) -> DataFrame:
+    """Spend by code, location and city, in groups of at least `min_clients` distinct clients.
+
+    Smaller groups are pooled by code and location, then by code, then all together; `depth` is
+    the number of keys that a group still has. What is too small even then is withheld. Each
+    transaction counts once and in one group only, so no small group can be found by subtraction.
+    """
+    keys = ["mcc", "location", "city"]
+    rows = priced(having(transactions, "client_id")).withColumns(
+        {"mcc": F.col("any_mcc"), "location": place_key(F.col("merchant_state"))}
+    )
+    per_client = spend_by(once_each(rows, *keys, "client_id", "cents"), *keys, "client_id")
+
+    def large_groups(clients: DataFrame, depth: int) -> DataFrame:
+        figures = F.lit(depth).alias("depth"), F.count("*").alias("client_count")
+        groups = clients.groupBy(*keys[:depth]).agg(*figures, *merged_measures())
+        return groups.where(F.col("client_count") >= min_clients)
+
+    levels = []
+    for depth in range(len(keys), 0, -1):
+        per_client = materialize(per_client)
+        levels.append(materialize(large_groups(per_client, depth)))
+        unpublished = lookup(per_client, levels[-1].select(keys[:depth]), keys[:depth], "left_anti")
+        per_client = unpublished.groupBy(*keys[: depth - 1], "client_id").agg(*merged_measures())
+    levels.append(large_groups(per_client, 0))
+    groups = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
+    return groups.select("depth", *keys, "client_count", "transaction_count", "total_amount")
+
+
 def _folder_name(location: Column) -> Column:
     """A name that every file system takes. A digest keeps names apart that had to be changed."""
     readable = F.substring(F.regexp_replace(location, "[^A-Z0-9]+", "_"), 1, 60)

@@ -7,16 +7,15 @@ return what they stored.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.times import midnight
 from tillroll.ingest import audit, publish
 from tillroll.ingest.corrections import Ledger
-from tillroll.ingest.increments import StoredCityStatistics
+from tillroll.ingest.history import History
+from tillroll.ingest.increments import statistics_since
 from tillroll.ingest.load import LoadedExports
 from tillroll.plans.scratch import new_folder
 from tillroll.sources.tables import Tables
-from tillroll.storage.table import Batch, store
+from tillroll.storage import published
 
 
 def load_transactions(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -28,7 +27,8 @@ def load_transactions(spark: SparkSession, data_dir: str, output: str = "") -> D
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Quarantine the export lines that some report would refuse, each with its reason."""
-    return store(audit.rejected_lines(Tables(spark, data_dir).lines), output or new_folder(spark))
+    rejected = audit.rejected_lines(Tables(spark, data_dir).lines)
+    return published.publish(rejected, output or new_folder(spark))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, output: str = "") ->
     """Publish one clean row per transaction."""
     tables = Tables(spark, data_dir)
     clean = publish.clean_transactions(tables.transactions, tables.categories, tables.states)
-    return store(clean, output or new_folder(spark))
+    return published.publish(clean, output or new_folder(spark))
 
 
 def export_by_location(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -62,6 +62,12 @@ def route_by_location(spark: SparkSession, data_dir: str, output: str = "") -> D
     return routed.select("txn_id", "route", "location", "mcc")
 
 
+def publish_protected_spend(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Publish category spend by place, pooling or withholding groups of under ten clients."""
+    groups = publish.protected_spend(Tables(spark, data_dir).transactions)
+    return published.publish(groups, output or new_folder(spark))
+
+
 def upsert_corrections(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Merge the corrections into the stored transactions, storing these first if need be."""
     tables = Tables(spark, data_dir)
@@ -71,14 +77,20 @@ def upsert_corrections(spark: SparkSession, data_dir: str, output: str = "") ->
     return ledger.current().drop("card_id", "merchant_id", "zip", "error_text", "posted_at")
 
 
+def transaction_history(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Add the corrections to the stored history of every transaction's versions."""
+    tables = Tables(spark, data_dir)
+    history = History(spark, output or new_folder(spark))
+    history.create(tables.transactions)
+    history.merge(tables.corrections)
+    return history.read().drop(
+        "card_id", "use_chip", "merchant_id", "merchant_state", "zip", "error_text", "posted_at"
+    )
+
+
 def merge_city_statistics(
     spark: SparkSession, data_dir: str, output: str = "", cutoff: date = date(2024, 12, 1)
 ) -> DataFrame:
     """Store the city statistics of what was posted before a cutoff, then merge the rest in."""
     transactions = Tables(spark, data_dir).transactions
-    posted_at, start = F.col("posted_at"), midnight(cutoff)
-    statistics = StoredCityStatistics(spark, output or new_folder(spark))
-    statistics.merge(transactions.where(posted_at < start), Batch("history"))
-    increment = transactions.where(posted_at.isNull() | (posted_at >= start))
-    statistics.merge(increment, Batch("increment"))
-    return statistics.read()
+    return statistics_since(transactions, cutoff, output or new_folder(spark))

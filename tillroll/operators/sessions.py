@@ -38,3 +38,9 @@ def events_in(
     slotted = events.withColumn("slot", slot_of(F.col(time), gap))
     starts = slots.select(key, "slot", "session_start")
     return lookup(slotted, starts, [key, "slot"], "inner").drop("slot")
+
+
+def periods_spanned(rows: DataFrame, first: Column, last: Column, length: timedelta) -> list[range]:
+    """The different runs of periods that `rows` reach over; the calendar bounds their number."""
+    ends = rows.select(slot_of(first, length), slot_of(last, length)).distinct().collect()
+    return [range(low, high + 1) for low, high in ends]

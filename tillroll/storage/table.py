@@ -8,7 +8,7 @@ batch that is delivered again is ignored. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -38,8 +38,6 @@ class _Commit:
 
     key: list[str]
     partition_by: list[str]
-    file_format: str
-    options: dict[str, str]
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
@@ -56,12 +54,10 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commit = _Commit(list(key), list(partition_by), file_format, dict(options or {}))
+        self._commit = _Commit(list(key), list(partition_by))
 
     @property
     def version(self) -> int:
@@ -174,13 +170,8 @@ class Table:
         return [f"{self.path}/data/{folder}" for folder in folders]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return (
-            self.spark.read.format(self._commit.file_format)
-            .schema(schema)
-            .options(basePath=f"{self.path}/data", **self._commit.options)
-            .load(self._paths(folders))
-            .select(*schema.names)
-        )
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self._paths(folders)).select(*schema.names)
 
     def _next_prefix(self) -> str:
         # Named like a partition, so that one scan can cover several partitioned writes.
@@ -188,12 +179,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._next_prefix() + uuid.uuid4().hex
-        (
-            rows.write.format(self._commit.file_format)
-            .options(**self._commit.options)
-            .partitionBy(*self._commit.partition_by)
-            .save(*self._paths([folder]))
-        )
+        rows.write.partitionBy(*self._commit.partition_by).parquet(*self._paths([folder]))
         return folder
 
     def _publish(self, batch: Batch | None, **changes) -> None:
@@ -223,10 +209,3 @@ class Table:
         if version > self._commit.version:
             self._commit = _Commit(**json.loads(files.read_text(self.spark, self._note(version))))
         return self._commit
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the table at `path`, and return them as stored."""
-    table = Table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()

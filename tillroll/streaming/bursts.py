@@ -2,13 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import slot_of
 from tillroll.operators.cleaning import having, once_each
-from tillroll.operators.sessions import events_in, occupied_slots, with_session_start
+from tillroll.operators.sessions import (
+    events_in,
+    occupied_slots,
+    periods_spanned,
+    with_session_start,
+)
 from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import start
@@ -67,17 +72,11 @@ def _periods_to_reopen(new: DataFrame, bursts: DataFrame, reach: timedelta) -> s
     of any length, but its extent is stored.
     """
     time = F.col("txn_time")
-    near = set().union(*_spans(new, time - F.lit(reach), time + F.lit(reach)))
-    extents = _spans(bursts, F.col("first_time"), F.col("last_time"))
+    near = set().union(*periods_spanned(new, time - F.lit(reach), time + F.lit(reach), _PERIOD))
+    extents = periods_spanned(bursts, F.col("first_time"), F.col("last_time"), _PERIOD)
     return near.union(*[extent for extent in extents if not near.isdisjoint(extent)])
 
 
-def _spans(rows: DataFrame, first: Column, last: Column) -> list[range]:
-    """The different runs of periods that `rows` reach over; the calendar bounds their number."""
-    ends = rows.select(slot_of(first, _PERIOD), slot_of(last, _PERIOD)).distinct().collect()
-    return [range(low, high + 1) for low, high in ends]
-
-
 def _slots(uses: DataFrame, batch: Batch, gap: timedelta) -> DataFrame:
     """Each card's occupied slots, with what `batch` added and when their earlier uses began."""
     is_new = F.col("batch") == batch.number

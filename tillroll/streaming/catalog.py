@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.streaming import bursts, corrections, lateness, totals
+from tillroll.streaming import bursts, clashes, corrections, lateness, totals
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ WEEKLY_LOCATION_SPEND = StreamJob(
 DAILY_CLOSE = StreamJob(lateness.daily_close)
 INGEST_ONCE = StreamJob(lateness.ingest_once)
 CARD_BURSTS = StreamJob(bursts.card_bursts, columns=bursts.USE_COLUMNS)
+LOCATION_CLASHES = StreamJob(clashes.location_clashes, columns=clashes.USE_COLUMNS)
 CORRECTED_CITY_TOTALS = StreamJob(
     corrections.corrected_city_totals, "transaction_corrections", tables=("card_transactions",)
 )
@@ -50,6 +51,7 @@ STREAM_JOBS = {
         DAILY_CLOSE,
         INGEST_ONCE,
         CARD_BURSTS,
+        LOCATION_CLASHES,
         CORRECTED_CITY_TOTALS,
     )
 }

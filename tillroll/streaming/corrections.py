@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import lenient_cents, or_zero, total_dollars
 from tillroll.functions.text import place_key
-from tillroll.ingest.corrections import Ledger
+from tillroll.ingest.corrections import Ledger, effects, latest_changes
 from tillroll.operators.cleaning import having
 from tillroll.operators.spend import spend_by
+from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import added_to_stored, start
@@ -19,22 +20,25 @@ def corrected_city_totals(
 ) -> StreamingQuery:
     """Keep the count and total per city of `transactions` right as `corrections` arrive.
 
-    Each transaction counts once. A ledger inside `output` knows what every transaction adds to
-    which city, so a batch takes back the old contribution of the ones it changes and books the
-    new. The totals are committed first: should the job stop before the ledger follows, the
-    repeated batch finds the same effects and completes only the ledger.
+    Each transaction counts once. A batch takes back the old contribution of the transactions
+    that it changes and books the new. It finds the old one in the small table `corrected` inside
+    `output`, and only for a first correction in the ledger `base`, which is written once and never
+    shuffled. The totals are committed first: should the job stop before `corrected` follows, the
+    repeated batch finds the same effects and completes only that table.
     """
     spark = transactions.sparkSession
-    ledger = Ledger(spark, f"{output}/ledger")
-    ledger.create(transactions.select(*_contribution()))
+    base = Ledger(spark, f"{output}/base")
+    base.create(transactions.select(*_contribution()))
+    corrected = Table(spark, f"{output}/corrected", key=["txn_id"])
     totals = Table(spark, output)
-    totals.replace(spend_by(having(ledger.current(), "cents"), "city"), Batch("transactions"))
+    totals.replace(spend_by(having(base.current(), "cents"), "city"), Batch("transactions"))
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        effects = materialize(ledger.effects(changes))
-        cities = added_to_stored(_city_changes(effects), totals, "city")
+        winners = latest_changes(changes)
+        news = materialize(effects(winners, _entries(winners.select("txn_id"), corrected, base)))
+        cities = added_to_stored(_city_changes(news), totals, "city")
         totals.replace(cities.where(F.col("transaction_count") > 0), batch)
-        ledger.apply(effects)
+        corrected.upsert(news.select("after.*"), batch)
 
     changes = corrections.select(*_contribution(), "changed_at", "change_id", "change_type")
     return start(changes, output, apply, every=every)
@@ -48,13 +52,20 @@ def _contribution() -> list[Column]:
     ]
 
 
-def _city_changes(effects: DataFrame) -> DataFrame:
+def _entries(ids: DataFrame, corrected: Table, base: Ledger) -> DataFrame:
+    if not corrected.exists():
+        return base.entries_of(ids)
+    known = materialize(lookup(corrected.read(), ids, ["txn_id"], "left_semi"))
+    return known.unionByName(base.entries_of(materialize(ids.join(known, "txn_id", "left_anti"))))
+
+
+def _city_changes(news: DataFrame) -> DataFrame:
     """Per city, what the entries after the changes add less what those before had added."""
     sides = F.stack(F.lit(2), *[F.lit(True), "after"], *[F.lit(False), "before"])
     is_after, cents = F.col("is_after"), F.col("entry.cents")
     booked, taken_back = F.when(is_after, cents), F.when(~is_after, cents)
     return (
-        effects.select(sides.alias("is_after", "entry"))
+        news.select(sides.alias("is_after", "entry"))
         .where(~F.col("entry.is_void"))
         .groupBy("entry.city")
         .agg(

@@ -56,6 +56,11 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(catalog.CARD_BURSTS, spark, data_dir)
 
 
+def stream_location_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of a card within an hour of its use in another state or country."""
+    return _backfill(catalog.LOCATION_CLASHES, spark, data_dir)
+
+
 def stream_corrected_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total per city after all corrections."""
     return _backfill(catalog.CORRECTED_CITY_TOTALS, spark, data_dir)
