@@ -1,10 +1,13 @@
-"""Merchants and their terminals: inconsistent category codes and error messages."""
+"""Merchants and their terminals: inconsistent codes, error messages and stolen card data."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.payment import transaction_type
 from tillroll.functions.text import strip_padding
+from tillroll.functions.times import month_of
 from tillroll.operators.cleaning import having, normalised
 from tillroll.operators.ranking import count_by, most_frequent
 from tillroll.plans.joins import lookup
@@ -49,3 +52,36 @@ def terminal_error_rates(transactions: DataFrame) -> DataFrame:
     return lookup(counts.where(~is_total), totals, ["transaction_type"]).select(
         *counts.columns, (count / F.col("type_total")).alias("share")
     )
+
+
+def common_points_of_purchase(
+    transactions: DataFrame, labels: DataFrame, within: timedelta = timedelta(hours=720)
+) -> DataFrame:
+    """The merchants and months in which cards were used shortly before their first fraud.
+
+    Only visits before that fraud count, and those at most `within` before it are suspect. `lift`
+    compares the suspect share of a merchant's cards with that of all cards in the month; a high
+    one points to where card data may have been stolen.
+    """
+    uses = having(transactions, "card_id", "txn_time")
+    time, first_fraud = F.col("txn_time"), F.col("first_fraud")
+    confirmed = materialize(labels.where(F.col("is_fraud") == 1).select("txn_id"))
+    frauds = lookup(uses, confirmed, ["txn_id"], "left_semi")
+    cards = materialize(frauds.groupBy("card_id").agg(F.min(time).alias("first_fraud")))
+
+    per_month = ["month_start", "card_id"]
+    counts = materialize(
+        lookup(having(uses, "merchant_id"), cards, ["card_id"])
+        .where(first_fraud.isNull() | (time < first_fraud))
+        .withColumn("month_start", month_of(time))
+        .groupingSets([["merchant_id", *per_month], per_month], "merchant_id", *per_month)
+        .agg(F.some(first_fraud - time <= F.lit(within)).alias("is_suspect"))
+        .groupBy("merchant_id", "month_start")
+        .agg(F.count("*").alias("card_count"), F.count_if("is_suspect").alias("fraud_card_count"))
+        .where(F.col("fraud_card_count") > 0)
+    )
+    share = F.col("fraud_card_count") / F.col("card_count")
+    usual = counts.where(F.col("merchant_id").isNull()).select("month_start", share.alias("usual"))
+    return lookup(having(counts, "merchant_id"), usual, ["month_start"]).select(
+        *counts.columns, (share / F.col("usual")).alias("lift")
+    )

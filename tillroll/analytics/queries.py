@@ -11,6 +11,7 @@ from tillroll.analytics import (
     merchants,
     quality,
     tickets,
+    trends,
 )
 from tillroll.sources.tables import Tables
 
@@ -208,6 +209,22 @@ def terminal_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.terminal_error_rates(Tables(spark, data_dir).transactions)
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants and months that many cards used shortly before their first fraud."""
+    tables = Tables(spark, data_dir)
+    return merchants.common_points_of_purchase(tables.transactions, tables.fraud_labels)
+
+
+def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients of each month of first purchase keep buying, and what they spend."""
+    return trends.client_cohort_retention(Tables(spark, data_dir).transactions)
+
+
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's yearly change in spend, split into volume, mix and ticket size."""
+    return trends.spend_change_drivers(Tables(spark, data_dir).transactions)
+
+
 def approx_distinct_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients, merchants and categories per state or country."""
     return estimates.approx_distinct_by_location(Tables(spark, data_dir).transactions)

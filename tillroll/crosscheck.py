@@ -14,8 +14,10 @@ _RELATIONS = ("csv_fields", "amount_readings", "chip_readings", "csv_lines", "tx
 
 def crosscheck_sql(query: Callable, name: str = "") -> str | None:
     """The statement of `query`, or the one beside it called `name`; None if there is none."""
-    statement = _file(query.__module__.rpartition(".")[0], name or query.__name__)
-    return with_relations(statement.read_text("utf-8")) if statement.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    if package and (statement := _file(package, name or query.__name__)).is_file():
+        return with_relations(statement.read_text("utf-8"))
+    return None
 
 
 def with_relations(statement: str) -> str:
