@@ -108,4 +108,6 @@ def _segments(text: str) -> Iterator[str]:
 
 
 def _latin_class(category: str) -> str:
-    return "".join(char for char in _LATIN if unicodedata.category(char).startswith(category))
+    """Two Latin capitals have their small letters in another block, so those belong here too."""
+    characters = sorted({*_LATIN, *_LATIN.lower()})
+    return "".join(char for char in characters if unicodedata.category(char).startswith(category))
