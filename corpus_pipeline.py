@@ -58,7 +58,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The number of words stays about the same. Repeats keep their `doc_id`, a null source is a
     source too, and texts without words go.
     """
-    return mix_sources(docs, word_count(whole_text("text")), rotating_weights(docs)).rows()
+    size = word_count(whole_text("row.text"))
+    mix = mix_sources(_whole_rows(docs, "doc_id", "source"), size, rotating_weights(docs))
+    return mix.rows().select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
