@@ -16,6 +16,7 @@ _DEFAULT_LIMITS = {
     REPLAY_BATCH_LIMIT: 256 * 2**30,
 }
 _SLOT_BYTES = 8
+_FILES_FOR_ONE_TASK = 8
 
 
 def allowed_bytes(rows: DataFrame, limit: str) -> int:
@@ -39,7 +40,9 @@ def can_broadcast(rows: DataFrame) -> bool:
     limit = allowed_bytes(rows, BROADCAST_LIMIT)
     if stored_bytes(rows) > limit:
         return False
-    [(unpacked,)] = rows.coalesce(1).agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).collect()
+    if len(rows.inputFiles()) <= _FILES_FOR_ONE_TASK:
+        rows = rows.coalesce(1)
+    [(unpacked,)] = rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).collect()
     return (unpacked or 0) <= limit
 
 
