@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tillroll.llm import queries
+from tillroll.llm.languages import context_tree
 from tillroll.llm.languages.context_tree import ContextTree, text_grams
 from tillroll.llm.languages.identify import LanguageModel, fit_language_model
 
@@ -55,14 +56,16 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
 
 
 def tree_of(training: list[str], order: int) -> ContextTree:
-    grams, _ = text_grams(pa.array(training), order)
+    grams = np.concatenate([grams for grams, _ in text_grams(pa.array(training), order)])
     return ContextTree(*np.unique(grams, return_counts=True), order)
 
 
+@pytest.mark.parametrize("slice_bytes", [5, 2**20])
 @pytest.mark.parametrize("order", [0, 1, 3, 6])
-def test_code_lengths_are_exact(order):
+def test_code_lengths_are_exact(monkeypatch, order, slice_bytes):
+    monkeypatch.setattr(context_tree, "SLICE_BYTES", slice_bytes)
     training = [prose(1), "", prose(2, lang="de"), "\x00\x00a"]
-    texts = [prose(1), prose(3), prose(4, lang="es"), *filter(None, ODD_TEXTS)]
+    texts = [prose(1), prose(3), prose(4, lang="es"), *(text or "" for text in ODD_TEXTS)]
     [bits] = LanguageModel(order, {"en": tree_of(training, order)}).code_lengths(pa.array(texts))
     assert bits == pytest.approx([textbook_bits(training, text, order) for text in texts])
 

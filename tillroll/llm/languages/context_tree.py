@@ -7,12 +7,13 @@ shorter one (Moffat, "Implementing the PPM data compression scheme", 1990).
 A gram is a byte and its context in one integer: the byte lowest, and older bytes ever higher.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.tasks import flat_bytes
+from tillroll.llm.tasks import SLICE_BYTES, flat_bytes
 
 MAX_ORDER = 6
 
@@ -21,12 +22,19 @@ _PADDING = 0xFF
 _GRAM_BYTES = 8
 
 
-def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte of `texts`, and the offsets that bound each text's grams."""
+def text_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram of every byte of `texts`, a slice at a time, so a huge text takes no more memory.
+
+    With each slice come the offsets that bound each text's grams in it.
+    """
     content, bounds = flat_bytes(texts)
     padded = np.insert(content, np.repeat(bounds[:-1], _GRAM_BYTES), _PADDING)
     windows = np.ndarray(len(padded) - _GRAM_BYTES + 1, ">i8", padded, strides=1)
-    return _newest(windows, order + 1)[padded[_GRAM_BYTES - 1 :] != _PADDING], bounds
+    for start in range(0, len(content), SLICE_BYTES):
+        ends = np.array([start, min(start + SLICE_BYTES, len(content)) - 1])
+        first, last = ends + 1 + _GRAM_BYTES * (np.searchsorted(bounds, ends, side="right") - 1)
+        grams = _newest(windows[first : last + 1], order + 1)
+        yield grams[grams & 0xFF != _PADDING], (bounds - start).clip(0, SLICE_BYTES)
 
 
 @dataclass(frozen=True)

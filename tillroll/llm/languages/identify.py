@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.languages.context_tree import MAX_ORDER, ContextTree, text_grams
-from tillroll.llm.tasks import ship_library, slices, small_table, with_computed
+from tillroll.llm.tasks import ship_library, small_table, with_computed
 from tillroll.llm.texts import whole_text
 
 UNDETERMINED = "und"
@@ -60,12 +60,15 @@ class LanguageModel:
         return [names, scores, pa.array(rates, mask=~known)]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits by language and non-empty text. Each distinct gram is looked up once."""
-        grams, bounds = text_grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        per_byte = (tree.bits(distinct).take(which) for tree in self.trees.values())
-        return np.array([np.add.reduceat(bits, bounds[:-1]) for bits in per_byte])
+        """Bits by language and text. Each distinct gram of a slice is looked up once."""
+        bits = np.zeros((len(self.trees), len(texts)))
+        for grams, bounds in text_grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            present = np.flatnonzero(np.diff(bounds))
+            for totals, tree in zip(bits, self.trees.values(), strict=True):
+                totals[present] += np.add.reduceat(tree.bits(distinct)[which], bounds[present])
+        return bits
 
 
 def fit_language_model(
@@ -123,10 +126,10 @@ def fit_language_model(
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, own in _by_language(batch):
-            for texts in slices(own["text"]):
-                grams, counts = pa.array(text_grams(texts, order)[0]).value_counts().flatten()
-                labels = pa.repeat(lang, len(grams))
-                yield pa.record_batch({"lang": labels, "gram": grams, "count": counts})
+            for grams, _ in text_grams(own["text"], order):
+                distinct, counts = pa.array(grams).value_counts().flatten()
+                labels = pa.repeat(lang, len(distinct))
+                yield pa.record_batch({"lang": labels, "gram": distinct, "count": counts})
 
 
 def _by_language[T: (pa.Table, pa.RecordBatch)](rows: T) -> Iterator[tuple[str, T]]:

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -22,6 +23,7 @@ from tillroll.storage.files import write_bytes
 SLICE_BYTES = 2**21
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def with_computed(
@@ -90,16 +92,20 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the session's tasks, also on executors that join later."""
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            location = f"{process_folder(spark)}/tillroll-tasks.zip"
+            write_bytes(spark, location, _zipped_library())
+            spark.sparkContext.addPyFile(location)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(files("tillroll"), "tillroll"):
             archive.writestr(name, module.read_bytes())
-    location = f"{process_folder(spark)}/tillroll-tasks.zip"
-    write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

@@ -81,7 +81,9 @@ class Codec:
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets that bound each text's ids."""
         pieces, packed_ids = self._vocabulary.splitter.pieces, self._piece_ids.__getitem__
-        encoded = [b"".join(map(packed_ids, pieces(text))) for text in texts]
+        encoded = [
+            b"".join(b"".join(map(packed_ids, some)) for some in pieces(text)) for text in texts
+        ]
         lengths = [len(ids) // _PACKED_ID.itemsize for ids in encoded]
         return np.frombuffer(b"".join(encoded), _PACKED_ID), bounds_of(lengths)
 

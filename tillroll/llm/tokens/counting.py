@@ -56,7 +56,7 @@ class TokenCounter:
         """The number of tokens in each text."""
         pieces = self._vocabulary.splitter.pieces
         end, special = (mark.decode(errors="surrogateescape") for mark in (WORD_END, SPECIAL))
-        marked = (end.join(pieces(text, special_as=special)) + end for text in texts)
+        marked = (end.join(map(end.join, pieces(text, special_as=special))) + end for text in texts)
         return self._count([t.encode(errors="surrogateescape") for t in marked], _FIRST_LOOKBACK)
 
     def _count(self, streams: list[bytes], lookback: int) -> np.ndarray:

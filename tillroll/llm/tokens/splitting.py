@@ -54,16 +54,16 @@ class Splitter:
             if step not in _NORMALIZERS[self.pattern]:
                 raise ValueError(f"the normalizer {step} is not supported")
 
-    def pieces(self, text: str, special_as: str | None = None) -> list[str]:
-        """The pieces of `text`. A special token is one piece: itself, or else `special_as`."""
-        found = []
+    def pieces(self, text: str, special_as: str | None = None) -> Iterator[list[str]]:
+        """The pieces of `text`, a few thousand at a time.
+
+        A special token is one piece: itself, or else `special_as`.
+        """
         for index, part in enumerate(self._special.split(text)):
             if index % 2:
-                found.append(special_as or part)
+                yield [special_as or part]
             else:
-                for segment in _segments(part):
-                    found += self._split(segment)
-        return found
+                yield from map(self._split, _segments(part))
 
     def _split(self, segment: str) -> list[str]:
         if _ALL_LATIN.fullmatch(segment):
