@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.text import ONLINE
+from tillroll.functions.text import ONLINE, place_key
 from tillroll.functions.times import slot_of
-from tillroll.operators.cleaning import having, normalised, once_each
+from tillroll.operators.cleaning import having, located, once_each
 from tillroll.operators.sessions import periods_spanned
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
@@ -52,9 +52,8 @@ def location_clashes(
             slots = lookup(nearby, affected, ["card_id", "slot"], "left_semi")
         alerts.upsert(_clashes(slots, within), batch)
 
-    in_person = having(normalised(transactions), "card_id", "txn_time", "location").where(
-        F.col("city") != ONLINE
-    )
+    is_in_person = place_key(F.col("merchant_city")) != ONLINE
+    in_person = located(having(transactions, "card_id", "txn_time")).where(is_in_person)
     period = slot_of(time, _PERIOD).alias("period")
     used = in_person.select("txn_id", "card_id", "txn_time", "location", period)
     return start(used, output, apply, every=every)
