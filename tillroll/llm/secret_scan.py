@@ -2,7 +2,8 @@
 
 The key in a vendor's manual turns up under many unrelated owners, and a leaked one under a single
 owner. So candidates are hashed, and their hashes counted by distinct owners and repositories over
-the whole corpus. Only hashes and positions are stored or grouped, never the secrets themselves.
+the whole corpus. An automaton first picks out the few rows that may hold a candidate; only those
+are set aside, searched and joined, and the rest of the corpus is never shuffled.
 """
 
 import hashlib
@@ -11,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -90,29 +90,24 @@ def scan_secrets(
     Repeated rows get equal lists and count once.
     """
     text = whole_text(text_col)
-    holders = docs.select(owner_col, repository_col, text).toDF("owner", "repository", "text")
-    found = materialize(
-        with_computed(holders, F.col("text"), _CANDIDATES, partial(_find_candidates, tuple(kinds)))
-        .where(F.size("candidates") > 0)
-        .withColumn("text_key", _digest(F.col("text")))
-        .select("owner", "repository", "text_key", F.inline("candidates"))
-    )
-
-    widely_copied = (F.col("n_owners") >= example_owners) & (
-        F.col("n_repositories") >= example_repositories
-    )
-    verdict = F.when(widely_copied, "example").when(F.col("looks_real"), "live")
-    judged = (
-        lookup(found.drop("owner", "repository").distinct(), _ownership(found), ["fingerprint"])
-        .withColumn("verdict", verdict.otherwise("placeholder"))
-        .withColumn("reported", F.col("always_reported") | (F.col("verdict") == "live"))
+    flag, key = spare_name(docs, "is_suspect"), spare_name(docs, "text_key")
+    any_kind = "|".join(f"(?:{kind.pattern})" for kind in kinds)
+    screened = with_computed(
+        docs, text, f"{flag} boolean", lambda texts: [pc.match_substring_regex(texts, any_kind)]
+    ).drop("secrets")
+    suspects = materialize(screened.where(flag).withColumn(key, F.unhex(F.sha2(text, 256))))
+
+    holders = suspects.select(owner_col, repository_col, key, text)
+    found = _candidates(holders.toDF("owner", "repository", "text_key", "text"), kinds)
+    by_text = _listed_by_text(_judged(found, example_owners, example_repositories))
+    listed = lookup(suspects, materialize(by_text).withColumnRenamed("text_key", key), [key])
+    return (
+        screened.where(~F.col(flag))
+        .unionByName(listed, allowMissingColumns=True)
+        .withColumn("secrets", F.coalesce("secrets", F.array()))
+        .drop(flag, key)
     )
 
-    key = spare_name(docs, "text_key")
-    by_text = materialize(_listed_by_text(judged)).withColumnRenamed("text_key", key)
-    scanned = lookup(docs.withColumn(key, _digest(text)).drop("secrets"), by_text, [key])
-    return scanned.withColumn("secrets", F.coalesce("secrets", F.array())).drop(key)
-
 
 def reported(secrets_col: str = "secrets") -> Column:
     """The findings among the candidates that `scan_secrets` lists."""
@@ -140,17 +135,12 @@ def redact(
     return redacted.withColumn(text_col, F.coalesce(changed, text_col)).drop(changed)
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _candidates(holders: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    def search(texts: pa.Array) -> list:
+        return [[list(_candidates_in(text, kinds)) for text in texts.to_pylist()]]
 
-
-def _find_candidates(kinds: Sequence[Kind], texts: pa.Array) -> list:
-    """One pass of an automaton over all texts picks the few that are searched kind by kind."""
-    any_kind = "|".join(f"(?:{kind.pattern})" for kind in kinds)
-    candidates = [[] for _ in range(len(texts))]
-    for index in pc.indices_nonzero(pc.match_substring_regex(texts, any_kind)).to_pylist():
-        candidates[index] += _candidates_in(texts[index].as_py(), kinds)
-    return [candidates]
+    searched = with_computed(holders, F.col("text"), _CANDIDATES, search)
+    return materialize(searched.select("owner", "repository", "text_key", F.inline("candidates")))
 
 
 def _candidates_in(text: str, kinds: Sequence[Kind]) -> Iterator[tuple]:
@@ -170,6 +160,17 @@ def _looks_real(secret: str) -> bool:
     return bits_per_char >= _LEAST_BITS_PER_CHAR and not _PLACEHOLDER.search(secret)
 
 
+def _judged(found: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
+    many_owners = F.col("n_owners") >= example_owners
+    many_repositories = F.col("n_repositories") >= example_repositories
+    verdict = F.when(many_owners & many_repositories, "example").when(F.col("looks_real"), "live")
+    return (
+        lookup(found.drop("owner", "repository").distinct(), _ownership(found), ["fingerprint"])
+        .withColumn("verdict", verdict.otherwise("placeholder"))
+        .withColumn("reported", F.col("always_reported") | (F.col("verdict") == "live"))
+    )
+
+
 def _ownership(found: DataFrame) -> DataFrame:
     """Counted in steps that each add up before shuffling, as one example may be everywhere."""
     return materialize(
