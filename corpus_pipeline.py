@@ -5,6 +5,9 @@ but the last return rows with the columns of their input, extra ones included, a
 passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillroll.llm.queries import rotating_weights, table, word_vocabulary
 from tillroll.llm.secret_scan import redact, reported, scan_secrets
 from tillroll.llm.texts import whole_text, word_count
 from tillroll.llm.tokens.coding import encode_texts
-from tillroll.plans.scratch import materialize
+from tillroll.plans.scratch import materialize, scratch_scope
+from tillroll.session import job_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -87,6 +91,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args(argv)
+    spark = job_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
 def _whole_rows(docs: DataFrame, *beside: str) -> DataFrame:
     """Each document packed as `row`, where the columns that an operator adds cannot touch it."""
     return docs.select(F.struct("*").alias("row"), *beside)
+
+
+if __name__ == "__main__":
+    main()
