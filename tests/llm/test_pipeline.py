@@ -17,7 +17,8 @@ from tests.llm.corpus import (
     with_awkward_columns,
     write_corpus,
 )
-from tillroll.llm import queries
+from tillroll.llm.__main__ import main
+from tillroll.llm.queries import QUERIES
 from tillroll.plans.scratch import materialize
 
 
@@ -60,21 +61,12 @@ def test_the_last_stage_encodes_odd_rows(spark):
     assert [bool(row.token_ids) for row in rows] == [bool(t and t.strip()) for t in ODD_TEXTS] * 2
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.source_mix,
-        queries.line_quality,
-        queries.bpe_round_trip,
-        queries.warc_round_trip,
-        queries.secret_spans,
-        queries.quality_scores,
-        queries.near_duplicate_classes,
-        queries.predicted_languages,
-        queries.nearest_embeddings,
-        queries.token_counts,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+    corpus_pipeline.main([write_corpus(tmp_path), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_query_on_empty_tables_writes_no_rows(spark, tmp_path, name):
+    main([name, write_corpus(tmp_path), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()

@@ -37,7 +37,8 @@ def word_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabular
 
 def rotating_weights(docs: DataFrame) -> dict[Source, int]:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, with null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    ordered = sources.orderBy(F.asc_nulls_last("source"))
     return dict(zip((row.source for row in ordered.take(MAX_PATTERNS + 1)), cycle((1, 2, 3))))
 
 
@@ -167,3 +168,20 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        source_mix,
+        line_quality,
+        bpe_round_trip,
+        warc_round_trip,
+        secret_spans,
+        quality_scores,
+        near_duplicate_classes,
+        predicted_languages,
+        nearest_embeddings,
+        token_counts,
+    )
+}
