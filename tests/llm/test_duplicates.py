@@ -21,7 +21,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 from tillroll.llm import queries
-from tillroll.llm.duplicates import shingles
+from tillroll.llm.duplicates import shingles, tiles
 from tillroll.llm.duplicates.chosen_paths import PathSearch
 from tillroll.llm.duplicates.jaccard_join import jaccard_join, one_per_class
 
@@ -65,6 +65,22 @@ def test_large_groups_chains_and_shared_passages_lose_no_link(spark, as_if_large
     assert_rows(joined, classes_from_all_pairs(tmp_path))
 
 
+def test_a_template_and_a_quoted_passage_are_settled_without_comparing_pairs(
+    spark, tmp_path, monkeypatch
+):
+    def note_and_tile(*arguments):
+        compared.extend((tiled := make_tiles(*arguments)).select("set_id").collect())
+        return tiled
+
+    compared, make_tiles = [], tiles._tiles
+    monkeypatch.setattr(tiles, "_tiles", note_and_tile)
+    texts = [f"{words('form', 0, 60)} name{n // 2}" for n in range(300)]
+    texts += [f"{words('quote', 0, 44)} {words(f'own{n}_', 0, 11)}" for n in range(200)]
+    docs = queries.table(spark, write_corpus(tmp_path, documents=numbered(texts)), "documents")
+    assert_rows(jaccard_join(docs, sets_per_block=50), classes_from_all_pairs(tmp_path))
+    assert len(compared) < 50
+
+
 def test_hundreds_of_pairs_on_the_threshold_are_found_and_none_just_below(spark):
     # 44 words are 40 shingles. A text that goes on for 10 more words shares 40 of its 50.
     lengths = [44, 54] * 300 + [44, 55] * 50

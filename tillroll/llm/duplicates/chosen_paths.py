@@ -29,9 +29,9 @@ class PathSearch:
     """How hard to look for pairs with a similarity of `threshold` or more.
 
     A bucket of over `small_bucket` sets is split, at most `max_depth` times; one that is still
-    large then is compared in full, too. `recall` is the least chance of finding a pair, which is
-    that of one right at the threshold whose buckets are all split as often as allowed. A greater
-    depth parts more of the documents that only share a passage, at the price of more runs.
+    large then is passed on whole. `recall` is the least chance of finding a pair, which is that of
+    one right at the threshold whose buckets are all split as often as allowed. A greater depth
+    parts more of the documents that only share a passage, at the price of more runs.
     """
 
     threshold: float = 0.8

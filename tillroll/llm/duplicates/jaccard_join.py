@@ -3,27 +3,27 @@
 1. Texts are sketched, and those with equal shingle sets collapse into one weighted set.
 2. `PathSearch` puts sets that may be similar into buckets, from the sketches alone.
 3. Overlapping buckets merge into cells, so that a set is fetched about once, not once per run.
-4. Cells are cut into tiles of bounded size, in which exact similarities are computed. A tile
-   returns one row per set, so a group of n near copies never becomes n squared rows.
+4. Most members of a very large cell are settled against its centre (see `crowds`).
+5. All other pairs of a cell are compared exactly (see `tiles`).
+
+Only the texts of the sets in some cell are ever compared; for most documents a sketch suffices.
 """
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.duplicates.chosen_paths import PathSearch
-from tillroll.llm.duplicates.shingles import SKETCH, overlaps, shingle_sets, sketches
+from tillroll.llm.duplicates.crowds import core_links, thin_crowds
+from tillroll.llm.duplicates.shingles import SKETCH, sketches
+from tillroll.llm.duplicates.tiles import tile_links
 from tillroll.llm.tasks import with_computed
-from tillroll.llm.texts import whole_text
+from tillroll.llm.texts import WORD, whole_text
 from tillroll.operators.components import connected_components
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
 
-_SHINGLES_PER_BLOCK = 2**19
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -38,7 +38,7 @@ def jaccard_join(
 
     Two rows are linked if the Jaccard similarity of their sets of `shingle_words`-word runs is at
     least the search's threshold. Words keep their case and punctuation, and a shorter text is one
-    shingle. Every link is verified on the whole sets. A class is a connected group of links, named
+    shingle. Every link is proven on the whole sets. A class is a connected group of links, named
     by its smallest id. `n_links` counts the other rows linked to this one, copies included.
 
     A row with a null id, or whose text is null or has no word, is linked to nothing and is its own
@@ -51,15 +51,11 @@ def jaccard_join(
         with_computed(texts, identified, SKETCH, partial(sketches, shingle_words)).drop("text")
     )
     sets = materialize(_distinct_sets(sketched))
-    members = _cell_members(sets, search.buckets(sets), sets_per_block)
-    links = (
-        _tiles(texts, members)
-        .groupBy("cell", "left_block", "right_block")
-        .applyInArrow(
-            lambda tile: _link_tile(tile, shingle_words, search.threshold),
-            "set_id long, links long, root long",
-        )
-    )
+    members = _cell_members(sets, search.buckets(sets))
+    wanted = _texts_of(members, texts)
+    settings = sets_per_block, shingle_words, search.threshold
+    members = thin_crowds(members, wanted, *settings)
+    links = tile_links(members, wanted, *settings).unionByName(core_links(members))
 
     verdicts = lookup(sets, _classes(links), ["set_id"]).select(
         "digest",
@@ -75,10 +71,12 @@ def jaccard_join(
 
 def one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Of each class that `jaccard_join` found in `docs`, one row with the smallest id."""
-    linked = materialize(classes.where("n_links > 0").select(id_col, "class_id").distinct())
-    firsts = linked.where(F.col(id_col) == F.col("class_id")).select(id_col)
-    unlinked = lookup(docs, linked.select(id_col), [id_col], "left_anti")
-    kept = unlinked.union(lookup(docs, firsts, [id_col], "left_semi").dropDuplicates([id_col]))
+    is_first, is_repeated = F.col(id_col) == F.col("class_id"), F.col("count") > 1
+    linked = classes.where("n_links > 0").groupBy(id_col, "class_id").count()
+    surplus = materialize(linked.where(~is_first | is_repeated))
+    kept = lookup(docs, surplus.select(id_col), [id_col], "left_anti")
+    if not (firsts := surplus.where(is_first).select(id_col)).isEmpty():
+        kept = kept.union(lookup(docs, firsts, [id_col], "left_semi").dropDuplicates([id_col]))
     return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
@@ -91,84 +89,26 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _cell_members(sets: DataFrame, buckets: DataFrame, sets_per_block: int) -> DataFrame:
-    """Each bucketed set with its copies and its `cells`, and into how many blocks those are cut.
+def _cell_members(sets: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each bucketed set with its `copies` and `size`, once for every `cell` that it is in.
 
     A bucket joins the cell of the first bucket that its leader is in. That is one step, not a
     closure, so a long chain of overlapping buckets does not become one cell.
     """
     buckets = materialize(buckets)
     homes = buckets.groupBy("set_id").agg(F.min("leader")).toDF("leader", "cell")
-    in_cells = lookup(buckets, materialize(homes), ["leader"]).select("set_id", "cell").distinct()
-    weighed = materialize(in_cells.join(sets.select("set_id", "copies", "size"), "set_id"))
-
-    load = F.greatest(F.count("*") / sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK)
-    cuts = weighed.groupBy("cell").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
-    cell = F.struct("cell", F.coalesce("blocks", F.lit(1)).alias("blocks"))
     return materialize(
-        lookup(weighed, materialize(cuts), ["cell"])
-        .groupBy("set_id")
-        .agg(F.max("copies").alias("copies"), F.collect_set(cell).alias("cells"))
+        lookup(buckets, materialize(homes), ["leader"])
+        .join(sets.select("set_id", "copies", "size"), "set_id")
+        .groupBy("set_id", "cell")
+        .agg(F.max("copies").alias("copies"), F.max("size").alias("size"))
     )
 
 
-def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's text, once for every block of its cells that its own block must meet."""
-    fetched = (
-        lookup(texts.withColumnRenamed("id", "set_id"), members, ["set_id"], "inner")
-        .groupBy("set_id")
-        .agg(*(F.max(name).alias(name) for name in ("text", "copies", "cells")))
-    )
-    block = F.pmod(F.xxhash64("set_id"), "blocks")
-    return (
-        fetched.select("*", F.inline("cells"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "cell",
-            F.least(block, "other").alias("left_block"),
-            F.greatest(block, "other").alias("right_block"),
-            (block <= F.col("other")).alias("on_left"),
-            (block >= F.col("other")).alias("on_right"),
-            F.filter("cells.cell", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
-            "set_id",
-            "copies",
-            "text",
-        )
-    )
-
-
-def _link_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
-    """For each set with a link in the tile: the rows it is linked to, and the first set it reaches.
-
-    A pair that shares several cells is counted in the first of them only.
-    """
-    tile = tile.sort_by("set_id")
-    ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
-    sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
-
-    shared = overlaps(sets, left, right)
-    similar = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-    if len(left) == len(right) == len(ids):
-        similar = np.triu(similar, 1)
-    is_new = overlaps(list(tile["earlier_cells"].to_numpy()), left, right)[similar] == 0
-    rows, columns = np.nonzero(similar)
-    one, other = left[rows], right[columns]
-
-    ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
-    links = np.bincount(ends, copies[partners] * np.tile(is_new, 2), len(ids)).astype(np.int64)
-    roots = ids[_first_reachable(len(ids), ends, partners)]
-    return pa.table({"set_id": ids, "links": links, "root": roots}).take(np.unique(ends))
-
-
-def _first_reachable(nodes: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The lowest node of each node's component, given every edge in both directions."""
-    first = np.arange(nodes)
-    while (first[ends] != first[partners]).any():
-        np.minimum.at(first, ends, first[partners])
-        first = first[first]
-    return first
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    worded = texts.withColumnRenamed("id", "set_id").where(F.col("text").rlike(WORD))
+    wanted = lookup(worded, members.select("set_id"), ["set_id"], "left_semi")
+    return materialize(wanted.groupBy("set_id").agg(F.max("text").alias("text")))
 
 
 def _classes(links: DataFrame) -> DataFrame:
