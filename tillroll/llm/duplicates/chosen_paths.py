@@ -65,25 +65,29 @@ class PathSearch:
         """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in range(self.runs)))
         is_small = F.col("count") <= self.small_bucket
-        to_split, small = sets.withColumn("path", F.explode(roots)), []
-        for _ in range(self.max_depth):
-            members = materialize(_in_shared_buckets(self._split(to_split)))
+        sketch = ["set_id", "minhashes", "low_bits", "high_bits"]
+        frontier, small = sets.select(*sketch, roots.alias("paths")), []
+        for depth in count(1):
+            members = materialize(_in_shared_buckets(self._split(frontier)))
             small.append(members.where(is_small))
             large = members.where(~is_small)
-            if large.isEmpty():
+            if depth == self.max_depth or large.isEmpty():
                 break
-            to_split = lookup(sets, large.select("set_id", "path"), ["set_id"], "inner")
+            open_paths = large.groupBy("set_id").agg(F.collect_set("path").alias("paths"))
+            frontier = materialize(frontier.select(sketch).join(open_paths, "set_id"))
         plausible = self._brute_force(reduce(DataFrame.union, small))
         return plausible.union(large.select("leader", "set_id")).distinct()
 
-    def _split(self, members: DataFrame) -> DataFrame:
-        """Extend each path by the set's token at each position that the path has drawn."""
+    def _split(self, frontier: DataFrame) -> DataFrame:
+        """Extend each of a set's `paths` by its token at each position that the path has drawn."""
         rounding = F.pmod(F.xxhash64("path"), F.lit(_DRAWS)) / _DRAWS
         branches = F.sequence(F.lit(1), F.floor(rounding + 1 / self.threshold))
         branch = F.xxhash64("path", "branch")
         token = F.col("minhashes")[F.pmod(branch, F.lit(MINHASHES)).cast("int")]
-        return members.withColumn("branch", F.explode(branches)).select(
-            F.xxhash64(branch, token).alias("path"), "set_id", "low_bits", "high_bits"
+        return (
+            frontier.withColumn("path", F.explode("paths"))
+            .withColumn("branch", F.explode(branches))
+            .select(F.xxhash64(branch, token).alias("path"), "set_id", "low_bits", "high_bits")
         )
 
     def _brute_force(self, small: DataFrame) -> DataFrame:
