@@ -50,7 +50,8 @@ def tile_meetings(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each packed `tile` of about `block_size` vectors, once for every `partner` it must meet."""
     vectors = materialize(vectors)
     count = vectors.count()
-    cells = min(max(math.isqrt(count) // 4, count // block_size) + 1, _MAX_PIVOTS)
+    # A tile is shuffled once per partner, so cells are no smaller than about half a tile.
+    cells = min(2 * count // block_size + 1, _MAX_PIVOTS)
     drawn = vectors.orderBy(F.xxhash64("item")).limit(cells).toArrow().to_pandas()
     pivots = cosine_blocks.pack(drawn) if count else None
 
