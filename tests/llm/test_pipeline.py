@@ -70,3 +70,10 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
 def test_a_query_on_empty_tables_writes_no_rows(spark, tmp_path, name):
     main([name, write_corpus(tmp_path), str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["language_id", "secret_scan", "bpe_encoding"])
+def test_a_stage_needs_one_python_worker_per_task_and_small_batches(spark, capsys, name):
+    dict(corpus_pipeline.STAGES)[name](spark, documents(spark, [doc(1, prose(1))]), "").explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 2**22

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.languages.context_tree import MAX_ORDER, ContextTree, text_grams
-from tillroll.llm.tasks import ship_library, small_table, with_computed
+from tillroll.llm.tasks import prepare_workers, small_table, with_computed
 from tillroll.llm.texts import whole_text
 
 UNDETERMINED = "und"
@@ -106,7 +106,7 @@ def fit_language_model(
         .select("lang", "text")
         .distinct()
     )
-    ship_library(spark)
+    prepare_workers(spark)
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     counts = (
         sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")

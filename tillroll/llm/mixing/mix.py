@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillroll.llm.mixing.flow import Pattern, Source, capped_targets, cheapest_flow
-from tillroll.llm.tasks import ship_library, small_table
+from tillroll.llm.tasks import prepare_workers, small_table
 from tillroll.plans.evaluation import spare_name
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
@@ -166,7 +166,7 @@ def _with_last_bucket(items: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _chosen_in_last_bucket(items: DataFrame, plans: DataFrame) -> DataFrame:
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     return materialize(
         _bucketed(items, plans)
         .where((F.col("bucket") == F.col("last_bucket")) & (F.col("size") > 0))

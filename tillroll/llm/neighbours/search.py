@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.neighbours.curves import Curves
 from tillroll.llm.neighbours.scoring import HITS, best_hits, matrix
-from tillroll.llm.tasks import ship_library, slices, small_table, with_computed
+from tillroll.llm.tasks import prepare_workers, slices, small_table, with_computed
 from tillroll.plans.evaluation import let
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
@@ -64,7 +64,7 @@ def nearest_neighbours(
     vector counts. Without vectors or queries the result is empty.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     entries = _usable_entries(vectors, queries, id_col, vector_col)
     stored, asked = entries.where(~F.col("is_query")), entries.where("is_query")
     fitting, trials = _sample(stored, fit_sample), _sample(asked, recall_sample)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tasks import with_computed
 from tillroll.llm.texts import whole_text
-from tillroll.plans.evaluation import spare_name
+from tillroll.plans.evaluation import let, spare_name
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
 
@@ -119,20 +119,25 @@ def redact(
 ) -> DataFrame:
     """Replace the `spans` (an array of structs with `start` and `end`) of each text by `marker`.
 
-    Spans that overlap or touch get one marker. A text without spans stays as it is, even null, and
-    is not handed to Python.
+    Spans that overlap or touch get one marker. A text without spans stays as it is, even null.
     """
-    changed = spare_name(docs, "redacted")
-    ranges = F.sort_array(F.transform(spans, lambda span: F.array(span["start"], span["end"])))
-    job = F.struct(
-        F.when(F.size(spans) > 0, whole_text(text_col)).alias("text"), ranges.alias("ranges")
-    )
 
-    def replace(jobs: pa.Array) -> list:
-        return [[job["text"] and _blanked(**job, marker=marker) for job in jobs.to_pylist()]]
+    def blanked(characters: Column) -> Column:
+        # With starts and ends sorted apart, text is uncovered from an end to the next start.
+        gaps = F.arrays_zip(
+            F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
+            F.array_append(F.sort_array(spans["start"]), F.size(characters)).alias("end"),
+        )
+
+        def uncovered(gap: Column) -> Column:
+            length = gap["end"] - gap["start"]
+            is_kept = (length > 0) | (gap["start"] == 0) | (gap["end"] == F.size(characters))
+            return F.when(is_kept, F.concat_ws("", F.slice(characters, gap["start"] + 1, length)))
+
+        return F.concat_ws(marker, F.transform(gaps, uncovered))
 
-    redacted = with_computed(docs, job, f"{changed} string", replace)
-    return redacted.withColumn(text_col, F.coalesce(changed, text_col)).drop(changed)
+    redacted = F.when(F.size(spans) > 0, let(F.split(whole_text(text_col), ""), blanked))
+    return docs.withColumn(text_col, redacted.otherwise(F.col(text_col)))
 
 
 def _candidates(holders: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
@@ -189,12 +194,3 @@ def _listed_by_text(judged: DataFrame) -> DataFrame:
     )
     ordered = F.sort_array(F.collect_list(F.struct("start", "precedence", secret.alias("secret"))))
     return judged.groupBy("text_key").agg(ordered["secret"].alias("secrets"))
-
-
-def _blanked(text: str, ranges: list[list[int]], marker: str) -> str:
-    kept, position = [], 0
-    for start, end in ranges:
-        if start > position or not kept:
-            kept.append(text[position:start])
-        position = max(position, end)
-    return marker.join([*kept, text[position:]])

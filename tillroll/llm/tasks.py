@@ -22,6 +22,9 @@ from tillroll.storage.files import write_bytes
 
 SLICE_BYTES = 2**21
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * 2**20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -34,13 +37,14 @@ def with_computed(
     `compute` gets at most `SLICE_BYTES` of values at a time, or one whole value that is larger,
     and returns one array or list per column. No other column leaves the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            _release_freed_memory()
             for values in slices(batch):
                 results = zip(compute(values), fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]
@@ -90,8 +94,14 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's tasks, also on executors that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in tasks, also on executors that join later.
+
+    Unless the session has its own limit, Arrow batches are kept to a few MB: ten thousand
+    documents at once would be held several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     with _supplying:
         if spark.sparkContext not in _supplied:
             location = f"{process_folder(spark)}/tillroll-tasks.zip"
@@ -100,6 +110,12 @@ def ship_library(spark: SparkSession) -> None:
             _supplied.add(spark.sparkContext)
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and would otherwise each hold on to the peak of every earlier job."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -14,7 +14,8 @@ import ahocorasick
 from tillroll.llm.tokens.vocabulary import Vocabulary
 
 _NO_TOKEN = -1
-_MEMO_ENTRIES = 340_000
+# Some 25 MB of words, and just short of a size at which a dict doubles.
+_MEMO_ENTRIES = 170_000
 
 
 class Memo(dict):

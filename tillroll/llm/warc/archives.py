@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.tasks import SLICE_BYTES, ship_library, slices
+from tillroll.llm.tasks import SLICE_BYTES, prepare_workers, slices
 from tillroll.llm.texts import whole_text
 from tillroll.llm.warc.records import Record, digest, gzip_record, read_records, whole_number
 from tillroll.plans.joins import lookup
@@ -73,7 +73,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    ship_library(spark)
+    prepare_workers(spark)
     captures = pages.select(
         F.col(id_col).cast("long"), whole_text(url_col), whole_text(html_col).cast("binary")
     ).toDF("page_id", "url", "payload")
@@ -98,7 +98,7 @@ def read_archives(spark: SparkSession, path: str, *, content: bool = True) -> Da
     stands for. With `content`, `payload` (null for a revisit) and all `headers` follow; digests are
     verified either way. What a record does not state is null.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     schema = _RECORDS if content else pa.schema(list(_RECORDS)[:-2])
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
 
