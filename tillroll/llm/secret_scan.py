@@ -6,6 +6,7 @@ the whole corpus. An automaton first picks out the few rows that may hold a cand
 are set aside, searched and joined, and the rest of the corpus is never shuffled.
 """
 
+import codecs
 import hashlib
 import math
 import re
@@ -60,6 +61,9 @@ KINDS = (
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|password|redacted|xxxx|your|[<{$]\w+[>}]", re.I)
 _LEAST_BITS_PER_CHAR = 2.0
 
+# In this encoding a code point is found by its number, without reading the text before it.
+_WIDE, _WIDE_BYTES = "UTF-32", 4
+
 _CANDIDATES = (
     "candidates array<struct<start int, precedence int, end int, kind string, "
     "fingerprint string, looks_real boolean, always_reported boolean>>"
@@ -122,21 +126,23 @@ def redact(
     Spans that overlap or touch get one marker. A text without spans stays as it is, even null.
     """
 
-    def blanked(characters: Column) -> Column:
+    def blanked(wide: Column) -> Column:
+        size = (F.length(wide) / _WIDE_BYTES).cast("int")
         # With starts and ends sorted apart, text is uncovered from an end to the next start.
         gaps = F.arrays_zip(
             F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
-            F.array_append(F.sort_array(spans["start"]), F.size(characters)).alias("end"),
+            F.array_append(F.sort_array(spans["start"]), size).alias("end"),
         )
 
         def uncovered(gap: Column) -> Column:
             length = gap["end"] - gap["start"]
-            is_kept = (length > 0) | (gap["start"] == 0) | (gap["end"] == F.size(characters))
-            return F.when(is_kept, F.concat_ws("", F.slice(characters, gap["start"] + 1, length)))
+            is_kept = (length > 0) | (gap["start"] == 0) | (gap["end"] == size)
+            piece = F.substring(wide, gap["start"] * _WIDE_BYTES + 1, length * _WIDE_BYTES)
+            return F.when(is_kept, F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), _WIDE))
 
         return F.concat_ws(marker, F.transform(gaps, uncovered))
 
-    redacted = F.when(F.size(spans) > 0, let(F.split(whole_text(text_col), ""), blanked))
+    redacted = F.when(F.size(spans) > 0, let(F.encode(whole_text(text_col), _WIDE), blanked))
     return docs.withColumn(text_col, redacted.otherwise(F.col(text_col)))
 
 
