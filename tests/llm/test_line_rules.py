@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tests.support import assert_rows, evaluate
-from tillroll.llm import queries
+from tillroll.llm import line_rules, queries
 from tillroll.llm.line_rules import LineRules, clean_lines, with_text_statistics
 
 
@@ -58,7 +60,12 @@ def test_failed_lines_go_and_a_document_may_lose_half_but_no_more(spark):
     )
 
 
-def test_statistics_agree_with_sql_on_odd_repetitive_and_long_texts(spark, tmp_path):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_statistics_agree_with_sql_on_odd_repetitive_and_long_texts(
+    spark, tmp_path, monkeypatch, hashes_collide
+):
+    if hashes_collide:
+        monkeypatch.setattr(line_rules, "_START_BITS", 62)
     chance = random.Random(1)
     texts = ["".join(chance.choices(["a ", "b ", "a\n", "#\t", "\n"], k=n)) for n in range(150)]
     texts += [*ODD_TEXTS, prose(1, 30_000) + " " + prose(1, 9000), "w " * 40_000]

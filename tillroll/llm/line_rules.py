@@ -5,6 +5,7 @@ no shuffle, and its cost per text is at most n log n.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,9 @@ _SYMBOLS = "#*$%&|<>"
 _MENU_SEPARATORS = "|>»›•·"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
 
+# A run's sort key is one long: some bits of its hash, and below them the number of its first word.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -149,31 +153,40 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text", window: int =
 
 
 def _words_in_repeated_runs(all_words: Column, window: int) -> Column:
-    """Equal runs are neighbours once sorted. Most texts skip the sort: their hashes all differ."""
-    starts = F.sequence(F.lit(0), F.size(all_words) - window)
+    """Runs are compared by their words, but only those whose hash recurs are ever spelled out."""
 
     def run_at(start: Column) -> list[Column]:
         return [all_words[start + offset] for offset in range(window)]
 
-    def repeated_starts(runs: Column) -> Column:
-        def has_twin(run: Column, index: Column) -> Column:
-            return run["words"].isin(*(F.get(runs, index + step)["words"] for step in (-1, 1)))
-
-        return F.sort_array(F.filter(runs, has_twin)["start"])
+    def spelled(key: Column) -> Column:
+        start = F.pmod(key, F.lit(2**_START_BITS)).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("words"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         gaps = F.transform(ordered, lambda start, index: F.get(ordered, index + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(window)))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*run_at(start)))
-    runs = F.transform(
-        starts,
-        lambda at: F.struct(F.concat_ws(" ", *run_at(at)).alias("words"), at.alias("start")),
-    )
-    return F.when(
-        (F.size(all_words) > window) & (_repeats(hashes) > 0),
-        let(let(F.sort_array(runs), repeated_starts), covered),
-    ).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda hash_, start: F.shiftleft(hash_, _START_BITS) + start)
+        suspects = _with_twin(keys, lambda key: F.shiftright(key, _START_BITS))
+        repeated = _with_twin(F.transform(suspects, spelled), lambda run: run["words"])
+        return F.when(_repeats(hashes) > 0, let(F.sort_array(repeated["start"]), covered))
+
+    starts = F.sequence(F.lit(0), F.size(all_words) - window)
+    run_hashes = F.transform(starts, lambda start: F.xxhash64(*run_at(start)))
+    return F.coalesce(F.when(F.size(all_words) > window, let(run_hashes, counted)), F.lit(0))
+
+
+def _with_twin(values: Column, head: Callable[[Column], Column]) -> Column:
+    """The values that share their `head`, the part that they sort by first, with another one."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return head(value).isin(*(head(F.get(ordered, index + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_a_twin)
 
 
 def _repeats(values: Column) -> Column:
