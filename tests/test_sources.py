@@ -38,6 +38,47 @@ def test_each_file_has_its_own_header(spark, tmp_path, exports):
     )
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 8, 2**22])
+def test_headers_are_found_alike_in_small_and_large_files(
+    spark, tmp_path, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr("tillroll.sources.lines._SMALL_FILE_BYTES", small_file_bytes)
+    contents = {
+        "marked.csv": "\ufeffa,b\r\n1,2\r\n",
+        "returns.CSV": "c\r3\r",
+        "blank_first.csv": "\nd\n",
+        "unended.csv": "e,f",
+        "other.txt": "g\n4\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert_rows(
+        read_lines(spark, str(tmp_path)).drop("file_name"),
+        [
+            ("a,b", True, ["a", "b"]),
+            ("1,2", False, ["a", "b"]),
+            ("c", True, ["c"]),
+            ("3", False, ["c"]),
+            ("", True, [""]),
+            ("d", False, [""]),
+            ("e,f", True, ["e", "f"]),
+            ("g", True, ["g"]),
+            ("4", False, ["g"]),
+        ],
+    )
+
+
+def test_many_small_files_do_not_get_a_task_each(spark, tmp_path):
+    for number in range(400):
+        write_export(tmp_path / f"{number}.csv", HEADER, csv_line(number))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert read_lines(spark, str(tmp_path)).where("is_header").count() == 400
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 400
+
+
 @pytest.mark.parametrize(
     ("path", "name"),
     [

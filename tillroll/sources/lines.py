@@ -19,7 +19,10 @@ from tillroll.plans.scratch import materialize, new_folder
 from tillroll.plans.sizing import measured
 from tillroll.storage import files
 
+# Reading this much of a file costs about as much as starting a Python task for it.
+_SMALL_FILE_BYTES = 4 * 2**20
 _WHOLE_FILE = "1024g"
+_BYTE_ORDER_MARK = "\ufeff"
 _PATTERN_CHARACTERS = frozenset("*?[{")
 
 
@@ -31,7 +34,7 @@ def stored_lines(table: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines from the text files at `path`, which may be a file, a folder or a pattern.
 
-    Apart from a look at the start of each file, the input is read once, in parallel blocks.
+    Apart from a look at the first few MB of each file, the input is read once, in parallel blocks.
     """
     lines = _with_headers(_text(spark, path).drop("block_start"), _first_lines(spark, path))
     return lines.withColumn("file_name", _name_below_root(spark, path))
@@ -85,7 +88,26 @@ def _name_below_root(spark: SparkSession, path: str) -> Column:
 
 
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Line 1 of every file. Each file gets a task of its own, which stops at its first batch."""
+    """Line 1 of every file. Small files share their tasks, and large ones are not read through."""
+    is_plain = F.lower("_metadata.file_name").endswith(".csv")
+    is_small = is_plain & (F.col("_metadata.file_size") <= _SMALL_FILE_BYTES)
+    parts = _heads_of_small_files(spark, path, is_small), _heads_by_task(spark, path, ~is_small)
+    folder = new_folder(spark)
+    for heads in parts:
+        heads.hint("rebalance").write.parquet(folder, mode="append")
+    return spark.read.schema("file_name string, line_text string").parquet(folder)
+
+
+def _heads_of_small_files(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """Each `chosen` file is read as one value, and cut where Spark's line reader would cut it."""
+    line = F.substring_index(F.substring_index("value", "\n", 1), "\r", 1)
+    unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    contents = spark.read.text(path, wholetext=True).where(chosen)
+    return contents.select("_metadata.file_path", unmarked).toDF("file_name", "line_text")
+
+
+def _heads_by_task(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """Each `chosen` file gets a task of its own, which stops at its first batch."""
     file_by_file = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if key.startswith("fs."):
@@ -97,9 +119,9 @@ def _first_lines(spark: SparkSession, path: str) -> DataFrame:
     def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.slice(0, 1) for batch in islice(batches, 1))
 
-    text, folder = _text(file_by_file, path), new_folder(spark)
-    text.mapInArrow(first_row, text.schema).hint("rebalance").write.parquet(folder)
-    return spark.read.schema(text.schema).parquet(folder).where(F.col("block_start") == 0)
+    text = _text(file_by_file, path).where(chosen)
+    heads = text.mapInArrow(first_row, text.schema)
+    return heads.where(F.col("block_start") == 0).drop("block_start")
 
 
 def _with_headers(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
