@@ -55,7 +55,7 @@ KINDS = (
     Kind("web_token", r"\beyJ[\w.-]{40,}"),
     Kind("bearer", r"\bBearer +([\w.~+/=-]{20,})"),
     Kind("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", min_chars=6),
-    Kind("private_key", r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END", min_chars=40),
+    Kind("private_key", r"PRIVATE KEY-----([A-Za-z0-9+/=\t-\r ]+)-----END", min_chars=40),
 )
 
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|password|redacted|xxxx|your|[<{$]\w+[>}]", re.I)
