@@ -101,8 +101,8 @@ def warc_round_trip(spark: SparkSession, sf_dir: str, output: str | None = None)
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials, as `kind:start:end`, and how many look live.
 
-    A source counts as an owner, and a document as a repository. `base_sha256` covers the kinds
-    that are always reported, and `spans` adds the live ones of other kinds.
+    A source counts as an owner, and a document as a repository. `base_sha256` covers the whole
+    matches of the kinds that are always reported, and `spans` adds the live secrets of other kinds.
     """
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     base = [kind.name for kind in KINDS if kind.always_reported]
@@ -110,9 +110,17 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def where(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        start, end = (
+            F.when(secret["kind"].isin(*base), secret[f"match_{edge}"]).otherwise(secret[edge])
+            for edge in ("start", "end")
+        )
+        precedence = F.array_position(F.lit([kind.name for kind in KINDS]), secret["kind"])
+        label = F.concat_ws(":", secret["kind"], start, end)
+        return F.struct(start.alias("start"), precedence.alias("precedence"), label.alias("label"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["label"], ",")
 
     return scan_secrets(docs, owner_col="source", repository_col="doc_id").select(
         "doc_id",
