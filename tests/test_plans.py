@@ -167,6 +167,32 @@ def test_unlabelled_early_rows_are_gone_before_the_card_hours_are_joined(spark,
     assert sorted(joined) == [2, 3]
 
 
+def test_more_transactions_to_score_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    def note_and_join(rows: DataFrame, uses: DataFrame) -> DataFrame:
+        written.append([load for _, load in rows.groupBy("_metadata.file_name").count().collect()])
+        return with_haste(rows, uses)
+
+    written, with_haste = [], fraud._with_haste
+    monkeypatch.setattr(fraud, "_with_haste", note_and_join)
+    monkeypatch.setattr(fraud, "_ROWS_PER_TASK", 200, raising=False)
+    for count in (2000, 8000):
+        rows = transactions(spark, [txn(n) for n in range(count)])
+        fraud.fraud_scores(rows, frame(spark, SCHEMAS["fraud_labels"], [(2, 0)]), date(2024, 1, 1))
+    assert [sum(loads) for loads in written] == [2000, 8000]
+    assert max(map(max, written)) < 300
+
+
+def test_many_copies_of_a_transaction_to_score_overload_no_task(spark):
+    rows = transactions(spark, [txn(n) for n in range(2000)] + [txn(7)] * 4000 + [txn(8)])
+    by_task = fraud._features_by_id(rows).groupBy(F.spark_partition_id()).count()
+    assert sum(load for _, load in by_task.collect()) <= 2001
+    labels = frame(spark, SCHEMAS["fraud_labels"], [(7, 1)])
+    assert_rows(
+        fraud.fraud_scores(rows, labels, date(2024, 1, 1)),
+        [(n, 1 if n == 7 else None, 0.0) for n in range(2000)],
+    )
+
+
 def test_a_scope_removes_its_own_copies_and_nothing_else(spark):
     def folder_of(rows: DataFrame) -> str:
         return rows.inputFiles()[0].rpartition("/")[0]

@@ -30,6 +30,10 @@ _PENALTY = 3.0
 # Sums over partitions differ in their last digits from run to run; scores should not.
 _SCORE_DECIMALS = 6
 
+# A transaction's features take some 200 bytes in a hash table, so these rows take about 50 MB.
+_ROWS_PER_TASK = 250_000
+_ID_BUCKETS = 4096
+
 
 def fraud_scores(transactions: DataFrame, labels: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the labelled transactions before `cutoff` and score all from `cutoff` on.
@@ -38,7 +42,7 @@ def fraud_scores(transactions: DataFrame, labels: DataFrame, cutoff: date) -> Da
     """
     dated = having(transactions, "txn_time")
     needed = materialize(
-        _own_features(dated)
+        _features_by_id(dated)
         .dropDuplicates(["txn_id"])
         .join(labels, "txn_id", "left")
         .withColumn("is_later", F.col("txn_time") >= midnight(cutoff))
@@ -73,6 +77,26 @@ def _own_features(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _features_by_id(transactions: DataFrame) -> DataFrame:
+    """`_own_features`, partitioned by `txn_id` into more tasks, not larger ones, as input grows.
+
+    Spark would size the tasks by compressed bytes, a small part of what these rows take in memory.
+    Ids are counted in hash buckets, and where copies overfill one they collapse before the shuffle.
+    """
+    bucket = F.pmod(F.xxhash64("txn_id"), F.lit(_ID_BUCKETS))
+    loads = dict(transactions.groupBy(bucket).count().collect())
+    total = sum(loads.values())
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total // _ROWS_PER_TASK + 1, cores)
+    # A bucket may exceed the mean by a quarter of a task's rows.
+    allowed = total / _ID_BUCKETS + total / tasks / 4
+    is_overfull = bucket.isin([number for number, load in loads.items() if load > allowed])
+
+    features = _own_features(transactions)
+    collapsed = features.where(is_overfull).dropDuplicates(["txn_id"])
+    return features.where(~is_overfull).unionByName(collapsed).repartition(tasks, "txn_id")
+
+
 def _with_haste(rows: DataFrame, uses: DataFrame) -> DataFrame:
     """Add how soon each row came after the first of its card's `uses` in that hour of the day."""
     hours = occupied_slots(having(uses, "card_id"), "card_id", "txn_time", _HOUR)
