@@ -147,6 +147,60 @@ def test_a_late_use_raises_and_changes_the_clashes_after_it(deliver, monkeypatch
     ]
 
 
+def test_only_uses_near_a_new_one_of_a_card_that_moved_are_put_in_order(deliver, monkeypatch):
+    def note_and_order(slots, within):
+        ordered.append({row.txn_id for row in slots.collect()})
+        return find_clashes(slots, within)
+
+    ordered, find_clashes = [], clashes._clashes
+    monkeypatch.setattr(clashes, "_clashes", note_and_order)
+    at_home = [use(minute, card_id=2) for minute in range(100, 200)]
+    deliver("location_clashes", [use(0), use(1, merchant_state="NY"), use(300), *at_home[::2]])
+    alerts = deliver("location_clashes", [use(301, merchant_state="TX"), *at_home[1::2]])
+    assert ordered == [{0, 1000, 300_000}, {300_000, 301_000}]
+    assert_rows(alerts.select("txn_id", "previous_txn_id"), [(1000, 0), (301_000, 300_000)])
+
+
+def test_a_small_batch_screens_only_its_own_cards_of_a_long_past(deliver, monkeypatch):
+    def note_and_screen(uses, within):
+        screened.extend(row.txn_id for row in uses.collect())
+        return suspect_slots(uses, within)
+
+    deliver("location_clashes", [use(minute, card_id=minute) for minute in range(5000)])
+    screened, suspect_slots = [], clashes._suspect_slots
+    monkeypatch.setattr(clashes, "_suspect_slots", note_and_screen)
+    alerts = deliver("location_clashes", [use(7.5, card_id=7, merchant_state="NY")])
+    assert sorted(screened) == [7000, 7500]
+    assert_rows(alerts.select("txn_id", "previous_txn_id"), [(7500, 7000)])
+
+
+def test_late_uses_leave_the_clashes_between_them_whole(deliver, monkeypatch):
+    monkeypatch.setattr(clashes, "_PERIOD", timedelta(minutes=30))
+    deliver("location_clashes", [use(470), use(490), use(500, merchant_state="NY")])
+    alerts = deliver("location_clashes", [use(0), use(600)])
+    assert_rows(alerts.select("txn_id", "clash_count"), [(500_000, 2)])
+
+
+@pytest.mark.parametrize("long_past", [0, 10**9], ids=["small_batches", "large_batches"])
+def test_clashes_reach_over_midnight_and_pass_over_copies_and_nulls(
+    deliver, as_if_large, monkeypatch, long_past
+):
+    monkeypatch.setattr(clashes, "_LONG_PAST", long_past, raising=False)
+    midnight = 720
+    evening = [use(midnight - 60), use(midnight - 1, merchant_city=None)]
+    morning = [use(midnight + minute, merchant_state=" ny") for minute in (0, 59, 60)]
+    unusable = [
+        use(midnight - 2, merchant_state=None),
+        use(midnight - 3, merchant_state=""),
+        use(midnight - 4, card_id=None),
+        use(midnight - 5, card_id=None, merchant_state="TX"),
+        txn(1, txn_time=None, merchant_state="TX"),
+    ]
+    for rows in ([], morning * 2, unusable, evening + unusable, evening[:1]):
+        alerts = deliver("location_clashes", rows).drop("card_id", "txn_time")
+    assert_rows(alerts, [(720_000, "NY", 2, 719_000, "CA"), (779_000, "NY", 1, 719_000, "CA")])
+
+
 def test_a_purchase_is_in_the_seven_windows_that_start_on_or_before_its_day(deliver):
     deliver("weekly_location_spend", [txn(1, txn_time=datetime(2024, 3, 13, 23, 59))])
     late = txn(2, txn_time=datetime(2024, 3, 7), amount="$2.00")

Order only the uses of cards that moved in stream_location_clashes

Symptom: stream_location_clashes shuffled 317 MB for 0.06 GB of transactions, to raise 950 alerts.
Evidence: Every use was doubled into two hour slots and shuffled to drop copies (82 MB) and again for the windows (160 MB); matching past uses to the batch's slots took the other 75 MB and an 86 MB broadcast.
Fix: A summary per card and day, added up before its shuffle, finds the days with several locations, and only their uses are doubled and ordered. Those days go through the size-checked lookup, so they are broadcast only while small. A small batch still cuts the past down to its own cards first.
Effect: at 1 GB of input CPU 768 -> 495 s, shuffle 4.39 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2669 -> 1318 s, shuffle 26.41 -> 3.87 GB, spill 0.13 -> 0.00 GB, read 8.17 -> 7.21 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 1242 -> 638 MB; with hot keys, at 1 GB of input CPU 801 -> 509 s, shuffle 4.38 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 386 -> 201 MB.

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.money import quotient
 from tillroll.functions.text import ONLINE, place_key
 from tillroll.functions.times import slot_of
 from tillroll.operators.cleaning import having, located, once_each
 from tillroll.operators.sessions import periods_spanned
 from tillroll.plans.joins import lookup
 from tillroll.plans.scratch import materialize
+from tillroll.plans.sizing import stored_bytes
 from tillroll.storage.table import Batch, Table
 from tillroll.streaming.sinks import start
 
@@ -21,6 +23,13 @@ USE_COLUMNS = ("txn_id", "card_id", "txn_time", "merchant_city", "merchant_state
 _PERIOD = timedelta(weeks=8)
 _TICK = timedelta(microseconds=1)
 
+# A card is screened for changes of place in spans of this many slots: by default, day by day.
+_SLOTS_PER_SPAN = 24
+_CARD_SPAN = ("card_id", "span")
+
+# Past uses of over this many times a batch's size are first cut down to the batch's own spans.
+_LONG_PAST = 4
+
 
 def location_clashes(
     transactions: DataFrame,
@@ -32,8 +41,8 @@ def location_clashes(
 
     An alert has the number of such earlier uses and names the last of them. Online purchases are
     passed over and each transaction counts once. A late one can raise or change the alerts after
-    it, so all uses are kept in the table `uses` inside `output`. A batch looks again only at its
-    own cards, around the times of its own uses.
+    it, so all uses are kept in the table `uses` inside `output`. A batch works out alerts only
+    around the times of its own uses, and only for cards that were in several places about then.
     """
     spark = transactions.sparkSession
     alerts = Table(spark, output, key=["txn_id"])
@@ -41,16 +50,20 @@ def location_clashes(
     time = F.col("txn_time")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        # After a stop the past may hold this batch already, which only adds copies.
+        past = uses.read() if alerts.exists() else None
         uses.append(rows, batch)
         new = uses.last_write()
-        slots = _in_own_and_next_slot(new, within)
-        if alerts.exists():
-            margin = F.lit(2 * within)
-            periods = set().union(*periods_spanned(new, time - margin, time + margin, _PERIOD))
-            nearby = _in_own_and_next_slot(uses.read().where(F.col("period").isin(periods)), within)
-            affected = materialize(slots.select("card_id", "slot").distinct())
-            slots = lookup(nearby, affected, ["card_id", "slot"], "left_semi")
-        alerts.upsert(_clashes(slots, within), batch)
+        nearby = _in_spans(new, within).withColumn("new_slot", slot_of(time, within))
+        if past is not None:
+            before, after = F.lit(2 * within), F.lit((_SLOTS_PER_SPAN + 1) * within)
+            periods = set().union(*periods_spanned(new, time - before, time + after, _PERIOD))
+            earlier = _in_spans(past.where(F.col("period").isin(periods)), within)
+            if stored_bytes(past) > _LONG_PAST * stored_bytes(new):
+                affected = materialize(nearby.select(*_CARD_SPAN).distinct())
+                earlier = materialize(lookup(earlier, affected, _CARD_SPAN, "left_semi"))
+            nearby = nearby.unionByName(earlier, allowMissingColumns=True)
+        alerts.upsert(_clashes(_suspect_slots(nearby, within), within), batch)
 
     is_in_person = place_key(F.col("merchant_city")) != ONLINE
     in_person = located(having(transactions, "card_id", "txn_time")).where(is_in_person)
@@ -59,6 +72,40 @@ def location_clashes(
     return start(used, output, apply, every=every)
 
 
+def _span_of(slot: Column) -> Column:
+    return quotient(slot, _SLOTS_PER_SPAN)
+
+
+def _in_spans(uses: DataFrame, within: timedelta) -> DataFrame:
+    """So a span holds all that its slots need: a use in its last slot is in the next span too."""
+    own = slot_of(F.col("txn_time"), within)
+    return uses.withColumn("span", F.explode(F.sequence(_span_of(own), _span_of(own + 1))))
+
+
+def _suspect_slots(uses: DataFrame, within: timedelta) -> DataFrame:
+    """The slots in which the new `uses`, those with a `new_slot`, may raise or change an alert.
+
+    A card that stays in one place for a span has no clash in it. A summary per card and span shows
+    that, so the uses of such a span need not be doubled, freed of copies and put in order.
+    """
+    suspects = materialize(
+        uses.groupBy(*_CARD_SPAN)
+        .agg(
+            (F.min("location") != F.max("location")).alias("has_moved"),
+            F.min("new_slot").alias("first_slot"),
+            (F.max("new_slot") + 1).alias("last_slot"),
+        )
+        .where(F.col("has_moved") & F.col("first_slot").isNotNull())
+        .drop("has_moved")
+    )
+    slot = F.col("slot")
+    return (
+        _in_own_and_next_slot(lookup(uses, suspects, _CARD_SPAN, "inner"), within)
+        .where(_span_of(slot) == F.col("span"))
+        .where(slot.between(F.col("first_slot"), F.col("last_slot")))
+    )
+
+
 def _in_own_and_next_slot(uses: DataFrame, within: timedelta) -> DataFrame:
     """So a slot holds all that its own uses can clash with, and a busy card is split by time."""
     own = slot_of(F.col("txn_time"), within)
