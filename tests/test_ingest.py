@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -241,6 +242,60 @@ def test_back_dated_changes_take_their_place_in_the_history(spark, tmp_path, del
     )
 
 
+def test_a_history_takes_empty_tables_repeats_and_nulls(spark, tmp_path):
+    def merge(*changes: dict) -> int:
+        history.merge(frame(spark, SCHEMAS["transaction_corrections"], changes * 2))
+        return len(history.versions.folders)
+
+    history = History(spark, str(tmp_path / "it's a history"))
+    history.create(transactions(spark, []))
+    assert merge() == 1
+    assert merge(change(1, 1, day=1, amount=None)) == 2
+    assert merge(change(1, 1, day=1, amount=None), change(2, 1, day=2, amount="")) == 3
+    undated = change(5, 1, day=1) | {"changed_at": None}
+    assert merge(change(3, None, day=1), change(4, None, day=2), undated) == 4
+    monday, tuesday = datetime(2024, 4, 1), datetime(2024, 4, 2)
+    assert_rows(
+        history.read().select(*history.read().columns[:7], "amount"),
+        [
+            (1, 1, 5, "inserted", None, monday, False, "$1.00"),
+            (1, 2, 1, "replaced", monday, tuesday, False, None),
+            (1, 3, 2, "replaced", tuesday, None, True, ""),
+            (None, 1, 3, "inserted", monday, None, True, "$1.00"),
+            (None, 2, 4, "inserted", tuesday, None, True, "$1.00"),
+        ],
+    )
+
+
+def test_a_merged_history_is_one_folder_of_sorted_buckets(spark, tmp_path):
+    history = History(spark, str(tmp_path))
+    history.create(transactions(spark, map(txn, range(40))))
+    changes = [change(n, 50 - n, day=1) for n in range(30)]
+    history.merge(frame(spark, SCHEMAS["transaction_corrections"], changes))
+
+    assert sorted(tmp_path.iterdir()) == [*map(Path, history.versions.folders)]
+    parts = [*map(pq.read_table, Path(history.versions.folders[-1]).glob("*.parquet"))]
+    assert sum(map(len, parts)) == 70
+    for part in parts:
+        assert part.column_names == history.read().columns
+        assert part["txn_id"].to_pylist() == sorted(part["txn_id"].to_pylist())
+    by_bucket = history.read().groupBy("txn_id").count()
+    assert_rows(by_bucket, [(n, 2 if 20 < n < 40 else 1) for n in range(51)])
+
+
+def test_a_merge_stopped_halfway_leaves_the_earlier_history(spark, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise OSError("stopped")
+
+    history = History(spark, str(tmp_path))
+    history.create(transactions(spark, [txn(1), txn(3)]))
+    monkeypatch.setattr("tillroll.ingest.history._in_sequence", stop)
+    with pytest.raises(OSError):
+        history.merge(frame(spark, SCHEMAS["transaction_corrections"], DELIVERIES[0]))
+    assert [path.name for path in tmp_path.iterdir()] == ["version-00000001"]
+    assert_rows(history.read().select("txn_id", "is_current"), [(1, True), (3, True)])
+
+
 def test_a_rerun_takes_in_newly_posted_rows_but_not_the_history_again(spark, tmp_path):
     def run(rows: list[dict], **options) -> list:
         folder = write_tables(tmp_path / "tables", card_transactions=rows)

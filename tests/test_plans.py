@@ -13,6 +13,7 @@ from tests.support import assert_rows, change, frame, transactions, txn
 from tillroll.analytics.cities import city_moves
 from tillroll.catalog import QUERIES
 from tillroll.ingest import corrections
+from tillroll.ingest.history import History
 from tillroll.models import fraud
 from tillroll.operators.ordered import with_previous
 from tillroll.operators.ranking import top_k
@@ -38,6 +39,27 @@ def query_plan(spark, data_root, plan_of):
     return lambda name: plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
 
 
+@pytest.fixture
+def history_merge_plans(spark, as_if_large, plan_of, tmp_path, monkeypatch):
+    """Merges changes into a small history, and returns the plans of all that this writes."""
+
+    def merge(*changes: dict) -> str:
+        def note_and_write(rows: DataFrame):
+            plans.append(plan_of(rows))
+            return write.fget(rows)
+
+        delivery = frame(spark, SCHEMAS["transaction_corrections"], changes)
+        plans, write = [], type(delivery).write
+        with monkeypatch.context() as patch:
+            patch.setattr(type(delivery), "write", property(note_and_write))
+            history.merge(delivery)
+        return "".join(plans)
+
+    history = History(spark, str(tmp_path))
+    history.create(transactions(spark, map(txn, range(50))))
+    return merge
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
@@ -140,6 +162,16 @@ def test_the_ledger_is_never_shuffled(spark, as_if_large, plan_of, tmp_path):
         assert steps(plan, "Exchange") == 1 and "Bucketed: true" in plan
 
 
+def test_the_history_is_read_in_full_once_and_only_for_a_new_change(history_merge_plans):
+    def columns_read(plans: str) -> list[int]:
+        return [*map(int, re.findall(r"Scan parquet spark_catalog\S+\nOutput \[(\d+)\]", plans))]
+
+    plans = history_merge_plans(change(1, 7, day=1))
+    assert columns_read(plans) == [2, 19]
+    assert plans.count("Bucketed: true") == 2
+    assert columns_read(history_merge_plans(change(1, 7, day=1))) == [2]
+
+
 def test_visits_are_shuffled_once_before_their_moves_are_added_up(spark, data_root, plan_of):
     plan = plan_of(city_moves(Tables(spark, str(data_root / "sf0.001")).transactions))
     keys = re.findall(r"(?:hash|range)partitioning\((\w+)", plan)

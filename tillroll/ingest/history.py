@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import having
 from tillroll.operators.ordered import running_totals
 from tillroll.plans.scratch import materialize
 from tillroll.storage.buckets import BucketedVersions
@@ -40,16 +41,21 @@ class History:
     def merge(self, changes: DataFrame) -> None:
         """Add the changes that are not held yet, and renumber the transactions that they touch.
 
-        The other transactions are copied bucket by bucket, without a shuffle.
+        The ids of the stored changes tell what is new. Only then is the history read in full, and
+        only once; the other transactions are copied bucket by bucket, without a shuffle.
         """
         stored = self.versions.read()
         delivered = materialize(_as_versions(changes, _details(stored)))
         ids = delivered.select("txn_id").distinct()
-        touched = materialize(stored.join(ids, "txn_id", "left_semi").select(*delivered.columns))
-        new = materialize(delivered.join(touched.dropna(subset="change_id"), "change_id", "anti"))
+        held = having(stored, "change_id").join(ids, "txn_id", "left_semi").select("change_id")
+        new = materialize(delivered.join(materialize(held), "change_id", "anti"))
+
+        def renumbered(touched: DataFrame) -> DataFrame:
+            versions = touched.select(*new.columns).unionByName(new)
+            return _in_sequence(versions).hint("rebalance", "txn_id")
+
         if not new.isEmpty():
-            renumbered = _in_sequence(touched.unionByName(new)).hint("rebalance", "txn_id")
-            self.versions.write(stored.join(ids, "txn_id", "left_anti").unionByName(renumbered))
+            self.versions.revise(new.select("txn_id"), renumbered)
 
     def read(self) -> DataFrame:
         """All versions."""

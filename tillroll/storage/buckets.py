@@ -3,11 +3,13 @@
 import fnmatch
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.plans.evaluation import spare_name
 from tillroll.plans.sizing import shuffle_width
 from tillroll.storage import files
 
@@ -34,34 +36,68 @@ class BucketedVersions:
         """The latest version, as a scan that Spark knows to be partitioned by the key."""
         if not self.folders:
             raise FileNotFoundError(f"no table at {self._path}")
-        folder = files.full_name(self._spark, self.folders[-1])
-        layout = self._layout(folder)
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry() as name:
-            self._spark.sql(
-                f"CREATE TABLE {name} ({layout['columns']}) USING parquet "
-                f"CLUSTERED BY ({self._key}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
-            )
+        with self._table_at(self.folders[-1]) as name:
             return self._spark.table(name)
 
     def write(self, rows: DataFrame) -> None:
         """Add a version. Unless `rows` are partitioned by the key, each task fills each bucket."""
+        folder, layout = self._next_version(rows)
+        with files.draft_beside(self._spark, folder) as draft:
+            self._save(rows.write, f"{draft}/new", layout["buckets"])
+            files.write_text(self._spark, f"{draft}/new/{_LAYOUT}", json.dumps(layout))
+            files.rename(self._spark, f"{draft}/new", folder)
+
+    def revise(self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a version in which the rows of the `keys` give way to what `revision` makes of them.
+
+        The table is read once, bucket by bucket. That pass sets these rows aside and writes all
+        others straight into the new version. A task holds only the distinct keys of its bucket.
+        """
+        stored = self.read()
+        folder, layout = self._next_version(stored)
+        part = spare_name(stored, "part")
+        wanted = keys.select(self._key).distinct().withColumn(part, F.lit("aside"))
+        marked = stored.join(wanted.hint("shuffle_hash"), self._key, "left").fillna({part: "new"})
+        with files.draft_beside(self._spark, folder) as draft:
+            split, new = f"{draft}/split", f"{draft}/split/{part}=new"
+            self._save(marked.write.partitionBy(part), split, layout["buckets"])
+            files.write_text(self._spark, f"{new}/{_LAYOUT}", json.dumps(layout))
+            written = self._spark.read.schema(marked.schema).parquet(split)
+            revised = revision(written.where(F.col(part) == "aside").drop(part))
+            with self._table_at(new) as name:
+                revised.select(*stored.columns).write.insertInto(name)
+            files.rename(self._spark, new, folder)
+
+    def _next_version(self, rows: DataFrame) -> tuple[str, dict]:
+        """Its folder, and its layout if it is to hold such `rows`."""
         number, buckets = 1, shuffle_width(rows)
         if earlier := self.folders:
             number = int(earlier[-1].rpartition("-")[2]) + 1
             buckets = self._layout(earlier[-1])["buckets"]
-        folder = f"{self._path}/version-{number:08d}"
         layout = {"buckets": buckets, "columns": rows.schema.toNullable().toDDL()}
-        with files.draft_beside(self._spark, folder) as draft:
-            with self._catalog_entry() as name:
-                bucketed = rows.write.bucketBy(buckets, self._key).sortBy(self._key)
-                bucketed.saveAsTable(name, "parquet", path=f"{draft}/new")
-            files.write_text(self._spark, f"{draft}/new/{_LAYOUT}", json.dumps(layout))
-            files.rename(self._spark, f"{draft}/new", folder)
+        return f"{self._path}/version-{number:08d}", layout
+
+    def _save(self, writer: DataFrameWriter, folder: str, buckets: int) -> None:
+        with self._catalog_entry() as name:
+            bucketed = writer.bucketBy(buckets, self._key).sortBy(self._key)
+            bucketed.saveAsTable(name, "parquet", path=folder)
 
     def _layout(self, folder: str) -> dict:
         return json.loads(files.read_text(self._spark, f"{folder}/{_LAYOUT}"))
 
+    @contextmanager
+    def _table_at(self, folder: str) -> Iterator[str]:
+        """A name by which the bucketed files in `folder` can be read and added to."""
+        layout = self._layout(folder)
+        location = files.full_name(self._spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_entry() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({layout['columns']}) USING parquet "
+                f"CLUSTERED BY ({self._key}) SORTED BY ({self._key}) "
+                f"INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+            )
+            yield name
+
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """Spark handles buckets only by table name. Dropping an external table keeps its files."""
