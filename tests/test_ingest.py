@@ -16,6 +16,7 @@ from tests.support import (
     assert_rows,
     change,
     csv_line,
+    database,
     frame,
     transactions,
     txn,
@@ -24,6 +25,7 @@ from tests.support import (
     write_tables,
 )
 from tillroll.cli import main
+from tillroll.crosscheck import crosscheck_sql
 from tillroll.ingest import publish, queries
 from tillroll.ingest.corrections import Ledger
 from tillroll.ingest.history import History
@@ -267,6 +269,15 @@ def test_a_history_takes_empty_tables_repeats_and_nulls(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("page", [1, 7])
+def test_the_many_versions_of_one_transaction_follow_on(spark, tmp_path, monkeypatch, page):
+    monkeypatch.setattr("tillroll.ingest.history._VERSIONS_PER_PAGE", page, raising=False)
+    changes = [change(n, 1, 1 + n % 29, "upsert" if n % 3 else "void") for n in range(200)]
+    folder = write_tables(tmp_path, card_transactions=[txn(1)], transaction_corrections=changes)
+    expected = database(folder).sql(crosscheck_sql(queries.transaction_history))
+    assert_rows(queries.transaction_history(spark, str(folder)), expected.fetchall())
+
+
 def test_a_merged_history_is_one_folder_of_sorted_buckets(spark, tmp_path):
     history = History(spark, str(tmp_path))
     history.create(transactions(spark, map(txn, range(40))))

@@ -172,6 +172,11 @@ def test_the_history_is_read_in_full_once_and_only_for_a_new_change(history_merg
     assert columns_read(history_merge_plans(change(1, 7, day=1))) == [2]
 
 
+def test_numbered_versions_are_not_read_again_to_find_their_neighbours(history_merge_plans):
+    scans = re.findall(r"ReadSchema: .*", history_merge_plans(change(1, 7, day=1)))
+    assert sum("version_no" in scan for scan in scans) == 1
+
+
 def test_visits_are_shuffled_once_before_their_moves_are_added_up(spark, data_root, plan_of):
     plan = plan_of(city_moves(Tables(spark, str(data_root / "sf0.001")).transactions))
     keys = re.findall(r"(?:hash|range)partitioning\((\w+)", plan)

@@ -1,14 +1,16 @@
 """Every version that each transaction has had, so that earlier figures can be traced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import quotient
 from tillroll.operators.cleaning import having
 from tillroll.operators.ordered import running_totals
 from tillroll.plans.scratch import materialize
 from tillroll.storage.buckets import BucketedVersions
 
 _VERSION = ("txn_id", "version_no", "change_id", "action", "valid_from", "valid_to", "is_current")
+_VERSIONS_PER_PAGE = 1000
 
 
 class History:
@@ -78,15 +80,12 @@ def _as_versions(changes: DataFrame, details: list[str]) -> DataFrame:
 
 
 def _in_sequence(versions: DataFrame) -> DataFrame:
-    """One transaction may get most changes, so neighbours are joined by number, not windowed."""
+    """One transaction may get most changes, so no step gathers all its versions in a task."""
     counted = versions.withColumn("count", F.lit(1))
     ordered = running_totals(counted, ["txn_id"], ["valid_from", "change_id"], ["count"])
     number = F.col("running_count").cast("int").alias("version_no")
-    numbered = materialize(ordered.select(*versions.columns, number))
+    numbered = ordered.select(*versions.columns, number)
 
-    place = ["txn_id", "version_no"]
-    earlier = numbered.select("txn_id", F.col("version_no") + 1, "action").toDF(*place, "after")
-    later = numbered.select("txn_id", F.col("version_no") - 1, "valid_from")
     action = F.col("action")
     was_absent = F.col("after").isNull() | (F.col("after") == "voided")
     verdicts = {
@@ -95,9 +94,25 @@ def _in_sequence(versions: DataFrame) -> DataFrame:
         .when(was_absent, "inserted")
         .otherwise("replaced"),
     }
+    return _with_neighbours(numbered).withColumns(verdicts).select(*_VERSION, *_details(versions))
+
+
+def _with_neighbours(numbered: DataFrame) -> DataFrame:
+    """Add the action that a version comes `after`, and the start of the next one as `valid_to`.
+
+    A window holds one page of a transaction's versions, and the version on either side of it.
+    Versions without a `txn_id` belong to no transaction, and so have no neighbours.
+    """
+    number, has_id = F.col("version_no"), F.col("txn_id").isNotNull()
+    earlier, own, later = (quotient(number + step, _VERSIONS_PER_PAGE) for step in (-1, 0, 1))
+    page = Window.partitionBy("txn_id", "_page").orderBy("version_no")
+    neighbours = {
+        "after": F.when(has_id, F.lag("action").over(page)),
+        "valid_to": F.when(has_id, F.lead("valid_from").over(page)),
+    }
     return (
-        numbered.join(earlier, place, "left")
-        .join(later.toDF(*place, "valid_to"), place, "left")
-        .withColumns(verdicts)
-        .select(*_VERSION, *_details(versions))
+        numbered.withColumn("_page", F.explode(F.sequence(earlier, later)))
+        .withColumns(neighbours)
+        .where(F.col("_page") == own)
+        .drop("_page")
     )
